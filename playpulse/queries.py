@@ -248,3 +248,178 @@ def refresh_yesterday(spark, tables_dir, tick=dt.datetime(2026, 4, 8, 0, 30, tzi
 def backfill_all_days(spark, tables_dir):
     store = seeded_store(spark, tables_dir, "backfill")
     return refresh.backfill_all_days(spark, _events(spark, tables_dir), store)
+
+
+# --- request ingest ---------------------------------------------------------------
+
+def _requests(spark, tables_dir):
+    use_utc(spark)
+    return read_table(spark, tables_dir, "event_requests")
+
+
+# Instants before 0001-01-02 (the client zero time and offsets below it) cannot be
+# turned into Python datetimes when collected; the query shows them as null.
+FIRST_COLLECTABLE_MICROS = -62135596800000000 + 86_400_000_000
+
+
+def decode_requests(spark, tables_dir):
+    """Decoded request fields; the library keeps exact instants, this view nulls uncollectable ones."""
+    from playpulse.sources.requests import decode_requests as decode
+    decoded = decode(_requests(spark, tables_dir)).drop("received_at")
+    return decoded.withColumn("timestamp", F.when(F.unix_micros("timestamp") >= F.lit(FIRST_COLLECTABLE_MICROS),
+                                                  F.col("timestamp")))
+
+
+def fill_defaults(spark, tables_dir):
+    from playpulse.operators.ingest import fill_defaults as fill
+    from playpulse.sources.requests import decode_requests as decode
+    decoded = decode(_requests(spark, tables_dir)).where(F.col("decode_error").isNull())
+    return fill(decoded).select("request_id", "event_id", "timestamp", "id_generated")
+
+
+def _validated(spark, tables_dir):
+    from playpulse.operators.ingest import validate_requests as validate
+    from playpulse.sources.requests import decode_requests as decode
+    return validate(decode(_requests(spark, tables_dir)))
+
+
+def validate_requests(spark, tables_dir):
+    return _validated(spark, tables_dir).select("request_id", "error")
+
+
+def normalize_events(spark, tables_dir):
+    from playpulse.operators.ingest import normalize_events as normalize
+    return normalize(_validated(spark, tables_dir).where(F.col("error").isNull()))
+
+
+def ingest_receipts(spark, tables_dir):
+    from playpulse.operators.ingest import receipts
+    return receipts(_validated(spark, tables_dir)).drop("timestamp_ms")
+
+
+def rejection_counts(spark, tables_dir):
+    from playpulse.operators.ingest import rejection_counts as counts
+    return counts(_validated(spark, tables_dir))
+
+
+def ingest_requests(spark, tables_dir):
+    from playpulse.plans.ingest import ingest_requests as ingest
+    return ingest(spark, _requests(spark, tables_dir), new_run_dir(spark, "ingest"))
+
+
+def requests_to_metrics(spark, tables_dir):
+    from playpulse.plans.ingest import ingest_requests as ingest
+    landing = new_run_dir(spark, "requests-to-metrics")
+    ingest(spark, _requests(spark, tables_dir), landing)
+    landed = spark.read.parquet(f"{landing}/events")
+    return metrics.day_metrics(landed).drop("computed_at")
+
+
+# --- wire events and the topic -------------------------------------------------------
+
+def check_wire_events(spark, tables_dir):
+    from playpulse.operators.ingest import check_wire_events as check
+    use_utc(spark)
+    return check(read_table(spark, tables_dir, "raw_events"))
+
+
+def _valid_messages(spark, tables_dir):
+    from playpulse.operators.ingest import wire_event_valid
+    from playpulse.sources.topic import encode_messages as encode
+    use_utc(spark)
+    return encode(read_table(spark, tables_dir, "raw_events").where(wire_event_valid()))
+
+
+def encode_messages(spark, tables_dir):
+    return _valid_messages(spark, tables_dir)
+
+
+def read_event_topic(spark, tables_dir):
+    from playpulse.sources.topic import read_event_topic as read_topic
+    use_utc(spark)
+    return read_topic(read_table(spark, tables_dir, "topic_messages"))
+
+
+def publish_events(spark, tables_dir):
+    from playpulse.sinks.topic_folder import publish_events as publish, read_topic_folder
+    target = new_run_dir(spark, "topic") + "/movie-events"
+    publish(spark, _valid_messages(spark, tables_dir), target)
+    return read_topic_folder(spark, target)
+
+
+def topic_to_metrics(spark, tables_dir):
+    """Land topic messages, then store day metrics, rankings and retention and upsert long metrics."""
+    from playpulse.plans.ingest import land_topic
+    use_utc(spark)
+    run = new_run_dir(spark, "topic-to-metrics")
+    landed = land_topic(spark, read_table(spark, tables_dir, "topic_messages"), run)
+    store = MetricStore(spark, run + "/store")
+    lo, hi = refresh.event_day_bounds(landed)
+    if lo is not None:
+        refresh.refresh_days(spark, landed, store, (lo, hi))
+    return (store.read("day_metrics")
+            .where(F.col("processed_records") > 0)
+            .select("date", "dau", "avg_view_time", "view_started", "view_finished", "conversion",
+                    "processed_records"))
+
+
+def derive_event_date(spark, tables_dir):
+    from playpulse.functions.columns import utc_date_from_millis, whole_second_from_millis
+    use_utc(spark)
+    return (read_table(spark, tables_dir, "raw_events")
+            .withColumn("event_date", whole_second_from_millis("timestamp_ms"))
+            .withColumn("date", utc_date_from_millis("timestamp_ms")))
+
+
+def duplicate_event_ids(spark, tables_dir):
+    from playpulse.operators.audit import duplicate_event_ids as duplicates
+    use_utc(spark)
+    return duplicates(read_table(spark, tables_dir, "raw_events"))
+
+
+# --- demo generator --------------------------------------------------------------------
+
+def expand_view_sessions(spark, tables_dir):
+    from playpulse.operators.generate import expand_view_sessions as expand
+    use_utc(spark)
+    return expand(read_table(spark, tables_dir, "session_seeds"))
+
+
+def expand_return_visits(spark, tables_dir):
+    from playpulse.operators.generate import expand_return_visits as expand
+    use_utc(spark)
+    return expand(read_table(spark, tables_dir, "session_seeds"))
+
+
+def generate_demo_events(spark, tables_dir):
+    from playpulse.plans.ingest import generate_demo_events as generate
+    use_utc(spark)
+    table = new_run_dir(spark, "demo") + "/raw_events"
+    landed = generate(spark, read_table(spark, tables_dir, "session_seeds"), table)
+    return landed.select("event_id", "user_id", "movie_id", "event_type", "timestamp_ms", "device_type",
+                         "session_id", "progress_seconds", "date")
+
+
+# --- incremental refresh ------------------------------------------------------------------
+
+def affected_days(spark, tables_dir, cutoff=dt.datetime(2026, 4, 20, tzinfo=UTC)):
+    from playpulse.operators.incremental import affected_days as affected
+    ev = _events(spark, tables_dir)
+    cut = F.lit(cutoff).cast("timestamp")
+    history = ev.where(F.col("ingested_at") < cut)
+    batch = ev.where(~(F.col("ingested_at") < cut))
+    return affected(retention.user_cohorts(history), batch)
+
+
+def maintain_user_first_day(spark, tables_dir):
+    from playpulse.functions.columns import utc_date_of_timestamp
+    from playpulse.operators.incremental import first_day_history
+    ev = _events(spark, tables_dir)
+    return first_day_history(ev, utc_date_of_timestamp("ingested_at")).select("user_id", "cohort_date", "moves")
+
+
+def refresh_incremental(spark, tables_dir):
+    from playpulse.plans.incremental import refresh_incremental as run
+    root = new_run_dir(spark, "incremental")
+    store = MetricStore(spark, root + "/store")
+    return run(spark, _events(spark, tables_dir).drop("date"), store, root + "/facts", root + "/batches")
