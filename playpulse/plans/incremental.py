@@ -26,8 +26,7 @@ from playpulse.operators.longform import daily_metrics
 from playpulse.operators.metrics import day_metrics
 from playpulse.operators.ranking import top_movies_daily
 from playpulse.plans.refresh import run_time
-from playpulse.session import has_data_files
-from playpulse.sinks.store import MetricStore
+from playpulse.sinks.store import MetricStore, existing_day_paths
 
 
 class IncrementalRefresh:
@@ -39,6 +38,7 @@ class IncrementalRefresh:
         self.fact_table = fact_table
         self.horizon = horizon
         self._seq = 0
+        self.current = ""
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write a small intermediate once, so later steps do not recompute it."""
@@ -47,13 +47,14 @@ class IncrementalRefresh:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def facts(self, days=None) -> DataFrame:
-        if not has_data_files(self.spark, self.fact_table):
+    def facts(self, days) -> DataFrame | None:
+        """Events of the listed days landed up to the current batch, reading only those folders."""
+        paths = []
+        for day_path in existing_day_paths(self.spark, self.fact_table, "date", days):
+            paths += [p for b, p in landing_batch_paths(self.spark, day_path) if b <= self.current]
+        if not paths:
             return None
-        df = self.spark.read.option("basePath", self.fact_table).parquet(self.fact_table)
-        if days is not None:
-            df = df.where(F.col("date").isin(sorted(days)))
-        return df
+        return self.spark.read.option("basePath", self.fact_table).parquet(*paths)
 
     def land(self, batch: DataFrame, batch_id: str) -> None:
         landed = (batch.withColumn("date", utc_date_from_millis("timestamp_ms"))
@@ -63,32 +64,50 @@ class IncrementalRefresh:
          .partitionBy("date", "landing_batch").parquet(self.fact_table))
 
     def apply_batch(self, batch: DataFrame, batch_id: str, now: dt.datetime | None = None) -> dict:
-        """Land one batch and refresh everything it affects; returns the affected days and cohorts."""
-        spark = self.spark
+        """Refresh everything a landed batch affects; returns the affected days and cohorts.
+
+        ``batch`` holds the rows of landing batch ``batch_id`` (already in the
+        fact table, see ``land``); batches are applied in ascending id order
+        and each one sees only the rows landed up to it.
+
+        About ten small Spark jobs per batch, each reading only the date
+        partitions it needs; no step reads a whole stored table.
+        """
         stamp = run_time(now)
-        self.land(batch, batch_id)
-        landed = self.facts().where(F.col("landing_batch") == F.lit(batch_id))
+        self.current = batch_id
+        landed = batch if "date" in batch.columns else batch.withColumn("date", utc_date_from_millis("timestamp_ms"))
         known = self.store.read("user_first_day")
+        # Only the batch's users are looked up in the first-day table.
         changes = self._stage(
             cohort_changes(known.select("user_id", "cohort_date"), landed)
             .join(known.select("user_id", F.col("moves").alias("old_moves")), "user_id", "left"), "changes")
-        days = sorted(r[0] for r in landed.select("date").distinct().collect())
-        cohorts = sorted(r[0] for r in affected_cohorts(changes, self.horizon).collect())
-
+        affected = (landed.select(F.lit("day").alias("kind"), F.col("date").alias("day")).distinct()
+                    .unionByName(affected_cohorts(changes, self.horizon).select(F.lit("cohort").alias("kind"), "day"))
+                    .collect())
+        days = sorted(r["day"] for r in affected if r["kind"] == "day")
+        cohorts = sorted(r["day"] for r in affected if r["kind"] == "cohort")
+
+        # Facts only grow, so every affected day has rows now and a day that
+        # had a ranking still has one: neither table needs a day cleared.
         facts_of_days = self.facts(days)
-        self.store.replace_days("day_metrics", day_metrics(facts_of_days, None, stamp), days)
-        self.store.replace_days("top_movies_daily", top_movies_daily(facts_of_days, 10, None, stamp), days)
+        self.store.replace_days("day_metrics", day_metrics(facts_of_days, None, stamp), days,
+                                present=set(days), stage=False)
+        self.store.replace_days("top_movies_daily", top_movies_daily(facts_of_days, 10, None, stamp), days,
+                                present=set(days), stage=False)
 
         members = self._stage(self.cohort_members(known, changes, cohorts), "members")
-        self.store.replace_days("retention_cohorts", self.cohort_retention(members, cohorts, stamp), cohorts)
+        populated = {r[0] for r in members.select("cohort_date").distinct().collect()}
+        # A cohort whose users all moved to an earlier day has no members and is cleared.
+        self.store.replace_days("retention_cohorts", self.cohort_retention(members, cohorts, stamp), cohorts,
+                                present=populated, stage=False)
 
         long_days = sorted(set(days) | set(cohorts))
-        stored_days = self.store.read("day_metrics").where(F.col("date").isin(days))
-        stored_top = self.store.read("top_movies_daily").where(F.col("date").isin(days))
-        stored_ret = self.store.read("retention_cohorts").where(F.col("cohort_date").isin(cohorts))
         if long_days:
-            self.store.upsert_metrics(daily_metrics(stored_days, stored_top, stored_ret, stamp))
-        self.store.replace_days("user_first_day", members, cohorts)
+            stored_days = self.store.read_days("day_metrics", days)
+            stored_top = self.store.read_days("top_movies_daily", days)
+            stored_ret = self.store.read_days("retention_cohorts", cohorts)
+            self.store.upsert_days(daily_metrics(stored_days, stored_top, stored_ret, stamp), long_days)
+        self.store.replace_days("user_first_day", members, cohorts, present=populated, stage=False)
         return {"days": days, "cohorts": cohorts}
 
     def cohort_members(self, known: DataFrame, changes: DataFrame, cohorts: list) -> DataFrame:
@@ -98,7 +117,7 @@ class IncrementalRefresh:
         cohort partitions only); users of the batch take ``new``, and a lower
         first day counts as one more move.
         """
-        stay = (known.where(F.col("cohort_date").isin(cohorts))
+        stay = (self.store.read_days("user_first_day", cohorts)
                 .join(changes.select("user_id"), "user_id", "left_anti")
                 .select("user_id", "cohort_date", "moves"))
         moved = (changes.where(F.col("new").isin(cohorts))
@@ -129,29 +148,42 @@ class IncrementalRefresh:
                         stamp.alias("computed_at")))
 
 
-def ingest_day_batches(spark: SparkSession, events: DataFrame, staging: str) -> tuple:
-    """Split landed rows into batches by UTC day of ``ingested_at``.
+def landing_batch_paths(spark: SparkSession, day_path: str) -> list:
+    """``(batch_id, path)`` of the ``landing_batch=`` folders of one day folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(day_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("landing_batch="):
+            out.append((name[len("landing_batch="):], f"{day_path}/{name}"))
+    return out
+
+
+def land_ingest_day_batches(spark: SparkSession, events: DataFrame, fact_table: str) -> list:
+    """Land rows in the fact table with ``landing_batch`` = UTC day of ``ingested_at``.
 
-    The rows are written once, partitioned by that day, so each batch is read
-    from its own partition instead of rescanning the input. Returns the folder
-    and the ordered list of batch days.
+    One write lands every batch; a batch is then visible to the refresh only
+    once it is applied. Returns the ordered batch ids.
     """
     from playpulse.functions.columns import utc_date_of_timestamp
 
-    tagged = events.withColumn("ingest_day", utc_date_of_timestamp("ingested_at"))
-    tagged.write.mode("overwrite").partitionBy("ingest_day").parquet(staging)
-    days = sorted(r[0] for r in spark.read.parquet(staging).select("ingest_day").distinct().collect())
-    return staging, days
+    tagged = (events.withColumn("date", utc_date_from_millis("timestamp_ms"))
+              .withColumn("landing_batch", F.date_format(utc_date_of_timestamp("ingested_at"), "yyyy-MM-dd")))
+    (tagged.sortWithinPartitions("date", "user_id", "session_id", "timestamp_ms", "event_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "landing_batch").parquet(fact_table))
+    found = spark.read.parquet(fact_table).select("landing_batch").distinct().collect()
+    return sorted(str(r[0]) for r in found)
 
 
-def refresh_incremental(spark: SparkSession, events: DataFrame, store: MetricStore, fact_table: str,
-                        staging: str) -> DataFrame:
+def refresh_incremental(spark: SparkSession, events: DataFrame, store: MetricStore, fact_table: str) -> DataFrame:
     """Apply ingest-day batches in order from empty stores; returns the stored day metrics."""
-    folder, days = ingest_day_batches(spark, events, staging)
+    batches = land_ingest_day_batches(spark, events, fact_table)
     runner = IncrementalRefresh(spark, store, fact_table)
-    for day in days:
-        batch = (spark.read.option("basePath", folder).parquet(folder)
-                 .where(F.col("ingest_day") == F.lit(day)).drop("ingest_day"))
-        runner.apply_batch(batch, day.isoformat())
+    landed = spark.read.parquet(fact_table)
+    for batch_id in batches:
+        runner.apply_batch(landed.where(F.col("landing_batch").cast("string") == F.lit(batch_id)), batch_id)
     return store.read("day_metrics").select("date", "dau", "avg_view_time", "view_started", "view_finished",
                                              "conversion", "processed_records")

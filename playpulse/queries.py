@@ -422,4 +422,4 @@ def refresh_incremental(spark, tables_dir):
     from playpulse.plans.incremental import refresh_incremental as run
     root = new_run_dir(spark, "incremental")
     store = MetricStore(spark, root + "/store")
-    return run(spark, _events(spark, tables_dir).drop("date"), store, root + "/facts", root + "/batches")
+    return run(spark, _events(spark, tables_dir).drop("date"), store, root + "/facts")
