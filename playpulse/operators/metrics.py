@@ -156,6 +156,11 @@ FROM (SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date,
       FROM raw_events GROUP BY 1)
 """
 
+EVENT_COUNTS_SQL = """
+SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date, event_type, count(*) AS events
+FROM raw_events GROUP BY 1, 2
+"""
+
 PROCESSED_RECORDS_SQL = """
 SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date, count(*) AS processed_records
 FROM raw_events GROUP BY 1

@@ -32,7 +32,11 @@ from playpulse.sinks.store import MetricStore, existing_day_paths
 class IncrementalRefresh:
     """Applies event batches to a fact table and a metric store."""
 
-    def __init__(self, spark: SparkSession, store: MetricStore, fact_table: str, horizon: int = HORIZON):
+    def __init__(self, spark: SparkSession, store: MetricStore, fact_table: str, horizon: int = HORIZON,
+                 fact_schema=None):
+        """``fact_schema`` is given for a table written by a stream: it is then read through its
+        commit log (root folder plus partition filters) instead of by listing day folders."""
+        self.fact_schema = fact_schema
         self.spark = spark
         self.store = store
         self.fact_table = fact_table
@@ -49,6 +53,9 @@ class IncrementalRefresh:
 
     def facts(self, days) -> DataFrame | None:
         """Events of the listed days landed up to the current batch, reading only those folders."""
+        if self.fact_schema is not None:
+            return (self.spark.read.schema(self.fact_schema).parquet(self.fact_table)
+                    .where(F.col("date").isin(sorted(days)) & (F.col("landing_batch") <= F.lit(self.current))))
         paths = []
         for day_path in existing_day_paths(self.spark, self.fact_table, "date", days):
             paths += [p for b, p in landing_batch_paths(self.spark, day_path) if b <= self.current]
