@@ -16,6 +16,7 @@ Per batch:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from playpulse.operators.longform import daily_metrics
 from playpulse.operators.metrics import day_metrics
 from playpulse.operators.ranking import top_movies_daily
 from playpulse.plans.refresh import run_time
+from playpulse.session import run_concurrently
 from playpulse.sinks.store import MetricStore, existing_day_paths
 
 
@@ -41,13 +43,11 @@ class IncrementalRefresh:
         self.store = store
         self.fact_table = fact_table
         self.horizon = horizon
-        self._seq = 0
         self.current = ""
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write a small intermediate once, so later steps do not recompute it."""
-        self._seq += 1
-        path = f"{self.store.root}/_staging/{name}-{self._seq}"
+        path = f"{self.store.root}/_staging/{name}-{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -97,12 +97,13 @@ class IncrementalRefresh:
         # Facts only grow, so every affected day has rows now and a day that
         # had a ranking still has one: neither table needs a day cleared.
         facts_of_days = self.facts(days)
-        self.store.replace_days("day_metrics", day_metrics(facts_of_days, None, stamp), days,
-                                present=set(days), stage=False)
-        self.store.replace_days("top_movies_daily", top_movies_daily(facts_of_days, 10, None, stamp), days,
-                                present=set(days), stage=False)
-
-        members = self._stage(self.cohort_members(known, changes, cohorts), "members")
+        _, _, members = run_concurrently(
+            lambda: self.store.replace_days("day_metrics", day_metrics(facts_of_days, None, stamp), days,
+                                            present=set(days), stage=False),
+            lambda: self.store.replace_days("top_movies_daily", top_movies_daily(facts_of_days, 10, None, stamp),
+                                            days, present=set(days), stage=False),
+            lambda: self._stage(self.cohort_members(known, changes, cohorts), "members"),
+        )
         populated = {r[0] for r in members.select("cohort_date").distinct().collect()}
         # A cohort whose users all moved to an earlier day has no members and is cleared.
         self.store.replace_days("retention_cohorts", self.cohort_retention(members, cohorts, stamp), cohorts,

@@ -17,6 +17,7 @@ from playpulse.operators.longform import daily_metrics
 from playpulse.operators.metrics import day_metrics
 from playpulse.operators.ranking import top_movies_daily
 from playpulse.operators.retention import retention_cohorts
+from playpulse.session import run_concurrently
 from playpulse.sinks.store import MetricStore
 from playpulse.sources.tables import day_range, with_date
 
@@ -47,9 +48,15 @@ def refresh_days(spark: SparkSession, events: DataFrame, store: MetricStore, day
     stamp = run_time(now)
     ev = with_date(events)
     range_days = days_of(start, end)
-    store.replace_days("day_metrics", day_metrics(ev, (start, end), stamp), range_days)
-    store.replace_days("top_movies_daily", top_movies_daily(ev, 10, (start, end), stamp), range_days)
-    store.replace_days("retention_cohorts", retention_cohorts(ev, (start, end), computed_at=stamp), range_days)
+    # Every range day gets a day-metrics row (zeros when empty); rankings and
+    # cohorts may be empty, so their written days are read off the staging.
+    run_concurrently(
+        lambda: store.replace_days("day_metrics", day_metrics(ev, (start, end), stamp), range_days,
+                                   present=set(range_days), stage=False),
+        lambda: store.replace_days("top_movies_daily", top_movies_daily(ev, 10, (start, end), stamp), range_days),
+        lambda: store.replace_days("retention_cohorts", retention_cohorts(ev, (start, end), computed_at=stamp),
+                                   range_days),
+    )
     in_range = F.col("date").between(F.lit(start), F.lit(end))
     stored_days = store.read("day_metrics").where(in_range)
     stored_top = store.read("top_movies_daily").where(in_range)
@@ -109,9 +116,11 @@ def backfill_all_days(spark: SparkSession, events: DataFrame, store: MetricStore
     ev = with_date(events)
     if lo is None:
         return spark.createDataFrame([], "date date, processed_records bigint, dau bigint")
-    store.overwrite_all("day_metrics", day_metrics(ev, (lo, hi), stamp))
-    store.overwrite_all("top_movies_daily", top_movies_daily(ev, 10, None, stamp))
-    store.overwrite_all("retention_cohorts", retention_cohorts(ev, None, computed_at=stamp))
+    run_concurrently(
+        lambda: store.overwrite_all("day_metrics", day_metrics(ev, (lo, hi), stamp)),
+        lambda: store.overwrite_all("top_movies_daily", top_movies_daily(ev, 10, None, stamp)),
+        lambda: store.overwrite_all("retention_cohorts", retention_cohorts(ev, None, computed_at=stamp)),
+    )
     store.upsert_metrics(daily_metrics(store.read("day_metrics"), store.read("top_movies_daily"),
                                        store.read("retention_cohorts"), stamp))
     return store.read("day_metrics").select("date", "processed_records", "dau")

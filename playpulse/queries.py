@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playpulse.operators import longform, metrics, ranking, readback, retention
 from playpulse.operators.report import day_report as assemble_day_report
 from playpulse.plans import refresh
-from playpulse.session import new_run_dir, use_utc
+from playpulse.session import new_run_dir, run_concurrently, use_utc
 from playpulse.sinks.fact_table import append_raw_events, purge_events as purge_fact_events, scan_events as scan_fact
 from playpulse.sinks.store import MetricStore, upsert_metrics as merge_long_metrics
 from playpulse.sources.tables import read_events, read_table
@@ -33,11 +33,13 @@ def seeded_store(spark: SparkSession, tables_dir: str, purpose: str, seed: bool
     """A new metric store for one run, seeded with the stored results of the tables folder."""
     store = MetricStore(spark, new_run_dir(spark, purpose))
     if seed:
-        store.load("day_metrics", read_table(spark, tables_dir, "stored_day_metrics")
-                   .withColumn("processed_records", F.lit(None).cast("bigint")))
-        store.load("top_movies_daily", read_table(spark, tables_dir, "stored_top_movies"))
-        store.load("retention_cohorts", read_table(spark, tables_dir, "stored_retention"))
-        store.load("daily_metrics", read_table(spark, tables_dir, "stored_metrics"))
+        run_concurrently(
+            lambda: store.load("day_metrics", read_table(spark, tables_dir, "stored_day_metrics")
+                               .withColumn("processed_records", F.lit(None).cast("bigint"))),
+            lambda: store.load("top_movies_daily", read_table(spark, tables_dir, "stored_top_movies")),
+            lambda: store.load("retention_cohorts", read_table(spark, tables_dir, "stored_retention")),
+            lambda: store.load("daily_metrics", read_table(spark, tables_dir, "stored_metrics")),
+        )
     return store
 
 

@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Day-partitioned tables have thousands of folders at most; list them on
+    # the driver rather than with a distributed listing job per read.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Independent table writes of one refresh run as concurrent jobs.
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -34,6 +39,21 @@ def build_session(master: str = "local[*]", app_name: str = "playpulse",
     return spark
 
 
+def run_concurrently(*steps):
+    """Run independent steps (each submitting its own Spark jobs) from threads; return their results.
+
+    Spark schedules the jobs side by side, so small writes to different
+    tables overlap instead of queueing. Errors are raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def use_utc(spark: SparkSession) -> None:
     """Render and parse wall-clock times in UTC, the time zone of every metric day."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -92,5 +112,5 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-__all__ = ["build_session", "use_utc", "checkpoint_root", "new_run_dir", "path_exists",
+__all__ = ["build_session", "run_concurrently", "use_utc", "checkpoint_root", "new_run_dir", "path_exists",
            "has_data_files", "local_path", "DEFAULT_CONF"]
