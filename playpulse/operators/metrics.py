@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.sources.tables import day_range, day_spine, with_date
+from playpulse.sources.tables import day_range, day_spine, in_days, with_date
 
 STARTED = "VIEW_STARTED"
 FINISHED = "VIEW_FINISHED"
@@ -99,7 +99,7 @@ def day_metrics(events: DataFrame, days: tuple | None = None, computed_at: Colum
     ev = with_date(events)
     if days is not None:
         start, end = day_range(*days)
-        ev = ev.where(F.col("date").between(F.lit(start), F.lit(end)))
+        ev = in_days(events, start, end)
     stamp = computed_at if computed_at is not None else F.current_timestamp()
     agg = ev.groupBy("date").agg(
         dau_column(),

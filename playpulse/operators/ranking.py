@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.sources.tables import day_range, with_date
+from playpulse.sources.tables import day_range, in_days, with_date
 
 
 def movie_views(events: DataFrame, days: tuple | None = None) -> DataFrame:
@@ -16,8 +16,7 @@ def movie_views(events: DataFrame, days: tuple | None = None) -> DataFrame:
     """
     ev = with_date(events)
     if days is not None:
-        start, end = day_range(*days)
-        ev = ev.where(F.col("date").between(F.lit(start), F.lit(end)))
+        ev = in_days(events, *day_range(*days))
     return (ev.where((F.col("event_type") == F.lit("VIEW_STARTED")) & (F.col("movie_id") != F.lit("")))
             .groupBy("date", "movie_id")
             .agg(F.count(F.lit(1)).alias("views")))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.sources.tables import day_range, with_date
+from playpulse.sources.tables import day_range, in_days, with_date
 
 
 def _ranked(df: DataFrame, order: list, n: int | None, rank_type: str = "int") -> DataFrame:
@@ -110,8 +110,7 @@ def lookup_event(events: DataFrame, event_id: str) -> DataFrame:
 
 def scan_days(events: DataFrame, start, end) -> DataFrame:
     """Events whose UTC day lies in an inclusive range."""
-    a, b = day_range(start, end)
-    return with_date(events).where(F.col("date").between(F.lit(a), F.lit(b)))
+    return in_days(events, *day_range(start, end))
 
 
 LATEST_DAY_METRICS_SQL = """

@@ -7,10 +7,12 @@ cohort day + N, by any event type.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.sources.tables import day_range, with_date
+from playpulse.sources.tables import day_range, in_days, with_date
 
 HORIZON = 7
 
@@ -71,7 +73,7 @@ def retention_cohorts(events: DataFrame, days: tuple | None = None, horizon: int
     ev = with_date(events)
     if days is not None:
         start, end = day_range(*days)
-        ev = ev.where(F.col("date") <= F.date_add(F.lit(end), horizon))
+        ev = in_days(events, None, end + dt.timedelta(days=horizon))
     stamp = computed_at if computed_at is not None else F.current_timestamp()
     per_user = ev.groupBy("user_id").agg(F.collect_set("date").alias("active_days"))
     per_user = per_user.select(F.array_min("active_days").alias("cohort_date"), "active_days")
