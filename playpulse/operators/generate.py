@@ -30,14 +30,25 @@ def _seed_key() -> Column:
                        F.col("copy").cast("string"))
 
 
+# Copies of one seed re-expanded by one task; more are spread over tasks.
+COPIES_PER_TASK = 100_000
+
+
 def number_copies(seeds: DataFrame) -> DataFrame:
     """One row per seed row, with ``copy`` numbering identical seeds 1..n.
 
-    Identical seeds are counted with a map-side aggregate and re-expanded, so
-    a seed repeated a million times is one row before the shuffle.
+    Identical seeds are counted with a map-side aggregate, so a seed repeated
+    a million times is one row before the shuffle. It is re-expanded in
+    ranges of ``COPIES_PER_TASK`` copies that are shuffled apart first, so
+    no single task regenerates a hot seed's copies alone.
     """
     counted = seeds.groupBy(*SEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.select(*SEED_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    ranges = counted.select(*SEED_COLUMNS, "copies", F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / F.lit(COPIES_PER_TASK)).cast("bigint"))).alias("part"))
+    spread = ranges.repartition("user_id", "session_id", "part")
+    first = F.col("part") * F.lit(COPIES_PER_TASK) + 1
+    last = F.least(F.col("copies"), (F.col("part") + 1) * F.lit(COPIES_PER_TASK))
+    return spread.select(*SEED_COLUMNS, F.explode(F.sequence(first, last)).alias("copy"))
 
 
 def _device(salt: str) -> Column:

@@ -77,8 +77,9 @@ class IncrementalRefresh:
         fact table, see ``land``); batches are applied in ascending id order
         and each one sees only the rows landed up to it.
 
-        About ten small Spark jobs per batch, each reading only the date
-        partitions it needs; no step reads a whole stored table.
+        About ten small Spark jobs per batch; the aggregates read only the
+        date partitions they need. Only the first-day lookup scans the per-user
+        table, joined with the batch's users.
         """
         stamp = run_time(now)
         self.current = batch_id
@@ -104,17 +105,22 @@ class IncrementalRefresh:
                                             days, present=set(days), stage=False),
             lambda: self._stage(self.cohort_members(known, changes, cohorts), "members"),
         )
-        populated = {r[0] for r in members.select("cohort_date").distinct().collect()}
-        # A cohort whose users all moved to an earlier day has no members and is cleared.
-        self.store.replace_days("retention_cohorts", self.cohort_retention(members, cohorts, stamp), cohorts,
-                                present=populated, stage=False)
-
-        long_days = sorted(set(days) | set(cohorts))
-        if long_days:
-            stored_days = self.store.read_days("day_metrics", days)
-            stored_top = self.store.read_days("top_movies_daily", days)
-            stored_ret = self.store.read_days("retention_cohorts", cohorts)
-            self.store.upsert_days(daily_metrics(stored_days, stored_top, stored_ret, stamp), long_days)
+        retention_rows = self.cohort_retention(members, cohorts, stamp)
+        populated = set()
+
+        def write_retention():
+            populated.update(r[0] for r in members.select("cohort_date").distinct().collect())
+            # A cohort whose users all moved to an earlier day has no members and is cleared.
+            self.store.replace_days("retention_cohorts", retention_rows, cohorts, present=populated, stage=False)
+
+        def upsert_long():
+            long_days = sorted(set(days) | set(cohorts))
+            if long_days:
+                stored_days = self.store.read_days("day_metrics", days)
+                stored_top = self.store.read_days("top_movies_daily", days)
+                self.store.upsert_days(daily_metrics(stored_days, stored_top, retention_rows, stamp), long_days)
+
+        run_concurrently(write_retention, upsert_long)
         self.store.replace_days("user_first_day", members, cohorts, present=populated, stage=False)
         return {"days": days, "cohorts": cohorts}
 

@@ -3,6 +3,9 @@
 Running counts are kept per key in the state store and emitted whenever they
 change, as an append-only change log in a parquet table. Counts only grow, so
 a key's current value is its largest logged value; readers take that.
+Each key is split into ``SALTS`` sub-keys by a hash of the event, so one hot
+key (a third of a batch on one day and type) is counted by many tasks;
+readers add the sub-key counts back up.
 Distinct users are kept exact by remembering each (day, user) pair once.
 """
 
@@ -16,6 +19,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from playpulse.functions.columns import utc_date_from_millis
 from playpulse.operators.ranking import rank_movies
 
+SALTS = 16
+
+
+def _salt() -> "F.Column":
+    return F.pmod(F.xxhash64("event_id", "user_id", "timestamp_ms", "session_id"), F.lit(SALTS)).cast("int")
+
 
 def _running_count(columns: tuple):
     """A state function that adds a micro-batch's rows of one key to its stored count and emits the total."""
@@ -34,31 +43,33 @@ def _with_date(events: DataFrame) -> DataFrame:
 
 def running_event_counts(events: DataFrame) -> DataFrame:
     """Change log of the running number of events per (UTC day, event type)."""
-    keyed = _with_date(events).select("date", "event_type")
-    return keyed.groupBy("date", "event_type").applyInPandasWithState(
-        _running_count(("date", "event_type", "events")), "date date, event_type string, events long",
-        "events long", "append",
+    keyed = _with_date(events).select("date", "event_type", _salt().alias("salt"))
+    return keyed.groupBy("date", "event_type", "salt").applyInPandasWithState(
+        _running_count(("date", "event_type", "salt", "events")),
+        "date date, event_type string, salt int, events long", "events long", "append",
         GroupStateTimeout.NoTimeout)
 
 
 def current_event_counts(log: DataFrame) -> DataFrame:
-    return log.groupBy("date", "event_type").agg(F.max("events").alias("events"))
+    per_salt = log.groupBy("date", "event_type", "salt").agg(F.max("events").alias("events"))
+    return per_salt.groupBy("date", "event_type").agg(F.sum("events").alias("events"))
 
 
 def running_movie_views(events: DataFrame) -> DataFrame:
     """Change log of the running number of view starts per (UTC day, movie)."""
     starts = (_with_date(events)
               .where((F.col("event_type") == F.lit("VIEW_STARTED")) & (F.col("movie_id") != F.lit("")))
-              .select("date", "movie_id"))
-    return starts.groupBy("date", "movie_id").applyInPandasWithState(
-        _running_count(("date", "movie_id", "views")), "date date, movie_id string, views long",
+              .select("date", "movie_id", _salt().alias("salt")))
+    return starts.groupBy("date", "movie_id", "salt").applyInPandasWithState(
+        _running_count(("date", "movie_id", "salt", "views")), "date date, movie_id string, salt int, views long",
         "views long", "append",
         GroupStateTimeout.NoTimeout)
 
 
 def current_top_movies(log: DataFrame, k: int = 10) -> DataFrame:
     """Each day's top ``k`` from the current view counts; a movie that fell out is gone."""
-    current = log.groupBy("date", "movie_id").agg(F.max("views").alias("views"))
+    per_salt = log.groupBy("date", "movie_id", "salt").agg(F.max("views").alias("views"))
+    current = per_salt.groupBy("date", "movie_id").agg(F.sum("views").alias("views"))
     return rank_movies(current, k).select("date", "movie_id", "views")
 
 

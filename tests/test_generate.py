@@ -72,3 +72,15 @@ def test_one_device_per_session(spark, tables_root):
         F.count_distinct("device_type").alias("devices"), F.count(F.lit(1)).alias("events"))
     assert per.where("devices <> 1 or events <> 5").count() == 0
     assert per.count() > 0
+
+
+def test_hot_seed_copies_are_spread_and_numbered(spark, monkeypatch):
+    from playpulse.operators import generate
+    monkeypatch.setattr(generate, "COPIES_PER_TASK", 1000)
+    seed = ("hot_user", "m1", "s1", T, None)
+    seeds = spark.createDataFrame([seed] * 2500 + [("u2", "m2", "s2", T, 3)], SESSION_SEEDS)
+    numbered = generate.number_copies(seeds)
+    copies = sorted(r["copy"] for r in numbered.where("user_id = 'hot_user'").collect())
+    assert copies == list(range(1, 2501))
+    events = generate.expand_view_sessions(seeds)
+    assert events.count() == 5 * 2501 and events.select("event_id").distinct().count() == 5 * 2501
