@@ -99,3 +99,12 @@ SELECT 'cohort', old FROM c WHERE old IS NOT NULL AND old <> new
 UNION
 SELECT 'cohort', new FROM c WHERE old IS NULL OR old <> new OR bmin <= new + INTERVAL 7 DAY
 """
+
+MAINTAIN_USER_FIRST_DAY_SQL = """
+WITH b AS (SELECT user_id, CAST(ingested_at AS DATE) AS batch, min(CAST(epoch_ms(timestamp_ms) AS DATE)) AS bmin
+           FROM raw_events GROUP BY 1, 2),
+     w AS (SELECT *, min(bmin) OVER (PARTITION BY user_id ORDER BY batch
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM b)
+SELECT user_id, min(bmin) AS cohort_date, CAST(count(*) FILTER (WHERE bmin < before) AS INTEGER) AS moves
+FROM w GROUP BY user_id
+"""

@@ -148,3 +148,17 @@ RECENT_EVENTS_SQL = """
 SELECT *, CAST(row_number() OVER (ORDER BY timestamp_ms DESC, event_id, user_id, ingested_at) AS INTEGER) AS rank
 FROM raw_events ORDER BY timestamp_ms DESC, event_id, user_id, ingested_at LIMIT 10
 """
+
+LOOKUP_EVENT_SQL = """
+SELECT *, CAST(epoch_ms(timestamp_ms) AS DATE) AS date FROM raw_events WHERE event_id = 'evt_7'
+"""
+
+READ_TOP_MOVIES_SQL = """
+SELECT date, CAST(rank AS INTEGER) AS rank, movie_id, views, computed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY views DESC, movie_id, computed_at DESC) AS rank
+  FROM stored_top_movies) WHERE rank <= 10
+"""
+
+READ_RETENTION_CURVE_SQL = """
+SELECT * FROM stored_retention
+"""

@@ -124,3 +124,32 @@ def backfill_all_days(spark: SparkSession, events: DataFrame, store: MetricStore
     store.upsert_metrics(daily_metrics(store.read("day_metrics"), store.read("top_movies_daily"),
                                        store.read("retention_cohorts"), stamp))
     return store.read("day_metrics").select("date", "processed_records", "dau")
+
+
+def _records_and_users_sql(first_day: str, last_day: str) -> str:
+    return f"""
+WITH d AS (SELECT CAST(range AS DATE) AS date
+           FROM range(DATE '{first_day}', DATE '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+     m AS (SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date, count(*) AS processed_records,
+                  count(DISTINCT user_id) AS dau FROM raw_events GROUP BY 1)
+SELECT d.date, coalesce(m.processed_records, 0) AS processed_records, coalesce(m.dau, 0) AS dau
+FROM d LEFT JOIN m USING (date)
+"""
+
+
+# DuckDB statements over the tables, for the default parameters of each job.
+REFRESH_DAYS_SQL = _records_and_users_sql("2026-04-01", "2026-04-07")
+REFRESH_YESTERDAY_SQL = _records_and_users_sql("2026-04-07", "2026-04-07")
+AGGREGATE_DATE_REQUEST_SQL = f"""
+SELECT 'ok' AS status, CAST(NULL AS VARCHAR) AS error, '2026-04-28' AS date,
+       processed_records AS records, dau FROM ({_records_and_users_sql("2026-04-28", "2026-04-28")})
+"""
+BACKFILL_ALL_DAYS_SQL = """
+WITH b AS (SELECT min(CAST(epoch_ms(timestamp_ms) AS DATE)) AS lo, max(CAST(epoch_ms(timestamp_ms) AS DATE)) AS hi
+           FROM raw_events),
+     d AS (SELECT CAST(range AS DATE) AS date FROM b, range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+     m AS (SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date, count(*) AS processed_records,
+                  count(DISTINCT user_id) AS dau FROM raw_events GROUP BY 1)
+SELECT d.date, coalesce(m.processed_records, 0) AS processed_records, coalesce(m.dau, 0) AS dau
+FROM d LEFT JOIN m USING (date)
+"""

@@ -365,6 +365,12 @@ def topic_to_metrics(spark, tables_dir):
                     "processed_records"))
 
 
+DERIVE_EVENT_DATE_SQL = """
+SELECT *, epoch_ms(timestamp_ms - (((timestamp_ms % 1000) + 1000) % 1000)) AS event_date,
+       CAST(epoch_ms(timestamp_ms) AS DATE) AS date FROM raw_events
+"""
+
+
 def derive_event_date(spark, tables_dir):
     from playpulse.functions.columns import utc_date_from_millis, whole_second_from_millis
     use_utc(spark)
