@@ -86,8 +86,9 @@ def recent_retention(stored_retention: DataFrame, n: int = 20) -> DataFrame:
 def list_daily_metrics(stored_metrics: DataFrame) -> DataFrame:
     """The whole stored long-format table, newest day first, names in code-point order.
 
-    A global ordering of the whole table: Spark range-partitions on the sort
-    key, so numbering runs per range partition after a single shuffle.
+    Numbering a total order runs in one task. The table holds about twenty
+    rows per day (plus ranking rows that were never deleted), so it grows with
+    the calendar, not with the events.
     """
     order = [F.desc_nulls_last("date"), F.asc_nulls_last("metric_name"),
              F.asc_nulls_last("metric_value"), F.asc_nulls_last("computed_at")]

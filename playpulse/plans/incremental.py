@@ -2,8 +2,8 @@
 
 Per batch:
 
-1. land the batch in the fact table under its own ``landing_batch`` partition
-   (a replay overwrites the same partitions, so it lands nothing twice);
+1. the batch is in the fact table, tagged with its ``landing_batch`` (landed
+   once, by one write or by the landing stream, so a replay lands nothing twice);
 2. compare the batch with the stored user -> first-day table to find the
    affected metric days and cohort days;
 3. recompute day metrics and rankings for the affected days, and retention
@@ -56,26 +56,19 @@ class IncrementalRefresh:
         if self.fact_schema is not None:
             return (self.spark.read.schema(self.fact_schema).parquet(self.fact_table)
                     .where(F.col("date").isin(sorted(days)) & (F.col("landing_batch") <= F.lit(self.current))))
-        paths = []
-        for day_path in existing_day_paths(self.spark, self.fact_table, "date", days):
-            paths += [p for b, p in landing_batch_paths(self.spark, day_path) if b <= self.current]
+        paths = existing_day_paths(self.spark, self.fact_table, "date", days)
         if not paths:
             return None
-        return self.spark.read.option("basePath", self.fact_table).parquet(*paths)
-
-    def land(self, batch: DataFrame, batch_id: str) -> None:
-        landed = (batch.withColumn("date", utc_date_from_millis("timestamp_ms"))
-                  .withColumn("landing_batch", F.lit(batch_id)))
-        (landed.sortWithinPartitions("date", "user_id", "session_id", "timestamp_ms", "event_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "landing_batch").parquet(self.fact_table))
+        return (self.spark.read.option("basePath", self.fact_table).parquet(*paths)
+                .where(F.col("landing_batch") <= F.lit(self.current)))
 
     def apply_batch(self, batch: DataFrame, batch_id: str, now: dt.datetime | None = None) -> dict:
         """Refresh everything a landed batch affects; returns the affected days and cohorts.
 
-        ``batch`` holds the rows of landing batch ``batch_id`` (already in the
-        fact table, see ``land``); batches are applied in ascending id order
-        and each one sees only the rows landed up to it.
+        ``batch`` holds the rows of landing batch ``batch_id``, already in the
+        fact table (landed by ``land_ingest_day_batches`` or by the landing
+        stream); batches are applied in ascending id order and each one sees
+        only the rows landed up to it.
 
         About ten small Spark jobs per batch; the aggregates read only the
         date partitions they need. Only the first-day lookup scans the per-user
@@ -162,34 +155,23 @@ class IncrementalRefresh:
                         stamp.alias("computed_at")))
 
 
-def landing_batch_paths(spark: SparkSession, day_path: str) -> list:
-    """``(batch_id, path)`` of the ``landing_batch=`` folders of one day folder."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(day_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("landing_batch="):
-            out.append((name[len("landing_batch="):], f"{day_path}/{name}"))
-    return out
-
-
 def land_ingest_day_batches(spark: SparkSession, events: DataFrame, fact_table: str) -> list:
     """Land rows in the fact table with ``landing_batch`` = UTC day of ``ingested_at``.
 
-    One write lands every batch; a batch is then visible to the refresh only
-    once it is applied. Returns the ordered batch ids.
+    One write lands every batch, partitioned by event day and sorted by batch
+    inside each file, so a batch becomes visible to the refresh only once it
+    is applied (a pushed ``landing_batch`` filter) and a day stays a few
+    files. Returns the ordered batch ids.
     """
     from playpulse.functions.columns import utc_date_of_timestamp
 
     tagged = (events.withColumn("date", utc_date_from_millis("timestamp_ms"))
               .withColumn("landing_batch", F.date_format(utc_date_of_timestamp("ingested_at"), "yyyy-MM-dd")))
-    (tagged.sortWithinPartitions("date", "user_id", "session_id", "timestamp_ms", "event_id")
+    (tagged.sortWithinPartitions("date", "landing_batch", "user_id", "session_id", "timestamp_ms", "event_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "landing_batch").parquet(fact_table))
+     .partitionBy("date").parquet(fact_table))
     found = spark.read.parquet(fact_table).select("landing_batch").distinct().collect()
-    return sorted(str(r[0]) for r in found)
+    return sorted(r[0] for r in found)
 
 
 def refresh_incremental(spark: SparkSession, events: DataFrame, store: MetricStore, fact_table: str) -> DataFrame:
@@ -198,6 +180,6 @@ def refresh_incremental(spark: SparkSession, events: DataFrame, store: MetricSto
     runner = IncrementalRefresh(spark, store, fact_table)
     landed = spark.read.parquet(fact_table)
     for batch_id in batches:
-        runner.apply_batch(landed.where(F.col("landing_batch").cast("string") == F.lit(batch_id)), batch_id)
+        runner.apply_batch(landed.where(F.col("landing_batch") == F.lit(batch_id)), batch_id)
     return store.read("day_metrics").select("date", "dau", "avg_view_time", "view_started", "view_finished",
                                              "conversion", "processed_records")

@@ -63,11 +63,11 @@ def test_replaying_a_batch_changes_nothing(spark):
     runner = IncrementalRefresh(spark, store, root + "/facts")
     landed = spark.read.parquet(root + "/facts")
     for b in batches:
-        runner.apply_batch(landed.where(F.col("landing_batch").cast("string") == b), b)
+        runner.apply_batch(landed.where(F.col("landing_batch") == b), b)
     before = {t: stored(store, t) for t in ("day_metrics", "top_movies_daily", "retention_cohorts",
                                             "user_first_day", "daily_metrics")}
     last = batches[-1]
-    runner.apply_batch(landed.where(F.col("landing_batch").cast("string") == last), last)
+    runner.apply_batch(landed.where(F.col("landing_batch") == last), last)
     assert {t: stored(store, t) for t in before} == before
 
 
