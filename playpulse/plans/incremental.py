@@ -28,7 +28,7 @@ from playpulse.operators.metrics import day_metrics
 from playpulse.operators.ranking import top_movies_daily
 from playpulse.plans.refresh import run_time
 from playpulse.session import run_concurrently
-from playpulse.sinks.store import MetricStore, existing_day_paths
+from playpulse.sinks.store import MetricStore, day_folders, existing_day_paths
 
 
 class IncrementalRefresh:
@@ -45,11 +45,22 @@ class IncrementalRefresh:
         self.horizon = horizon
         self.current = ""
 
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a small intermediate once, so later steps do not recompute it."""
+    def _stage(self, df: DataFrame, name: str, partition_col: str | None = None):
+        """Write a small intermediate once, so later steps do not recompute it.
+
+        Returns the staged frame, and with ``partition_col`` also the values
+        that received rows, read off the folder names.
+        """
         path = f"{self.store.root}/_staging/{name}-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_col is None:
+            writer.parquet(path)
+            return self.spark.read.parquet(path)
+        writer.partitionBy(partition_col).parquet(path)
+        values = set(day_folders(self.spark, path, partition_col))
+        staged = self.spark.read.schema(df.schema).option("basePath", path).parquet(path) if values \
+            else self.spark.createDataFrame([], df.schema)
+        return staged, values
 
     def facts(self, days) -> DataFrame | None:
         """Events of the listed days landed up to the current batch, reading only those folders."""
@@ -78,10 +89,11 @@ class IncrementalRefresh:
         self.current = batch_id
         landed = batch if "date" in batch.columns else batch.withColumn("date", utc_date_from_millis("timestamp_ms"))
         known = self.store.read("user_first_day")
-        # Only the batch's users are looked up in the first-day table.
-        changes = self._stage(
-            cohort_changes(known.select("user_id", "cohort_date"), landed)
-            .join(known.select("user_id", F.col("moves").alias("old_moves")), "user_id", "left"), "changes")
+        # Only the batch's users are looked up in the first-day table. The
+        # join is small and evaluated twice (for the affected days and for the
+        # cohort members) rather than written out.
+        changes = (cohort_changes(known.select("user_id", "cohort_date"), landed)
+                   .join(known.select("user_id", F.col("moves").alias("old_moves")), "user_id", "left"))
         affected = (landed.select(F.lit("day").alias("kind"), F.col("date").alias("day")).distinct()
                     .unionByName(affected_cohorts(changes, self.horizon).select(F.lit("cohort").alias("kind"), "day"))
                     .collect())
@@ -91,18 +103,16 @@ class IncrementalRefresh:
         # Facts only grow, so every affected day has rows now and a day that
         # had a ranking still has one: neither table needs a day cleared.
         facts_of_days = self.facts(days)
-        _, _, members = run_concurrently(
+        _, _, (members, populated) = run_concurrently(
             lambda: self.store.replace_days("day_metrics", day_metrics(facts_of_days, None, stamp), days,
                                             present=set(days), stage=False),
             lambda: self.store.replace_days("top_movies_daily", top_movies_daily(facts_of_days, 10, None, stamp),
                                             days, present=set(days), stage=False),
-            lambda: self._stage(self.cohort_members(known, changes, cohorts), "members"),
+            lambda: self._stage(self.cohort_members(known, changes, cohorts), "members", "cohort_date"),
         )
         retention_rows = self.cohort_retention(members, cohorts, stamp)
-        populated = set()
 
         def write_retention():
-            populated.update(r[0] for r in members.select("cohort_date").distinct().collect())
             # A cohort whose users all moved to an earlier day has no members and is cleared.
             self.store.replace_days("retention_cohorts", retention_rows, cohorts, present=populated, stage=False)
 
@@ -111,7 +121,7 @@ class IncrementalRefresh:
             if long_days:
                 stored_days = self.store.read_days("day_metrics", days)
                 stored_top = self.store.read_days("top_movies_daily", days)
-                self.store.upsert_days(daily_metrics(stored_days, stored_top, retention_rows, stamp), long_days)
+                self.store.upsert_days(daily_metrics(stored_days, stored_top, retention_rows, stamp))
 
         run_concurrently(write_retention, upsert_long)
         self.store.replace_days("user_first_day", members, cohorts, present=populated, stage=False)
