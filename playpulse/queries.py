@@ -431,3 +431,15 @@ def refresh_incremental(spark, tables_dir):
     root = new_run_dir(spark, "incremental")
     store = MetricStore(spark, root + "/store")
     return run(spark, _events(spark, tables_dir).drop("date"), store, root + "/facts")
+
+
+# --- audience and sessions ---------------------------------------------------------------
+
+def device_activity(spark, tables_dir):
+    from playpulse.operators.sessions import device_activity as devices
+    return devices(_events(spark, tables_dir))
+
+
+def session_watch_time(spark, tables_dir):
+    from playpulse.operators.sessions import session_watch_time as sessions
+    return sessions(_events(spark, tables_dir))
