@@ -79,6 +79,10 @@ def decode(body: str):
     return out
 
 
+def empty(v) -> bool:
+    return v is None or v == ""
+
+
 def outcome(body: str, received_us: int):
     """(error, fields) for one request, fields filled with defaults."""
     try:
@@ -87,7 +91,6 @@ def outcome(body: str, received_us: int):
         return "invalid JSON", None
     if f["timestamp_us"] is None or f["timestamp_us"] == ZERO_US:
         f["timestamp_us"] = received_us
-    empty = lambda v: v is None or v == ""
     et, p = f["event_type"], f["progress_seconds"]
     if empty(f["user_id"]):
         return "user_id required", f
