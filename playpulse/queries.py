@@ -356,9 +356,7 @@ def topic_to_metrics(spark, tables_dir):
     run = new_run_dir(spark, "topic-to-metrics")
     landed = land_topic(spark, read_table(spark, tables_dir, "topic_messages"), run)
     store = MetricStore(spark, run + "/store")
-    lo, hi = refresh.event_day_bounds(landed)
-    if lo is not None:
-        refresh.refresh_days(spark, landed, store, (lo, hi))
+    refresh.backfill_all_days(spark, landed, store)
     return (store.read("day_metrics")
             .where(F.col("processed_records") > 0)
             .select("date", "dau", "avg_view_time", "view_started", "view_finished", "conversion",
