@@ -332,6 +332,21 @@ def _valid_messages(spark, tables_dir):
     return encode(read_table(spark, tables_dir, "raw_events").where(wire_event_valid()))
 
 
+# DuckDB statement: the keyed messages of the events that pass the pre-publish check.
+ENCODE_MESSAGES_SQL = """
+SELECT encode(user_id) AS msg_key,
+       encode(CAST(json_object('event_id', event_id, 'user_id', user_id, 'movie_id', movie_id,
+                               'event_type', event_type, 'timestamp_ms', timestamp_ms,
+                               'device_type', device_type, 'session_id', session_id,
+                               'progress_seconds', progress_seconds) AS VARCHAR)) AS msg_value,
+       epoch_ms(timestamp_ms) AS msg_time
+FROM raw_events
+WHERE NOT (event_id = '' OR user_id = '' OR event_type = '' OR device_type = '' OR timestamp_ms <= 0
+           OR (event_type IN ('VIEW_STARTED', 'VIEW_FINISHED', 'VIEW_PAUSED', 'VIEW_RESUMED')
+               AND (movie_id = '' OR session_id = '')))
+"""
+
+
 def encode_messages(spark, tables_dir):
     return _valid_messages(spark, tables_dir)
 
@@ -349,6 +364,27 @@ def publish_events(spark, tables_dir):
     return read_topic_folder(spark, target)
 
 
+def _topic_to_metrics_sql() -> str:
+    from playpulse.sources.topic import READ_EVENT_TOPIC_SQL
+    return f"""
+WITH d AS ({READ_EVENT_TOPIC_SQL}),
+     e AS (SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date, user_id, event_type, progress_seconds FROM d WHERE valid)
+SELECT date, count(DISTINCT user_id) AS dau,
+       coalesce(avg(CAST(progress_seconds AS DOUBLE)) FILTER (WHERE event_type = 'VIEW_FINISHED'), 0.0) AS avg_view_time,
+       count(*) FILTER (WHERE event_type = 'VIEW_STARTED') AS view_started,
+       count(*) FILTER (WHERE event_type = 'VIEW_FINISHED') AS view_finished,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'VIEW_STARTED') = 0 THEN 0.0
+            ELSE CAST(count(*) FILTER (WHERE event_type = 'VIEW_FINISHED') AS DOUBLE)
+                 / count(*) FILTER (WHERE event_type = 'VIEW_STARTED') END AS conversion,
+       count(*) AS processed_records
+FROM e GROUP BY date
+"""
+
+
+# DuckDB statement: day metrics over the decodable topic messages.
+TOPIC_TO_METRICS_SQL = _topic_to_metrics_sql()
+
+
 def topic_to_metrics(spark, tables_dir):
     """Land topic messages, then store day metrics, rankings and retention and upsert long metrics."""
     from playpulse.plans.ingest import land_topic
