@@ -46,57 +46,70 @@ def seeded_store(spark: SparkSession, tables_dir: str, purpose: str, seed: bool
 # --- daily metrics -----------------------------------------------------------
 
 def daily_active_users(spark, tables_dir):
+    """Exact distinct users with any event, per UTC day."""
     return metrics.daily_active_users(_events(spark, tables_dir))
 
 
 def avg_view_time(spark, tables_dir):
+    """Mean reported position of finished views per UTC day (0 when none)."""
     return metrics.avg_view_time(_events(spark, tables_dir))
 
 
 def view_counts(spark, tables_dir):
+    """Started and finished view events per UTC day."""
     return metrics.view_counts(_events(spark, tables_dir))
 
 
 def view_conversion(spark, tables_dir):
+    """Finished over started view events per UTC day (0 when nothing started)."""
     return metrics.view_conversion(_events(spark, tables_dir))
 
 
 def processed_records(spark, tables_dir):
+    """All landed events per UTC day."""
     return metrics.processed_records(_events(spark, tables_dir))
 
 
 def day_metrics(spark, tables_dir, days=None):
+    """Every scalar metric of a day in one row; with ``days``, one row per day of the range."""
     return metrics.day_metrics(_events(spark, tables_dir), days)
 
 
 def approx_daily_active_users(spark, tables_dir):
+    """Distinct users per day from a fixed-size sketch, for long histories."""
     return metrics.approx_daily_active_users(_events(spark, tables_dir))
 
 
 # --- rankings and retention --------------------------------------------------
 
 def movie_views(spark, tables_dir):
+    """View starts per UTC day and movie."""
     return ranking.movie_views(_events(spark, tables_dir))
 
 
 def top_movies_daily(spark, tables_dir, k=10):
+    """The ``k`` most-started movies of each UTC day, ties broken by movie id."""
     return ranking.top_movies_daily(_events(spark, tables_dir), k)
 
 
 def user_cohorts(spark, tables_dir, days=None):
+    """Each user's first active UTC day over all history."""
     return retention.user_cohorts(_events(spark, tables_dir), days)
 
 
 def cohort_sizes(spark, tables_dir):
+    """New users per cohort day."""
     return retention.cohort_sizes(retention.user_cohorts(_events(spark, tables_dir)))
 
 
 def cohort_activity(spark, tables_dir, horizon=7):
+    """Events from each user's cohort day to ``horizon`` days later, with the offset."""
     ev = _events(spark, tables_dir)
     return retention.cohort_activity(ev, retention.user_cohorts(ev), horizon)
 
 
 def attach_cohort_size(spark, tables_dir, horizon=7):
+    """Cohort activity rows with their cohort's size."""
     ev = _events(spark, tables_dir)
     cohorts = retention.user_cohorts(ev)
     return retention.attach_cohort_size(retention.cohort_activity(ev, cohorts, horizon),
@@ -104,6 +117,7 @@ def attach_cohort_size(spark, tables_dir, horizon=7):
 
 
 def retention_cohorts(spark, tables_dir, days=None):
+    """Cohort size, returning users and retention per cohort day and offset 0..7."""
     return retention.retention_cohorts(_events(spark, tables_dir), days)
 
 
@@ -115,32 +129,39 @@ def _aggregates(spark, tables_dir):
 
 
 def scalar_metrics_long(spark, tables_dir):
+    """Each day's six scalar metrics as name/value rows."""
     return longform.scalar_metrics_long(metrics.day_metrics(_events(spark, tables_dir)))
 
 
 def retention_metrics_long(spark, tables_dir):
+    """Day-1 and day-7 retention and returning users as name/value rows under the cohort day."""
     return longform.retention_metrics_long(retention.retention_cohorts(_events(spark, tables_dir)))
 
 
 def top_movie_metrics_long(spark, tables_dir):
+    """Each day's top-movie view counts as name/value rows."""
     return longform.top_movie_metrics_long(ranking.top_movies_daily(_events(spark, tables_dir)))
 
 
 def daily_metrics(spark, tables_dir):
+    """The long-format export table, values rounded to six decimals."""
     return longform.daily_metrics(*_aggregates(spark, tables_dir))
 
 
 def check_export_limits(spark, tables_dir):
+    """Long-format rows whose name or value would not fit the export table."""
     return longform.check_export_limits(longform.long_metrics_doubles(*_aggregates(spark, tables_dir)))
 
 
 def day_report(spark, tables_dir):
+    """One record per day: scalar metrics, ranked movie list and the day's cohort curve."""
     return assemble_day_report(*_aggregates(spark, tables_dir))
 
 
 # --- stored results read back --------------------------------------------------
 
 def latest_day_metrics(spark, tables_dir):
+    """Each stored day's latest computed metrics row with the day's live record count."""
     return readback.latest_day_metrics(read_table(spark, tables_dir, "stored_day_metrics"),
                                        _events(spark, tables_dir))
 
@@ -158,31 +179,37 @@ def read_retention_curve(spark, tables_dir):
 
 
 def recent_day_metrics(spark, tables_dir):
+    """The five most recently computed stored day-metrics rows."""
     use_utc(spark)
     return readback.recent_day_metrics(read_table(spark, tables_dir, "stored_day_metrics"))
 
 
 def recent_top_movies(spark, tables_dir):
+    """The ten most recently computed stored ranking rows."""
     use_utc(spark)
     return readback.recent_top_movies(read_table(spark, tables_dir, "stored_top_movies"))
 
 
 def recent_retention(spark, tables_dir):
+    """The twenty stored retention rows of the latest cohorts, in offset order."""
     use_utc(spark)
     return readback.recent_retention(read_table(spark, tables_dir, "stored_retention"))
 
 
 def list_daily_metrics(spark, tables_dir):
+    """The stored long-format table, newest day first, names in code-point order."""
     use_utc(spark)
     return readback.list_daily_metrics(read_table(spark, tables_dir, "stored_metrics"))
 
 
 def recent_events(spark, tables_dir, n=10):
+    """The ``n`` newest events by event time."""
     use_utc(spark)
     return readback.recent_events(read_table(spark, tables_dir, "raw_events"), n)
 
 
 def lookup_event(spark, tables_dir, event_id="evt_7"):
+    """Every stored event with one event id."""
     return readback.lookup_event(_events(spark, tables_dir), event_id)
 
 
@@ -195,7 +222,7 @@ def _land_raw_events(spark, tables_dir, purpose):
 
 
 def append_raw_events_query(spark, tables_dir, split_at=dt.datetime(2026, 4, 1, tzinfo=UTC)):
-    """Land all events in two appends split at a landing time, and read the table back."""
+    """Land all events in two appends split at a landing time, and read the fact table back."""
     ev = _events(spark, tables_dir)
     table = new_run_dir(spark, "append") + "/raw_events"
     cut = F.lit(split_at).cast("timestamp")
@@ -206,11 +233,13 @@ def append_raw_events_query(spark, tables_dir, split_at=dt.datetime(2026, 4, 1,
 
 
 def scan_events(spark, tables_dir, days=(dt.date(2026, 4, 1), dt.date(2026, 4, 7))):
+    """Land the events, then read back one inclusive range of days (pruned to its folders)."""
     table = _land_raw_events(spark, tables_dir, "scan")
     return scan_fact(spark, table, days)
 
 
 def purge_events(spark, tables_dir, prefix="evt_"):
+    """Land the events, then remove those whose id starts with ``prefix`` from the days they touch."""
     table = _land_raw_events(spark, tables_dir, "purge")
     purge_fact_events(spark, table, prefix, new_run_dir(spark, "purge-staging"))
     return scan_fact(spark, table).drop("date")
@@ -219,12 +248,14 @@ def purge_events(spark, tables_dir, prefix="evt_"):
 # --- refreshes and upserts -------------------------------------------------------
 
 def upsert_metrics(spark, tables_dir):
+    """Merge the freshly computed long metrics into a copy of the stored ones."""
     store = seeded_store(spark, tables_dir, "upsert")
     store.upsert_metrics(longform.daily_metrics(*_aggregates(spark, tables_dir)))
     return store.read("daily_metrics").select("date", "metric_name", "metric_value", "computed_at")
 
 
 def replace_days(spark, tables_dir, days=(dt.date(2026, 4, 24), dt.date(2026, 5, 3))):
+    """Replace the stored rankings of a range of days with fresh ones, clearing emptied days."""
     store = seeded_store(spark, tables_dir, "replace")
     ev = _events(spark, tables_dir)
     start, end = days
@@ -233,21 +264,25 @@ def replace_days(spark, tables_dir, days=(dt.date(2026, 4, 24), dt.date(2026, 5,
 
 
 def refresh_days(spark, tables_dir, days=(dt.date(2026, 4, 1), dt.date(2026, 4, 7))):
+    """Refresh the three aggregate tables and long metrics for a range of days."""
     store = seeded_store(spark, tables_dir, "refresh")
     return refresh.refresh_days(spark, _events(spark, tables_dir), store, days)
 
 
 def aggregate_date_request(spark, tables_dir, date_text="2026-04-28"):
+    """A manual refresh of one day named by text, answered with one status row."""
     store = seeded_store(spark, tables_dir, "aggregate")
     return refresh.aggregate_date_request(spark, _events(spark, tables_dir), store, date_text)
 
 
 def refresh_yesterday(spark, tables_dir, tick=dt.datetime(2026, 4, 8, 0, 30, tzinfo=UTC)):
+    """A scheduled tick: refresh the UTC day 24 hours before the tick."""
     store = seeded_store(spark, tables_dir, "yesterday")
     return refresh.refresh_yesterday(spark, _events(spark, tables_dir), store, tick)
 
 
 def backfill_all_days(spark, tables_dir):
+    """Recompute every aggregate over the whole history into a fresh store."""
     store = seeded_store(spark, tables_dir, "backfill")
     return refresh.backfill_all_days(spark, _events(spark, tables_dir), store)
 
@@ -273,6 +308,7 @@ def decode_requests(spark, tables_dir):
 
 
 def fill_defaults(spark, tables_dir):
+    """Decodable requests with generated ids and default times filled in."""
     from playpulse.operators.ingest import fill_defaults as fill
     from playpulse.sources.requests import decode_requests as decode
     decoded = decode(_requests(spark, tables_dir)).where(F.col("decode_error").isNull())
@@ -286,30 +322,36 @@ def _validated(spark, tables_dir):
 
 
 def validate_requests(spark, tables_dir):
+    """The first broken validation rule of each request, or null."""
     return _validated(spark, tables_dir).select("request_id", "error")
 
 
 def normalize_events(spark, tables_dir):
+    """Wire events of the valid requests."""
     from playpulse.operators.ingest import normalize_events as normalize
     return normalize(_validated(spark, tables_dir).where(F.col("error").isNull()))
 
 
 def ingest_receipts(spark, tables_dir):
+    """Each request's client-facing outcome."""
     from playpulse.operators.ingest import receipts
     return receipts(_validated(spark, tables_dir)).drop("timestamp_ms")
 
 
 def rejection_counts(spark, tables_dir):
+    """Requests per UTC receive day and outcome, with each outcome's share."""
     from playpulse.operators.ingest import rejection_counts as counts
     return counts(_validated(spark, tables_dir))
 
 
 def ingest_requests(spark, tables_dir):
+    """The whole ingest job: land accepted events, dead-letter the rest, return receipts."""
     from playpulse.plans.ingest import ingest_requests as ingest
     return ingest(spark, _requests(spark, tables_dir), new_run_dir(spark, "ingest"))
 
 
 def requests_to_metrics(spark, tables_dir):
+    """Ingest the request bodies, then compute day metrics over what landed."""
     from playpulse.plans.ingest import ingest_requests as ingest
     landing = new_run_dir(spark, "requests-to-metrics")
     ingest(spark, _requests(spark, tables_dir), landing)
@@ -320,6 +362,7 @@ def requests_to_metrics(spark, tables_dir):
 # --- wire events and the topic -------------------------------------------------------
 
 def check_wire_events(spark, tables_dir):
+    """Every landed event with the pre-publish check's verdict."""
     from playpulse.operators.ingest import check_wire_events as check
     use_utc(spark)
     return check(read_table(spark, tables_dir, "raw_events"))
@@ -348,16 +391,19 @@ WHERE NOT (event_id = '' OR user_id = '' OR event_type = '' OR device_type = ''
 
 
 def encode_messages(spark, tables_dir):
+    """Keyed JSON messages of the events that pass the pre-publish check."""
     return _valid_messages(spark, tables_dir)
 
 
 def read_event_topic(spark, tables_dir):
+    """Each topic message decoded into wire fields, with ``valid``."""
     from playpulse.sources.topic import read_event_topic as read_topic
     use_utc(spark)
     return read_topic(read_table(spark, tables_dir, "topic_messages"))
 
 
 def publish_events(spark, tables_dir):
+    """Publish the valid events to a three-partition topic folder and read it back."""
     from playpulse.sinks.topic_folder import publish_events as publish, read_topic_folder
     target = new_run_dir(spark, "topic") + "/movie-events"
     publish(spark, _valid_messages(spark, tables_dir), target)
@@ -406,6 +452,7 @@ SELECT *, epoch_ms(timestamp_ms - (((timestamp_ms % 1000) + 1000) % 1000)) AS ev
 
 
 def derive_event_date(spark, tables_dir):
+    """Landed events with their whole-second event time and UTC day."""
     from playpulse.functions.columns import utc_date_from_millis, whole_second_from_millis
     use_utc(spark)
     return (read_table(spark, tables_dir, "raw_events")
@@ -414,6 +461,7 @@ def derive_event_date(spark, tables_dir):
 
 
 def duplicate_event_ids(spark, tables_dir):
+    """Event ids stored more than once, and whether the copies are identical."""
     from playpulse.operators.audit import duplicate_event_ids as duplicates
     use_utc(spark)
     return duplicates(read_table(spark, tables_dir, "raw_events"))
@@ -422,18 +470,21 @@ def duplicate_event_ids(spark, tables_dir):
 # --- demo generator --------------------------------------------------------------------
 
 def expand_view_sessions(spark, tables_dir):
+    """Five demo playback events per session seed."""
     from playpulse.operators.generate import expand_view_sessions as expand
     use_utc(spark)
     return expand(read_table(spark, tables_dir, "session_seeds"))
 
 
 def expand_return_visits(spark, tables_dir):
+    """Seeds with a gap: their session plus a search that many days later."""
     from playpulse.operators.generate import expand_return_visits as expand
     use_utc(spark)
     return expand(read_table(spark, tables_dir, "session_seeds"))
 
 
 def generate_demo_events(spark, tables_dir):
+    """Expand every seed, gate the events and land them."""
     from playpulse.plans.ingest import generate_demo_events as generate
     use_utc(spark)
     table = new_run_dir(spark, "demo") + "/raw_events"
@@ -445,6 +496,7 @@ def generate_demo_events(spark, tables_dir):
 # --- incremental refresh ------------------------------------------------------------------
 
 def affected_days(spark, tables_dir, cutoff=dt.datetime(2026, 4, 20, tzinfo=UTC)):
+    """Metric days and cohort days a batch (rows landed from the cutoff on) forces to recompute."""
     from playpulse.operators.incremental import affected_days as affected
     ev = _events(spark, tables_dir)
     cut = F.lit(cutoff).cast("timestamp")
@@ -454,6 +506,7 @@ def affected_days(spark, tables_dir, cutoff=dt.datetime(2026, 4, 20, tzinfo=UTC)
 
 
 def maintain_user_first_day(spark, tables_dir):
+    """The user -> first-day table after applying ingest-day batches in order, with moves."""
     from playpulse.functions.columns import utc_date_of_timestamp
     from playpulse.operators.incremental import first_day_history
     ev = _events(spark, tables_dir)
@@ -461,6 +514,7 @@ def maintain_user_first_day(spark, tables_dir):
 
 
 def refresh_incremental(spark, tables_dir):
+    """Apply ingest-day batches in order to empty stores; return the stored day metrics."""
     from playpulse.plans.incremental import refresh_incremental as run
     root = new_run_dir(spark, "incremental")
     store = MetricStore(spark, root + "/store")
@@ -470,10 +524,12 @@ def refresh_incremental(spark, tables_dir):
 # --- audience and sessions ---------------------------------------------------------------
 
 def device_activity(spark, tables_dir):
+    """Events and distinct users per UTC day and device type."""
     from playpulse.operators.sessions import device_activity as devices
     return devices(_events(spark, tables_dir))
 
 
 def session_watch_time(spark, tables_dir):
+    """Per viewing session: first day, view events, last and largest position, completion."""
     from playpulse.operators.sessions import session_watch_time as sessions
     return sessions(_events(spark, tables_dir))
