@@ -27,7 +27,7 @@ from playpulse.operators.longform import daily_metrics
 from playpulse.operators.metrics import day_metrics
 from playpulse.operators.ranking import top_movies_daily
 from playpulse.plans.refresh import run_time
-from playpulse.session import run_concurrently
+from playpulse.session import remove_own_folder, run_concurrently
 from playpulse.sinks.store import MetricStore, day_folders, existing_day_paths
 
 
@@ -44,6 +44,7 @@ class IncrementalRefresh:
         self.fact_table = fact_table
         self.horizon = horizon
         self.current = ""
+        self._staged = []
 
     def _stage(self, df: DataFrame, name: str, partition_col: str | None = None):
         """Write a small intermediate once, so later steps do not recompute it.
@@ -52,6 +53,7 @@ class IncrementalRefresh:
         that received rows, read off the folder names.
         """
         path = f"{self.store.root}/_staging/{name}-{uuid.uuid4().hex}"
+        self._staged.append(path)
         writer = df.write.mode("overwrite")
         if partition_col is None:
             writer.parquet(path)
@@ -125,6 +127,9 @@ class IncrementalRefresh:
 
         run_concurrently(write_retention, upsert_long)
         self.store.replace_days("user_first_day", members, cohorts, present=populated, stage=False)
+        for path in self._staged:
+            remove_own_folder(self.spark, path)
+        self._staged = []
         return {"days": days, "cohorts": cohorts}
 
     def cohort_members(self, known: DataFrame, changes: DataFrame, cohorts: list) -> DataFrame:

@@ -97,6 +97,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never a table or an argument path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds at least one parquet file."""
     if not path_exists(spark, path):
@@ -113,4 +122,4 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "run_concurrently", "use_utc", "checkpoint_root", "new_run_dir", "path_exists",
-           "has_data_files", "local_path", "DEFAULT_CONF"]
+           "has_data_files", "remove_own_folder", "local_path", "DEFAULT_CONF"]
