@@ -31,6 +31,26 @@ def session_watch_time(events: DataFrame) -> DataFrame:
                  F.max(F.col("event_type") == F.lit("VIEW_FINISHED")).alias("finished")))
 
 
+def session_completion_daily(events: DataFrame) -> DataFrame:
+    """Viewing sessions started per UTC day and the share that reached ``VIEW_FINISHED``.
+
+    A session is a (user, session id) pair with a non-empty id and at least one
+    ``VIEW_STARTED``; it belongs to the day of its first start, and it is
+    complete when it has any ``VIEW_FINISHED``, whatever its day (a session
+    crossing midnight counts once, under the day it started). Sessions are
+    reduced map-side before the shuffle on (user, session), then counted per day.
+    """
+    views = with_date(events).where(is_view_event() & (F.col("session_id") != F.lit("")))
+    per_session = (views.groupBy("user_id", "session_id")
+                   .agg(F.min(F.when(F.col("event_type") == F.lit("VIEW_STARTED"), F.col("date"))).alias("start_date"),
+                        F.max(F.col("event_type") == F.lit("VIEW_FINISHED")).alias("finished"))
+                   .where(F.col("start_date").isNotNull()))
+    daily = per_session.groupBy(F.col("start_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions_started"),
+        F.count_if("finished").alias("sessions_finished"))
+    return daily.withColumn("completion_rate", F.col("sessions_finished") / F.col("sessions_started"))
+
+
 DEVICE_ACTIVITY_SQL = """
 SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS date, device_type, count(*) AS events,
        count(DISTINCT user_id) AS users
@@ -45,3 +65,16 @@ FROM raw_events
 WHERE event_type IN ('VIEW_STARTED', 'VIEW_FINISHED', 'VIEW_PAUSED', 'VIEW_RESUMED') AND session_id <> ''
 GROUP BY user_id, session_id
 """
+
+SESSION_COMPLETION_DAILY_SQL = """
+SELECT start_date AS date, count(*) AS sessions_started, count(*) FILTER (WHERE finished) AS sessions_finished,
+       count(*) FILTER (WHERE finished) / count(*) AS completion_rate
+FROM (SELECT user_id, session_id,
+             min(CAST(epoch_ms(timestamp_ms) AS DATE)) FILTER (WHERE event_type = 'VIEW_STARTED') AS start_date,
+             bool_or(event_type = 'VIEW_FINISHED') AS finished
+      FROM raw_events
+      WHERE event_type IN ('VIEW_STARTED', 'VIEW_FINISHED', 'VIEW_PAUSED', 'VIEW_RESUMED') AND session_id <> ''
+      GROUP BY user_id, session_id)
+WHERE start_date IS NOT NULL
+GROUP BY start_date
+"""

@@ -533,3 +533,9 @@ def session_watch_time(spark, tables_dir):
     """Per viewing session: first day, view events, last and largest position, completion."""
     from playpulse.operators.sessions import session_watch_time as sessions
     return sessions(_events(spark, tables_dir))
+
+
+def session_completion_daily(spark, tables_dir):
+    """Viewing sessions started per UTC day and the share that reached a finish."""
+    from playpulse.operators.sessions import session_completion_daily as completion
+    return completion(_events(spark, tables_dir))
