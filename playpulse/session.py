@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,9 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Day-partitioned tables have thousands of folders at most; list them on
-    # the driver rather than with a distributed listing job per read.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Independent table writes of one refresh run as concurrent jobs.
     "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
@@ -64,14 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below it, so every executor can
-    read what another one wrote. A job fails loudly when it is not set rather
-    than falling back to a machine-local folder.
+    read what another one wrote. Where it is unset, a session that runs in one
+    process gets a temporary folder; on a cluster the job fails instead, since
+    a folder of one machine would lose what the others need.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        root = tempfile.mkdtemp(prefix="playpulse-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -80,15 +83,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/playpulse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can test for a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -122,4 +116,4 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "run_concurrently", "use_utc", "checkpoint_root", "new_run_dir", "path_exists",
-           "has_data_files", "remove_own_folder", "local_path", "DEFAULT_CONF"]
+           "has_data_files", "remove_own_folder", "DEFAULT_CONF"]
