@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import decontamination, personal_data, quality, secrets, simhash, spans
+from playpulse.llm import (decontamination, language_model, passages, personal_data, quality, secrets, sentencepiece,
+                           simhash, spans, toxicity, web_archive)
+from playpulse.session import checkpoint_root, new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    checkpoint_root(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -45,3 +50,47 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the size of the overlap."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scores(model, F.col("text")).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                         "found.evidence")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document with a tenth of the merges dropped.
+
+    The vocabulary is the 32k BPE model in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece.encode_documents(_table(spark, tables_dir, "documents"), model)
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-entropy difference of every document between texts labelled as good and all texts."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    models = language_model.train(docs.join(good, "doc_id", "left"), F.col("good"))
+    return language_model.score_documents(docs, models)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files, read them back, and list the captures in one global order.
+
+    Pages come without a time of capture; their ids, which follow the crawl, stand in as seconds.
+    """
+    folder = new_run_dir(spark, "archive")
+    records = web_archive.plan_records(_table(spark, tables_dir, "pages"))
+    web_archive.write_archive(records, folder, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    return web_archive.merge_histories(web_archive.read_archive(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "place")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of over 50 words that documents share, each with its place in both documents."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"), least=51)
