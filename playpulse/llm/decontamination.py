@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.joins import broadcast_up_to
+
 # Which of ten words in a row a hash covers. A changed word under a gap of one
 # of the masks leaves that mask's hash intact.
 MASKS = ("1110010111", "1101101101", "1011110011")
@@ -43,13 +45,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """
     items = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("words"))
     known = seeds(items, masks).select("seed", "item", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
-    if known.count() <= broadcast_rows:
-        known = F.broadcast(known)
     windows = seeds(docs.select(F.col(key).alias("doc"), word_hashes(F.col(text)).alias("words")), masks)
     start = F.col("at") - F.col("item_at")
     first = F.greatest(start, F.lit(0))
     laid = F.slice("words", first + 1, F.size("item_words") + F.least(start, F.lit(0)))
-    overlays = (windows.join(known, "seed")
+    overlays = (windows.join(broadcast_up_to(known, broadcast_rows), "seed")
                 .select("doc", "item", start.alias("start"), laid.alias("laid"), "item_words")
                 .dropDuplicates(["doc", "item", "start"]))
     equal = F.transform("laid", lambda w, k: (w == F.get("item_words", k - F.least("start", F.lit(0)))).cast("int"))

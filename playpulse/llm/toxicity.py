@@ -16,17 +16,29 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-SHORT, LONG = 4, 6  # letters of the two stems that stand for a word
+SHORT, LONG = 4, 8  # letters of the shortest and the longest stem of a word
 
 
-def stems(text: str | None) -> list[str]:
-    """The first letters of each word, in lower case: insults keep them whatever their ending."""
+def stems(text: str | None, heads: set[str] | None = None) -> list[str]:
+    """The first letters of each word in lower case, in all lengths: insults keep a root whatever their ending.
+
+    With ``heads``, only words whose shortest stem is among them.
+    """
     words = WORD.findall((text or "").lower())
-    return [w[:SHORT] for w in words] + [w[:LONG] for w in words if len(w) > SHORT]
+    if heads is not None:
+        words = [w for w in words if w[:SHORT] in heads]
+    return [w[:k] for w in words for k in range(SHORT, max(SHORT, min(len(w), LONG)) + 1)]
+
+
+def sketch(text: str | None) -> int:
+    """The smallest hash of three words in a row; near copies mostly share it."""
+    words = (text or "").lower().encode().split()
+    return min((xxhash.xxh64_intdigest(b" ".join(run)) for run in zip(words, words[1:], words[2:])), default=0) >> 1
 
 
 @dataclass(frozen=True)
@@ -80,6 +92,7 @@ class Index:
 @dataclass(frozen=True)
 class Model:
     terms: dict[str, int]
+    heads: set[str]
     idf: np.ndarray
     index: Index
     keys: list
@@ -89,7 +102,7 @@ class Model:
     k: int = 15
 
     def vector(self, text: str | None) -> dict[int, float]:
-        return weigh(Counter(t for s in stems(text) if (t := self.terms.get(s)) is not None), self.idf)
+        return weigh(Counter(t for s in stems(text, self.heads) if (t := self.terms.get(s)) is not None), self.idf)
 
     def score(self, text: str | None) -> tuple[float, list]:
         """The calibrated score of a text, and the keys of the examples that it rests on."""
@@ -131,8 +144,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         labelled: int = 40_000, examples: int = 4096, most_terms: int = 2048, k: int = 15) -> Model:
     """Learn from up to ``labelled`` labelled documents, drawn by a hash of their key.
 
+    Of near copies one teaches, else their chance words would look telling.
     Terms are the stems that at least five toxic samples hold and that occur
-    mostly in toxic ones, ``most_terms`` at most. Their document frequencies
+    almost only in toxic ones, ``most_terms`` at most. Their document frequencies
     come from all documents. Up to ``examples`` samples with a term are indexed,
     and each votes on the others to calibrate the scores. Without labels every
     text scores 0. Rows with a null key or label teach nothing.
@@ -140,7 +154,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     drawn = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
              .select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
              .orderBy(F.xxhash64("key"), "key").limit(labelled))
-    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+    @F.pandas_udf("long")
+    def sketched(texts: pd.Series) -> pd.Series:
+        return pd.Series([sketch(t) for t in texts], dtype="int64")
+
+    sample = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+              .withColumn("sketch", sketched("text")).dropDuplicates(["sketch"]).checkpoint())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,14 +174,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     counts = sample.select("text", "label").mapInArrow(count, "stem string, n long, toxic long")
     marks = (counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-             .where("toxic >= 5 and toxic > 0.8 * n").orderBy(F.desc("toxic"), "stem").limit(most_terms).collect())
+             .where("toxic >= 5 and toxic > 0.9 * n").orderBy(F.desc("toxic"), "stem").limit(most_terms).collect())
     terms = {r.stem: i for i, r in enumerate(marks)}
+    heads = {stem[:SHORT] for stem in terms}
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(len(terms), dtype=np.int64), 0
         for batch in batches:
             for value in batch["text"].to_pylist():
-                held[[terms[s] for s in terms.keys() & set(stems(value))]] += 1
+                held[[terms[s] for s in terms.keys() & set(stems(value, heads))]] += 1
             total += batch.num_rows
         yield pa.RecordBatch.from_pydict({"held": [held], "total": [total]})
 
@@ -174,7 +194,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     @F.pandas_udf("map<int,int>")
     def held(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: dict(Counter(terms[s] for s in stems(t) if s in terms)), na_action=None)
+        return texts.map(lambda t: dict(Counter(terms[s] for s in stems(t, heads) if s in terms)), na_action=None)
 
     rows = sample.select("key", "label", held("text").alias("counts")).collect()
     known = sorted((r for r in rows if r.counts), key=lambda r: (r.label, max(r.counts, key=r.counts.get), r.key))
@@ -185,7 +205,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     votes = [(vote(near, marked), y) for i, (v, y) in enumerate(zip(vectors, marked, strict=True))
              if (near := index.search(v, k, skip=i))]
     without = [r.label for r in rows if not r.counts]
-    return Model(terms, idf, index, [r.key for r in known], marked,
+    return Model(terms, heads, idf, index, [r.key for r in known], marked,
                  calibrate([v for v, _ in votes], [y for _, y in votes]), sum(without) / max(len(without), 1), k)
 
 

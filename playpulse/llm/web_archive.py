@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.llm.joins import broadcast_up_to
+
 END = "\r\n\r\n"
 SMALLEST = 1000  # payloads below this many bytes are stored again rather than referred to
 
@@ -42,10 +44,8 @@ def plan_records(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     shared = (rows.where(F.col("payload_bytes") >= SMALLEST).groupBy("payload_digest")
               .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1")
               .select("payload_digest", "stored").checkpoint())
-    if shared.count() <= broadcast_rows:
-        shared = F.broadcast(shared)
     refers = F.when(F.col("page_id") < F.col("stored"), F.col("stored"))
-    return rows.join(shared, "payload_digest", "left").withColumn("refers_to", refers).drop("stored")
+    return rows.join(broadcast_up_to(shared, broadcast_rows), "payload_digest", "left").withColumn("refers_to", refers).drop("stored")
 
 
 def write_archive(records: DataFrame, folder: str, date: Column | None = None) -> None:
