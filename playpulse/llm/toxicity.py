@@ -43,28 +43,21 @@ def sketch(text: str | None) -> int:
 
 @dataclass(frozen=True)
 class Index:
-    """Inverted index of unit vectors, its postings cut into blocks of ``size`` examples.
+    """Inverted index of unit vectors, its postings cut into blocks of examples.
 
-    ``at[t, b]`` is where term ``t``'s postings for block ``b`` begin, and
-    ``most[t, b]`` is the largest weight among them.
+    ``postings[b, t]`` has term ``t``'s weights in the examples of block ``b``,
+    and ``most[t, b]`` is the largest of them.
     """
 
-    examples: np.ndarray
-    weights: np.ndarray
-    at: np.ndarray
+    postings: np.ndarray
     most: np.ndarray
-    size: int
 
     @staticmethod
     def build(vectors: list[dict[int, float]], terms: int, size: int = 64) -> Index:
-        blocks = -(-len(vectors) // size)
-        postings = sorted((t, k, w) for k, vector in enumerate(vectors) for t, w in vector.items())
-        term, example, weight = (np.array(c, d) for c, d in zip(zip(*postings) if postings else [()] * 3,
-                                                                  (np.int64, np.int64, float), strict=True))
-        at = np.searchsorted(term * blocks + example // size, np.arange(terms * blocks + 1))
-        most = np.zeros(terms * blocks)
-        np.maximum.at(most, term * blocks + example // size, weight)
-        return Index(example, weight, at, most.reshape(terms, blocks), size)
+        postings = np.zeros((-(-len(vectors) // size), terms, size), dtype=np.float32)
+        for k, vector in enumerate(vectors):
+            postings[k // size, list(vector), k % size] = list(vector.values())
+        return Index(postings, postings.max(axis=2, initial=0).T)
 
     def search(self, vector: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
         """The exact ``k`` largest (cosine, example), ties to the lower example; those without a common term don't count.
@@ -72,20 +65,19 @@ class Index:
         Blocks are visited by falling upper bound, until no block left can
         change the result.
         """
-        if not vector or not self.most.shape[1]:
+        if not vector or not len(self.postings):
             return []
-        terms = list(vector)
-        bounds = np.array(list(vector.values())) @ self.most[terms]
+        terms, weights, size = list(vector), np.array(list(vector.values()), dtype=np.float32), self.postings.shape[2]
+        bounds = weights @ self.most[terms]
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
+        for block in np.argsort(-bounds, kind="stable").tolist():
+            least = best[-1][0] - 1e-5 if len(best) == k else 0
+            if bounds[block] <= max(least, 0):
                 break
-            found = np.zeros(self.size)
-            for t, w in vector.items():
-                part = slice(*self.at[t * self.most.shape[1] + block:][:2])
-                found[self.examples[part] - block * self.size] += w * self.weights[part]
-            best += [(found[i], int(block * self.size + i)) for i in np.flatnonzero(found) if block * self.size + i != skip]
-            best = sorted(best, key=lambda x: (-round(x[0], 9), x[1]))[:k]
+            found = weights @ self.postings[block, terms]
+            near = [(float(found[i]), block * size + i) for i in np.flatnonzero(found > least).tolist() if block * size + i != skip]
+            if near:
+                best = sorted(best + near, key=lambda x: (-round(x[0], 5), x[1]))[:k]
         return best
 
 
