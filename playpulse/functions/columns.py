@@ -13,6 +13,8 @@ from playpulse.schemas import VIEW_EVENT_TYPES
 
 MILLIS_PER_DAY = 86_400_000
 MICROS_PER_DAY = 86_400_000_000
+# Epoch milliseconds of the years 1 to 9999; instants outside have no date.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def col(c: str | Column) -> Column:
@@ -20,13 +22,18 @@ def col(c: str | Column) -> Column:
 
 
 def utc_date_from_millis(millis: str | Column = "timestamp_ms") -> Column:
-    """UTC calendar day of an epoch-millisecond instant (floor division, so negatives work)."""
-    return F.date_from_unix_date(F.floor(col(millis) / F.lit(MILLIS_PER_DAY)).cast("int"))
+    """UTC calendar day of an epoch-millisecond instant (floor division, so negatives work).
+
+    Null for instants outside the years 1 to 9999, so one absurd device clock can't stop a job.
+    """
+    known = F.when(col(millis).between(FIRST_MILLIS, LAST_MILLIS), col(millis))
+    return F.date_from_unix_date(F.floor(known / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
 def whole_second_from_millis(millis: str | Column = "timestamp_ms") -> Column:
-    """The instant of an epoch-millisecond value, truncated down to a whole second."""
-    return F.timestamp_seconds(F.floor(col(millis) / F.lit(1000)))
+    """The instant of an epoch-millisecond value, truncated down to a whole second; null outside the years 1 to 9999."""
+    known = F.when(col(millis).between(FIRST_MILLIS, LAST_MILLIS), col(millis))
+    return F.timestamp_seconds(F.floor(known / F.lit(1000)))
 
 
 def utc_date_of_timestamp(ts: str | Column) -> Column:

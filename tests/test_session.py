@@ -16,17 +16,20 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, value):
-        self.value = value
+    def __init__(self, value, master):
+        self.value, self.master = value, master
 
     def getCheckpointDir(self):
         return self.value
 
+    def setCheckpointDir(self, folder):
+        self.value = folder
+
 
 class _Session:
-    def __init__(self, conf_value, context_value):
+    def __init__(self, conf_value, context_value, master="spark://host:7077"):
         self.conf = _Conf(conf_value)
-        self.sparkContext = _Context(context_value)
+        self.sparkContext = _Context(context_value, master)
 
 
 def test_checkpoint_root_reads_the_session_setting():
@@ -34,9 +37,15 @@ def test_checkpoint_root_reads_the_session_setting():
     assert checkpoint_root(_Session(None, "hdfs://nn/ckpt/abc")) == "hdfs://nn/ckpt/abc"
 
 
-def test_checkpoint_root_refuses_to_guess():
+@pytest.mark.parametrize("master", ["spark://host:7077", "yarn", "local-cluster[3,2,1024]"])
+def test_checkpoint_root_refuses_to_guess_on_a_cluster(master):
     with pytest.raises(RuntimeError):
-        checkpoint_root(_Session(None, None))
+        checkpoint_root(_Session(None, None, master))
+
+
+def test_checkpoint_root_of_one_process_is_made_once():
+    session = _Session(None, None, "local[4]")
+    assert checkpoint_root(session) == checkpoint_root(session) == session.sparkContext.value
 
 
 def test_run_concurrently_returns_in_order_and_raises():
