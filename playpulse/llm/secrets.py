@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from playpulse.llm.spans import find
 
 KINDS = ("assign", "access", "hex", "entropy")
-ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+# The look-ahead and look-behind change no match; they let the search pass most characters at one glance.
+ASSIGN = r"""(?=[AaPpSsTt])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]+"
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 # Character classes of candidates: which strings belong, their alphabet, and the
 # bits per character that a window must reach to look random.
