@@ -1,200 +1,195 @@
-"""Keep stored metrics current as event batches land, late events included.
-
-Per batch:
-
-1. the batch is in the fact table, tagged with its ``landing_batch`` (landed
-   once, by one write or by the landing stream, so a replay lands nothing twice);
-2. compare the batch with the stored user -> first-day table to find the
-   affected metric days and cohort days;
-3. recompute day metrics and rankings for the affected days, and retention
-   for the affected cohorts, reading only the date partitions involved;
-4. upsert the long metrics of those days;
-5. only then update the user -> first-day table, so a replay after a failure
-   still sees the old cohorts and recomputes them.
+"""Keep the metrics current as event batches land, late events included.
+
+A batch is read once and reduced to small per-day counts: events per user and
+day, and views per movie and day. Affected days are then recomputed from those
+counts, and affected cohorts from the users' active days, so no batch reads
+the event history again. All tables are batch logs (``sinks.batch_log``): a
+job that stops between any two writes can apply its batch again and ends with
+the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.columns import utc_date_from_millis
+from playpulse.functions.columns import utc_date_of_timestamp
 from playpulse.operators.incremental import HORIZON, affected_cohorts, cohort_changes
 from playpulse.operators.longform import daily_metrics
-from playpulse.operators.metrics import day_metrics
-from playpulse.operators.ranking import top_movies_daily
+from playpulse.operators.metrics import FINISHED, STARTED, conversion_of
+from playpulse.operators.ranking import movie_views, rank_movies
 from playpulse.plans.refresh import run_time
-from playpulse.session import remove_own_folder, run_concurrently
-from playpulse.sinks.store import MetricStore, day_folders, existing_day_paths
+from playpulse.schemas import RAW_EVENTS
+from playpulse.session import run_concurrently
+from playpulse.sinks.batch_log import BatchLog
+from playpulse.sources.tables import with_date
+
+# Batches after which the state is written as one folder.
+FOLD_EVERY = 50
+
+
+def user_day_counts(events: DataFrame) -> DataFrame:
+    """Per user and day: events, started and finished views, and the positions of the finished ones."""
+    finished = F.col("event_type") == FINISHED
+    return events.groupBy("date", "user_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == STARTED).alias("started"),
+        F.count_if(finished).alias("finished"), F.count(F.when(finished, F.col("progress_seconds"))).alias("timed"),
+        F.sum(F.when(finished, F.col("progress_seconds").cast("double"))).alias("watched"))
+
+
+def add_user_days(counts: DataFrame) -> DataFrame:
+    """Counts of several batches added up, one row per user and day."""
+    return counts.groupBy("date", "user_id").agg(
+        *[F.sum(name).alias(name) for name in ("events", "started", "finished", "timed", "watched")])
+
+
+def add_movie_days(views: DataFrame) -> DataFrame:
+    """Views of several batches added up, one row per movie and day."""
+    return views.groupBy("date", "movie_id").agg(F.sum("views").alias("views"))
+
+
+def day_metrics_of(user_days: DataFrame, stamp) -> DataFrame:
+    """Day metrics from one row per user and day."""
+    return user_days.groupBy("date").agg(
+        F.count("user_id").alias("dau"), F.coalesce(F.try_divide(F.sum("watched"), F.sum("timed")), F.lit(0.0)).alias("avg_view_time"),
+        F.sum("started").alias("view_started"), F.sum("finished").alias("view_finished"),
+        F.sum("events").alias("processed_records"),
+    ).select("*", conversion_of(F.col("view_finished"), F.col("view_started")).alias("conversion"),
+             stamp.alias("computed_at"))
+
+
+def first_days_of(changes: DataFrame) -> DataFrame:
+    """Each user's first day from the logged changes, and how many batches lowered it."""
+    moved = F.coalesce(F.col("moves"), (F.col("new") < F.col("old")).cast("int"), F.lit(0))
+    return changes.groupBy("user_id").agg(F.min("new").alias("new"), F.sum(moved).cast("int").alias("moves")).select(
+        "user_id", F.lit(None).cast("date").alias("old"), F.col("new").alias("batch_first"), "new", "moves")
+
+
+def members_of(changes: DataFrame, cohorts: list) -> DataFrame:
+    """Users whose first day is one of ``cohorts``: those who joined it and did not leave for an earlier day."""
+    steps = F.when(F.col("old").isNull(), F.array(F.struct(F.col("new").alias("cohort_date"), F.lit(1).alias("step")))) \
+        .when(F.col("old") != F.col("new"), F.array(F.struct(F.col("new").alias("cohort_date"), F.lit(1).alias("step")),
+                                                    F.struct(F.col("old").alias("cohort_date"), F.lit(-1).alias("step"))))
+    return (changes.where(F.col("new").isin(cohorts) | F.col("old").isin(cohorts))
+            .select("user_id", F.inline(steps)).where(F.col("cohort_date").isin(cohorts))
+            .groupBy("user_id", "cohort_date").agg(F.sum("step").alias("steps")).where("steps > 0").drop("steps"))
+
+
+def latest_of(*keys: str):
+    """Merge rule of result tables: the rows of the last batch that wrote a key."""
+    last = F.max("batch").over(Window.partitionBy(*keys))
+    return lambda rows: rows.withColumn("last", last).where("batch = last").drop("last")
 
 
 class IncrementalRefresh:
-    """Applies event batches to a fact table and a metric store."""
+    """Applies event batches to the metric tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, store: MetricStore, fact_table: str, horizon: int = HORIZON,
-                 fact_schema=None):
-        """``fact_schema`` is given for a table written by a stream: it is then read through its
-        commit log (root folder plus partition filters) instead of by listing day folders."""
-        self.fact_schema = fact_schema
+    def __init__(self, spark: SparkSession, root: str, horizon: int = HORIZON):
         self.spark = spark
-        self.store = store
-        self.fact_table = fact_table
         self.horizon = horizon
-        self.current = ""
-        self._staged = []
 
-    def _stage(self, df: DataFrame, name: str, partition_col: str | None = None):
-        """Write a small intermediate once, so later steps do not recompute it.
-
-        Returns the staged frame, and with ``partition_col`` also the values
-        that received rows, read off the folder names.
-        """
-        path = f"{self.store.root}/_staging/{name}-{uuid.uuid4().hex}"
-        self._staged.append(path)
-        writer = df.write.mode("overwrite")
-        if partition_col is None:
-            writer.parquet(path)
-            return self.spark.read.parquet(path)
-        writer.partitionBy(partition_col).parquet(path)
-        values = set(day_folders(self.spark, path, partition_col))
-        staged = self.spark.read.schema(df.schema).option("basePath", path).parquet(path) if values \
-            else self.spark.createDataFrame([], df.schema)
-        return staged, values
-
-    def facts(self, days) -> DataFrame | None:
-        """Events of the listed days landed up to the current batch, reading only those folders."""
-        if self.fact_schema is not None:
-            return (self.spark.read.schema(self.fact_schema).parquet(self.fact_table)
-                    .where(F.col("date").isin(sorted(days)) & (F.col("landing_batch") <= F.lit(self.current))))
-        paths = existing_day_paths(self.spark, self.fact_table, "date", days)
-        if not paths:
-            return None
-        return (self.spark.read.option("basePath", self.fact_table).parquet(*paths)
-                .where(F.col("landing_batch") <= F.lit(self.current)))
+        def log(name, schema, merge):
+            return BatchLog(spark, f"{root.rstrip('/')}/{name}", schema, merge)
+
+        self.user_days = log("user_days", "date date, user_id string, events bigint, started bigint, finished bigint, "
+                                          "timed bigint, watched double", add_user_days)
+        self.movie_days = log("movie_days", "date date, movie_id string, views bigint", add_movie_days)
+        self.first_days = log("user_first_day", "user_id string, old date, batch_first date, new date, moves int",
+                              first_days_of)
+        self.results = {
+            "day_metrics": log("day_metrics", "date date, dau bigint, avg_view_time double, view_started bigint, "
+                                              "view_finished bigint, conversion double, processed_records bigint, "
+                                              "computed_at timestamp", latest_of("date")),
+            "top_movies_daily": log("top_movies_daily", "date date, movie_id string, views bigint, "
+                                                        "computed_at timestamp", latest_of("date")),
+            "retention_cohorts": log("retention_cohorts", "cohort_date date, days_since int, cohort_size bigint, "
+                                                          "returning_users bigint, retention double, "
+                                                          "computed_at timestamp", latest_of("cohort_date")),
+            "daily_metrics": log("daily_metrics", "date date, metric_name string, metric_value decimal(18,6), "
+                                                  "computed_at timestamp", latest_of("date", "metric_name")),
+        }
+
+    def read(self, table: str) -> DataFrame:
+        """A metric table, or ``user_first_day``, after the last applied batch."""
+        if table == "user_first_day":
+            return self.first_days.current().select("user_id", F.col("new").alias("cohort_date"), "moves")
+        rows = self.results[table].current()
+        return rows.where("days_since IS NOT NULL") if table == "retention_cohorts" else rows
+
+    def applied(self) -> list:
+        """Ids of the batches applied in full; the long metrics are written last."""
+        return self.results["daily_metrics"].batches()
 
     def apply_batch(self, batch: DataFrame, batch_id: str, now: dt.datetime | None = None) -> dict:
-        """Refresh everything a landed batch affects; returns the affected days and cohorts.
-
-        ``batch`` holds the rows of landing batch ``batch_id``, already in the
-        fact table (landed by ``land_ingest_day_batches`` or by the landing
-        stream); batches are applied in ascending id order and each one sees
-        only the rows landed up to it.
+        """Refresh all that a batch of events affects; returns the affected days and cohorts.
 
-        About ten small Spark jobs per batch; the aggregates read only the
-        date partitions they need. Only the first-day lookup scans the per-user
-        table, joined with the batch's users.
+        Batches apply in ascending order of their ids. Events without a
+        calendar day (device clocks outside the years 1 to 9999) count nowhere.
         """
         stamp = run_time(now)
-        self.current = batch_id
-        landed = batch if "date" in batch.columns else batch.withColumn("date", utc_date_from_millis("timestamp_ms"))
-        known = self.store.read("user_first_day")
-        # Only the batch's users are looked up in the first-day table. The
-        # join is small and evaluated twice (for the affected days and for the
-        # cohort members) rather than written out.
-        changes = (cohort_changes(known.select("user_id", "cohort_date"), landed)
-                   .join(known.select("user_id", F.col("moves").alias("old_moves")), "user_id", "left"))
+        dated = with_date(batch).where("date IS NOT NULL")
+        run_concurrently(lambda: self.user_days.write(batch_id, user_day_counts(dated)),
+                         lambda: self.movie_days.write(batch_id, movie_views(dated)))
+        landed = self.user_days.of_batch(batch_id)
+        known = first_days_of(self.first_days.before(batch_id).join(landed.select("user_id"), "user_id", "left_semi"))
+        changes = cohort_changes(known.select("user_id", F.col("new").alias("cohort_date")), landed)
+        self.first_days.write(batch_id, changes.withColumn("moves", F.lit(None).cast("int")))
+
         affected = (landed.select(F.lit("day").alias("kind"), F.col("date").alias("day")).distinct()
-                    .unionByName(affected_cohorts(changes, self.horizon).select(F.lit("cohort").alias("kind"), "day"))
-                    .collect())
+                    .unionByName(affected_cohorts(self.first_days.of_batch(batch_id), self.horizon)
+                                 .select(F.lit("cohort").alias("kind"), "day")).collect())
         days = sorted(r["day"] for r in affected if r["kind"] == "day")
         cohorts = sorted(r["day"] for r in affected if r["kind"] == "cohort")
-
-        # Facts only grow, so every affected day has rows now and a day that
-        # had a ranking still has one: neither table needs a day cleared.
-        facts_of_days = self.facts(days)
-        _, _, (members, populated) = run_concurrently(
-            lambda: self.store.replace_days("day_metrics", day_metrics(facts_of_days, None, stamp), days,
-                                            present=set(days), stage=False),
-            lambda: self.store.replace_days("top_movies_daily", top_movies_daily(facts_of_days, 10, None, stamp),
-                                            days, present=set(days), stage=False),
-            lambda: self._stage(self.cohort_members(known, changes, cohorts), "members", "cohort_date"),
-        )
-        retention_rows = self.cohort_retention(members, cohorts, stamp)
-
-        def write_retention():
-            # A cohort whose users all moved to an earlier day has no members and is cleared.
-            self.store.replace_days("retention_cohorts", retention_rows, cohorts, present=populated, stage=False)
-
-        def upsert_long():
-            long_days = sorted(set(days) | set(cohorts))
-            if long_days:
-                stored_days = self.store.read_days("day_metrics", days)
-                stored_top = self.store.read_days("top_movies_daily", days)
-                self.store.upsert_days(daily_metrics(stored_days, stored_top, retention_rows, stamp))
-
-        run_concurrently(write_retention, upsert_long)
-        self.store.replace_days("user_first_day", members, cohorts, present=populated, stage=False)
-        for path in self._staged:
-            remove_own_folder(self.spark, path)
-        self._staged = []
+        on_days = F.col("date").isin(days)
+        top = rank_movies(add_movie_days(self.movie_days.up_to(batch_id).where(on_days)))
+        run_concurrently(
+            lambda: self.results["day_metrics"].write(
+                batch_id, day_metrics_of(add_user_days(self.user_days.up_to(batch_id).where(on_days)), stamp)),
+            lambda: self.results["top_movies_daily"].write(batch_id, top.withColumn("computed_at", stamp)),
+            lambda: self.results["retention_cohorts"].write(batch_id, self.retention(batch_id, cohorts, stamp)))
+        self.results["daily_metrics"].write(batch_id, daily_metrics(
+            *[self.results[name].of_batch(batch_id) for name in ("day_metrics", "top_movies_daily", "retention_cohorts")],
+            stamp))
+        for log in (self.user_days, self.movie_days, self.first_days, *self.results.values()):
+            log.fold(batch_id, FOLD_EVERY)
         return {"days": days, "cohorts": cohorts}
 
-    def cohort_members(self, known: DataFrame, changes: DataFrame, cohorts: list) -> DataFrame:
-        """Users whose first day, after this batch, is one of ``cohorts``.
-
-        Users outside the batch keep their stored first day (read from the
-        cohort partitions only); users of the batch take ``new``, and a lower
-        first day counts as one more move.
-        """
-        stay = (self.store.read_days("user_first_day", cohorts)
-                .join(changes.select("user_id"), "user_id", "left_anti")
-                .select("user_id", "cohort_date", "moves"))
-        moved = (changes.where(F.col("new").isin(cohorts))
-                 .select("user_id", F.col("new").alias("cohort_date"),
-                         (F.coalesce("old_moves", F.lit(0))
-                          + F.when(F.col("old").isNotNull() & (F.col("new") < F.col("old")), 1).otherwise(0))
-                         .cast("int").alias("moves")))
-        return stay.unionByName(moved)
-
-    def cohort_retention(self, members: DataFrame, cohorts: list, stamp) -> DataFrame:
-        """Retention rows of the given cohorts from their members' events in the horizon."""
-        span = sorted({c + dt.timedelta(days=k) for c in cohorts for k in range(self.horizon + 1)})
-        schema = "cohort_date date, days_since int, cohort_size bigint, returning_users bigint, " \
-                 "retention double, computed_at timestamp"
-        facts = self.facts(span)
-        if not cohorts or facts is None:
-            return self.spark.createDataFrame([], schema)
-        sizes = members.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-        active = (facts.select("user_id", "date").distinct()
-                  .join(members.select("user_id", "cohort_date"), "user_id")
-                  .withColumn("days_since", F.datediff("date", "cohort_date"))
-                  .where(F.col("days_since").between(0, self.horizon)))
-        counts = active.groupBy("cohort_date", "days_since").agg(F.count(F.lit(1)).alias("returning_users"))
-        # One row per affected cohort day: bounded by the calendar.
-        return (counts.join(F.broadcast(sizes), "cohort_date")
-                .select("cohort_date", F.col("days_since").cast("int").alias("days_since"), "cohort_size",
-                        "returning_users", (F.col("returning_users") / F.col("cohort_size")).alias("retention"),
+    def retention(self, batch_id: str, cohorts: list, stamp) -> DataFrame:
+        """Retention rows of the given cohorts; one that lost all its users gets a row without an offset."""
+        span = sorted({c + dt.timedelta(days=k) for c in cohorts for k in range(self.horizon + 1)
+                       if (dt.date.max - c).days >= k})
+        active = self.user_days.up_to(batch_id).where(F.col("date").isin(span)).select("user_id", "date").distinct()
+        offset = F.datediff("date", "cohort_date")
+        counts = (active.join(members_of(self.first_days.up_to(batch_id), cohorts), "user_id")
+                  .where(offset.between(0, self.horizon)).groupBy("cohort_date", offset.alias("days_since"))
+                  .agg(F.count(F.lit(1)).alias("returning_users")))
+        listed = self.spark.createDataFrame([(c,) for c in cohorts], "cohort_date date")
+        # All members are active on day 0, so that count is the size of the cohort.
+        size = F.max(F.when(F.col("days_since") == 0, F.col("returning_users"))).over(Window.partitionBy("cohort_date"))
+        return (listed.join(counts, "cohort_date", "left").withColumn("cohort_size", size)
+                .select("*", (F.col("returning_users") / F.col("cohort_size")).alias("retention"),
                         stamp.alias("computed_at")))
 
 
-def land_ingest_day_batches(spark: SparkSession, events: DataFrame, fact_table: str) -> list:
-    """Land rows in the fact table with ``landing_batch`` = UTC day of ``ingested_at``.
+def land_ingest_day_batches(events: DataFrame, folder: str) -> list:
+    """Write events to one folder per UTC day of ``ingested_at``; returns the ordered batch ids."""
+    day = F.date_format(utc_date_of_timestamp("ingested_at"), "yyyy-MM-dd")
+    tagged = events.select(*RAW_EVENTS.names, day.alias("landing_batch"))
+    tagged.hint("rebalance", "landing_batch").write.partitionBy("landing_batch").parquet(folder)
+    found = tagged.select("landing_batch").distinct().collect()
+    return sorted(r[0] for r in found)
 
-    One write lands every batch, partitioned by event day and sorted by batch
-    inside each file, so a batch becomes visible to the refresh only once it
-    is applied (a pushed ``landing_batch`` filter) and a day stays a few
-    files. Returns the ordered batch ids.
-    """
-    from playpulse.functions.columns import utc_date_of_timestamp
 
-    tagged = (events.withColumn("date", utc_date_from_millis("timestamp_ms"))
-              .withColumn("landing_batch", F.date_format(utc_date_of_timestamp("ingested_at"), "yyyy-MM-dd")))
-    (tagged.sortWithinPartitions("date", "landing_batch", "user_id", "session_id", "timestamp_ms", "event_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(fact_table))
-    found = spark.read.parquet(fact_table).select("landing_batch").distinct().collect()
-    return sorted(r[0] for r in found)
+def read_batch(spark: SparkSession, folder: str, batch_id: str) -> DataFrame:
+    """The events of one landed batch; other batches are not read."""
+    return spark.read.schema(RAW_EVENTS).parquet(f"{folder}/landing_batch={batch_id}")
 
 
-def refresh_incremental(spark: SparkSession, events: DataFrame, store: MetricStore, fact_table: str) -> DataFrame:
-    """Apply ingest-day batches in order from empty stores; returns the stored day metrics."""
-    batches = land_ingest_day_batches(spark, events, fact_table)
-    runner = IncrementalRefresh(spark, store, fact_table)
-    landed = spark.read.parquet(fact_table)
-    for batch_id in batches:
-        runner.apply_batch(landed.where(F.col("landing_batch") == F.lit(batch_id)), batch_id)
-    return store.read("day_metrics").select("date", "dau", "avg_view_time", "view_started", "view_finished",
-                                             "conversion", "processed_records")
+def refresh_incremental(spark: SparkSession, events: DataFrame, root: str) -> IncrementalRefresh:
+    """Land events below ``root`` and apply them by day of ingestion, oldest first, to empty tables."""
+    runner = IncrementalRefresh(spark, f"{root}/metrics")
+    for batch_id in land_ingest_day_batches(events, f"{root}/batches"):
+        runner.apply_batch(read_batch(spark, f"{root}/batches", batch_id), batch_id)
+    return runner

@@ -514,11 +514,10 @@ def maintain_user_first_day(spark, tables_dir):
 
 
 def refresh_incremental(spark, tables_dir):
-    """Apply ingest-day batches in order to empty stores; return the stored day metrics."""
+    """Apply ingest-day batches in order to empty tables; return the resulting day metrics."""
     from playpulse.plans.incremental import refresh_incremental as run
-    root = new_run_dir(spark, "incremental")
-    store = MetricStore(spark, root + "/store")
-    return run(spark, _events(spark, tables_dir).drop("date"), store, root + "/facts")
+    runner = run(spark, _events(spark, tables_dir).drop("date"), new_run_dir(spark, "incremental"))
+    return runner.read("day_metrics").drop("computed_at")
 
 
 # --- audience and sessions ---------------------------------------------------------------

@@ -1,0 +1,95 @@
+"""Tables kept as a log of batches, so that a job can stop anywhere and be run again.
+
+Every batch writes its rows to a new folder below the table and nothing is
+ever changed in place. A folder counts once Spark has marked its write as
+complete. A batch that is applied again reads only the batches before it, as
+the first time, and its newer folder takes the place of the older one.
+
+``fold`` writes what the log amounts to so far as one folder, from which later
+reads start. Folders before it are only needed to replay earlier batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class BatchLog:
+    """One table below ``path``; ``merge`` turns its logged rows into what they amount to.
+
+    Batch ids are texts in the order in which the batches apply. One writer is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path
+        self.schema = T.StructType.fromDDL(f"{schema}, batch string")
+        self.merge = merge
+        self._deltas, self._folds = {}, {}
+        for name in sorted(self._complete_folders()):
+            self._note(name)
+
+    def _complete_folders(self) -> list:
+        context = self.spark.sparkContext
+        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
+        found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [status.getPath().getParent().getName() for status in found or []]
+
+    def _note(self, name: str) -> None:
+        batch, kind, _ = name.rsplit(".", 2)
+        (self._folds if kind == "fold" else self._deltas)[batch] = f"{self.path}/{name}"
+
+    def _write(self, batch: str, kind: str, rows: DataFrame) -> None:
+        known = self._folds if kind == "fold" else self._deltas
+        attempt = int(known[batch].rsplit(".", 1)[1].split("-")[0]) + 1 if batch in known else 0
+        name = f"{batch}.{kind}.{attempt:06d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).write.parquet(f"{self.path}/{name}")
+        self._note(name)
+
+    def _rows(self, folders: list) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, batch: str, rows: DataFrame) -> None:
+        """Log the rows of a batch, in place of those of an earlier try."""
+        self._write(batch, "rows", rows.withColumn("batch", F.lit(batch)))
+
+    def batches(self) -> list:
+        """Ids of the batches whose rows are complete, in order."""
+        return sorted(self._deltas)
+
+    def of_batch(self, batch: str) -> DataFrame:
+        """The rows one batch logged."""
+        return self._rows([self._deltas[batch]])
+
+    def _since_fold(self, counts: Callable[[str], bool]) -> tuple:
+        start = max(filter(counts, self._folds), default=None)
+        return start, [b for b in self.batches() if counts(b) and (start is None or b > start)]
+
+    def _read(self, counts: Callable[[str], bool]) -> DataFrame:
+        start, later = self._since_fold(counts)
+        return self._rows([self._folds[b] for b in [start] if b is not None] + [self._deltas[b] for b in later])
+
+    def before(self, batch: str) -> DataFrame:
+        """Logged rows of all earlier batches, not merged."""
+        return self._read(lambda b: b < batch)
+
+    def up_to(self, batch: str) -> DataFrame:
+        """Logged rows of a batch and all earlier ones, not merged."""
+        return self._read(lambda b: b <= batch)
+
+    def current(self) -> DataFrame:
+        """What all batches amount to."""
+        return self.merge(self._read(lambda b: True)).drop("batch")
+
+    def fold(self, batch: str, every: int) -> None:
+        """Write the state after a batch as one folder, once ``every`` batches have come since the last."""
+        if len(self._since_fold(lambda b: b <= batch)[1]) >= every:
+            merged = self.merge(self.up_to(batch))
+            self._write(batch, "fold", merged if "batch" in merged.columns else merged.withColumn("batch", F.lit(batch)))

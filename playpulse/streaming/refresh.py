@@ -1,68 +1,55 @@
 """Streaming driver of the incremental refresh.
 
-A stateless stream lands events in the fact table, tagging each micro-batch's
-rows with ``landing_batch``, the batch's own timestamp (fixed per batch and
-reused when a failed batch is re-run). After each run the refresher applies,
-in order, every landed batch newer than the last one it recorded, then
-records it. A restart therefore neither skips a batch nor applies one twice;
-and applying one again would only rewrite the same partitions.
+A stateless stream lands events in the fact table. After each of its runs the
+refresher takes the files that no batch has covered yet, records them as the
+next numbered batch, and applies it. Neither step looks at a clock: a restart
+first finishes the batch that was under way, with the same files, and skips none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playpulse.functions.columns import utc_date_from_millis
 from playpulse.plans.incremental import IncrementalRefresh
 from playpulse.schemas import RAW_EVENTS
 from playpulse.session import has_data_files
-from playpulse.sinks.store import MetricStore
-
-LANDED_EVENTS = T.StructType(RAW_EVENTS.fields + [
-    T.StructField("date", T.DateType()),
-    T.StructField("landing_batch", T.StringType()),
-])
-APPLIED = "applied_batches"
+from playpulse.sinks.batch_log import BatchLog
 
 
 def start_landing(events: DataFrame, fact_table: str, checkpoint: str, available_now: bool = True):
-    """Land streamed events by UTC day and micro-batch; stateless."""
-    tagged = (events.withColumn("date", utc_date_from_millis("timestamp_ms"))
-              .withColumn("landing_batch", F.date_format(F.current_timestamp(), "'b'yyyyMMddHHmmssSSS")))
-    writer = (tagged.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("date", "landing_batch"))
+    """Land streamed events by UTC day; stateless."""
+    writer = (events.withColumn("date", utc_date_from_millis("timestamp_ms")).writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint).partitionBy("date"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(fact_table)
 
 
 class StreamRefresh:
-    """Applies the landed micro-batches the store has not seen yet."""
+    """Applies the landed files that the metric tables below ``root`` have not seen yet."""
 
-    def __init__(self, spark: SparkSession, store: MetricStore, fact_table: str):
+    def __init__(self, spark: SparkSession, root: str, fact_table: str):
         self.spark = spark
-        self.store = store
         self.fact_table = fact_table
-        self.runner = IncrementalRefresh(spark, store, fact_table, fact_schema=LANDED_EVENTS)
+        self.metrics = IncrementalRefresh(spark, root)
+        self.covered = BatchLog(spark, f"{root.rstrip('/')}/landed_files", "file string", lambda rows: rows)
 
-    def last_applied(self) -> str:
-        path = f"{self.store.root}/{APPLIED}"
-        if not has_data_files(self.spark, path):
-            return ""
-        row = self.spark.read.parquet(path).agg(F.max("landing_batch")).first()
-        return row[0] or ""
+    def _apply(self, batch_id: str) -> None:
+        files = [r["file"] for r in self.covered.of_batch(batch_id).collect()]
+        self.metrics.apply_batch(self.spark.read.schema(RAW_EVENTS).parquet(*files), batch_id)
 
     def catch_up(self) -> list:
-        """Apply every landed batch newer than the last recorded one, oldest first."""
+        """Finish a batch that was interrupted, then apply all new files as one; returns the batch ids."""
+        done = [b for b in self.covered.batches() if b not in set(self.metrics.applied())]
+        for batch_id in done:
+            self._apply(batch_id)
         if not has_data_files(self.spark, self.fact_table):
-            return []
-        landed = self.spark.read.schema(LANDED_EVENTS).parquet(self.fact_table)
-        done = self.last_applied()
-        pending = sorted(r[0] for r in landed.where(F.col("landing_batch") > F.lit(done))
-                         .select("landing_batch").distinct().collect())
-        for batch_id in pending:
-            self.runner.apply_batch(landed.where(F.col("landing_batch") == F.lit(batch_id)), batch_id)
-            (self.spark.createDataFrame([(batch_id,)], "landing_batch string")
-             .write.mode("append").parquet(f"{self.store.root}/{APPLIED}"))
-        return pending
+            return done
+        landed = self.spark.read.schema(RAW_EVENTS).parquet(self.fact_table).inputFiles()
+        new = set(landed) - {r["file"] for r in self.covered.current().collect()}
+        if new:
+            batch_id = f"{len(self.covered.batches()):012d}"
+            self.covered.write(batch_id, self.spark.createDataFrame([(f,) for f in sorted(new)], "file string"))
+            self._apply(batch_id)
+            done.append(batch_id)
+        return done
