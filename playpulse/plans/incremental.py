@@ -11,6 +11,7 @@ the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from playpulse.sources.tables import with_date
 
 # Batches after which the state is written as one folder.
 FOLD_EVERY = 50
+# Batches of a backlog that are applied together.
+SIDE_BY_SIDE = 8
 
 
 def user_day_counts(events: DataFrame) -> DataFrame:
@@ -122,39 +125,56 @@ class IncrementalRefresh:
         """Ids of the batches applied in full; the long metrics are written last."""
         return self.results["daily_metrics"].batches()
 
-    def apply_batch(self, batch: DataFrame, batch_id: str, now: dt.datetime | None = None) -> dict:
-        """Refresh all that a batch of events affects; returns the affected days and cohorts.
+    def apply_batches(self, batches: dict, now: dt.datetime | None = None) -> None:
+        """Apply event batches, given by id, in ascending order of their ids.
 
-        Batches apply in ascending order of their ids. Events without a
-        calendar day (device clocks outside the years 1 to 9999) count nowhere.
+        Only users' first days depend on the batch before. Counting the events
+        and recomputing what each batch affects run side by side, since every
+        step reads the logs up to its own batch. Events without a calendar day
+        (device clocks outside the years 1 to 9999) count nowhere.
         """
         stamp = run_time(now)
+        ids = sorted(batches)
+        run_concurrently(*[partial(self._count, batches[b], b) for b in ids])
+        for batch_id in ids:
+            self._move_users(batch_id)
+        run_concurrently(*[partial(self._recompute, b, stamp) for b in ids])
+        for log in (self.user_days, self.movie_days, self.first_days, *self.results.values()):
+            log.fold(ids[-1], FOLD_EVERY)
+
+    def _count(self, batch: DataFrame, batch_id: str) -> None:
         dated = with_date(batch).where("date IS NOT NULL")
-        run_concurrently(lambda: self.user_days.write(batch_id, user_day_counts(dated)),
-                         lambda: self.movie_days.write(batch_id, movie_views(dated)))
+        self.user_days.write(batch_id, user_day_counts(dated))
+        self.movie_days.write(batch_id, movie_views(dated))
+
+    def _move_users(self, batch_id: str) -> None:
+        """Log the first day of each user of a batch, before and after it."""
         landed = self.user_days.of_batch(batch_id)
-        known = first_days_of(self.first_days.before(batch_id).join(landed.select("user_id"), "user_id", "left_semi"))
-        changes = cohort_changes(known.select("user_id", F.col("new").alias("cohort_date")), landed)
+        known = self.first_days.before(batch_id).join(landed.select("user_id"), "user_id", "left_semi")
+        changes = cohort_changes(first_days_of(known).select("user_id", F.col("new").alias("cohort_date")), landed)
         self.first_days.write(batch_id, changes.withColumn("moves", F.lit(None).cast("int")))
 
-        affected = (landed.select(F.lit("day").alias("kind"), F.col("date").alias("day")).distinct()
-                    .unionByName(affected_cohorts(self.first_days.of_batch(batch_id), self.horizon)
-                                 .select(F.lit("cohort").alias("kind"), "day")).collect())
-        days = sorted(r["day"] for r in affected if r["kind"] == "day")
-        cohorts = sorted(r["day"] for r in affected if r["kind"] == "cohort")
+    def affected(self, batch_id: str) -> tuple:
+        """Metric days and cohort days that a logged batch changes."""
+        days = self.user_days.of_batch(batch_id).select(F.lit("day").alias("kind"), F.col("date").alias("day"))
+        cohorts = affected_cohorts(self.first_days.of_batch(batch_id), self.horizon)
+        found = {r["kind"]: sorted(r["days"]) for r in
+                 days.unionByName(cohorts.select(F.lit("cohort").alias("kind"), "day"))
+                 .groupBy("kind").agg(F.collect_set("day").alias("days")).collect()}
+        return found.get("day", []), found.get("cohort", [])
+
+    def _recompute(self, batch_id: str, stamp) -> None:
+        days, cohorts = self.affected(batch_id)
         on_days = F.col("date").isin(days)
         top = rank_movies(add_movie_days(self.movie_days.up_to(batch_id).where(on_days)))
+        metrics = day_metrics_of(add_user_days(self.user_days.up_to(batch_id).where(on_days)), stamp)
         run_concurrently(
-            lambda: self.results["day_metrics"].write(
-                batch_id, day_metrics_of(add_user_days(self.user_days.up_to(batch_id).where(on_days)), stamp)),
+            lambda: self.results["day_metrics"].write(batch_id, metrics),
             lambda: self.results["top_movies_daily"].write(batch_id, top.withColumn("computed_at", stamp)),
             lambda: self.results["retention_cohorts"].write(batch_id, self.retention(batch_id, cohorts, stamp)))
         self.results["daily_metrics"].write(batch_id, daily_metrics(
             *[self.results[name].of_batch(batch_id) for name in ("day_metrics", "top_movies_daily", "retention_cohorts")],
             stamp))
-        for log in (self.user_days, self.movie_days, self.first_days, *self.results.values()):
-            log.fold(batch_id, FOLD_EVERY)
-        return {"days": days, "cohorts": cohorts}
 
     def retention(self, batch_id: str, cohorts: list, stamp) -> DataFrame:
         """Retention rows of the given cohorts; one that lost all its users gets a row without an offset."""
@@ -190,6 +210,7 @@ def read_batch(spark: SparkSession, folder: str, batch_id: str) -> DataFrame:
 def refresh_incremental(spark: SparkSession, events: DataFrame, root: str) -> IncrementalRefresh:
     """Land events below ``root`` and apply them by day of ingestion, oldest first, to empty tables."""
     runner = IncrementalRefresh(spark, f"{root}/metrics")
-    for batch_id in land_ingest_day_batches(events, f"{root}/batches"):
-        runner.apply_batch(read_batch(spark, f"{root}/batches", batch_id), batch_id)
+    ids = land_ingest_day_batches(events, f"{root}/batches")
+    for start in range(0, len(ids), SIDE_BY_SIDE):
+        runner.apply_batches({b: read_batch(spark, f"{root}/batches", b) for b in ids[start:start + SIDE_BY_SIDE]})
     return runner

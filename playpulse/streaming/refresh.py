@@ -36,7 +36,7 @@ class StreamRefresh:
 
     def _apply(self, batch_id: str) -> None:
         files = [r["file"] for r in self.covered.of_batch(batch_id).collect()]
-        self.metrics.apply_batch(self.spark.read.schema(RAW_EVENTS).parquet(*files), batch_id)
+        self.metrics.apply_batches({batch_id: self.spark.read.schema(RAW_EVENTS).parquet(*files)})
 
     def catch_up(self) -> list:
         """Finish a batch that was interrupted, then apply all new files as one; returns the batch ids."""

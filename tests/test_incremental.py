@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from playpulse import queries
 from playpulse.functions.columns import utc_date_of_timestamp
 from playpulse.operators import incremental, metrics, ranking, retention
-from playpulse.plans.incremental import IncrementalRefresh, land_ingest_day_batches, refresh_incremental
+from playpulse.plans import incremental as incremental_plan
+from playpulse.plans.incremental import (IncrementalRefresh, land_ingest_day_batches, read_batch,
+                                         refresh_incremental)
 from playpulse.session import new_run_dir
-from playpulse.sinks.store import MetricStore
+from playpulse.sinks.batch_log import BatchLog
 from tests.conftest import assert_same_rows, duck
 from tests.events_fixture import EDGE_EVENTS, LATE_EVENT, ms, rows
 from playpulse.schemas import RAW_EVENTS
@@ -29,46 +32,78 @@ def batches_frame(spark):
     return spark.createDataFrame(first + second + third, RAW_EVENTS)
 
 
-def stored(store, table):
-    return sorted(map(tuple, store.read(table).drop("computed_at").collect()), key=str)
+def stored(metrics, table):
+    return sorted(map(tuple, metrics.read(table).drop("computed_at").collect()), key=str)
+
+
+TABLES = ("day_metrics", "top_movies_daily", "retention_cohorts", "user_first_day", "daily_metrics")
+
+
+def assert_equals_full_recompute(refresh, events):
+    assert_same_rows(refresh.read("day_metrics"), [r.asDict() for r in metrics.day_metrics(events).collect()])
+    assert_same_rows(refresh.read("top_movies_daily"), [r.asDict() for r in ranking.top_movies_daily(events).collect()])
+    assert_same_rows(refresh.read("retention_cohorts"),
+                     [r.asDict() for r in retention.retention_cohorts(events).collect()])
 
 
 def test_incremental_equals_full_recompute(spark):
     events = batches_frame(spark)
-    root = new_run_dir(spark, "test-incremental")
-    store = MetricStore(spark, root + "/store")
-    out = refresh_incremental(spark, events, store, root + "/facts")
-    full = metrics.day_metrics(events).drop("computed_at")
-    assert_same_rows(out, [r.asDict() for r in full.collect()])
-    top = ranking.top_movies_daily(events).drop("computed_at")
-    assert stored(store, "top_movies_daily") == sorted(map(tuple, top.select(
-        "movie_id", "views", "date").collect()), key=str)
-    ret = {(r["cohort_date"], r["days_since"]): (r["cohort_size"], r["returning_users"])
-           for r in store.read("retention_cohorts").collect()}
-    assert ret == {(r["cohort_date"], r["days_since"]): (r["cohort_size"], r["returning_users"])
-                   for r in retention.retention_cohorts(events).collect()}
-    assert D(2026, 3, 2) not in {k[0] for k in ret}
-    first_days = {r["user_id"]: (r["cohort_date"], r["moves"]) for r in store.read("user_first_day").collect()}
+    refresh = refresh_incremental(spark, events, new_run_dir(spark, "test-incremental"))
+    assert_equals_full_recompute(refresh, events)
+    assert D(2026, 3, 2) not in {r["cohort_date"] for r in refresh.read("retention_cohorts").collect()}
+    first_days = {r["user_id"]: (r["cohort_date"], r["moves"]) for r in refresh.read("user_first_day").collect()}
     assert first_days["d"] == (D(2026, 3, 1), 1) and first_days["a"] == (D(2026, 3, 1), 0)
     # Long metrics are merged, never deleted: the emptied cohort keeps its earlier rows.
-    names = {(r["date"], r["metric_name"]) for r in store.read("daily_metrics").collect()}
+    names = {(r["date"], r["metric_name"]) for r in refresh.read("daily_metrics").collect()}
     assert (D(2026, 3, 1), "retention_D1") in names
 
 
-def test_replaying_a_batch_changes_nothing(spark):
-    events = batches_frame(spark)
+@pytest.fixture(scope="module")
+def undisturbed(spark):
+    """The tables after all batches applied without a failure."""
+    refresh = refresh_incremental(spark, batches_frame(spark), new_run_dir(spark, "test-undisturbed"))
+    return {t: stored(refresh, t) for t in TABLES}
+
+
+@pytest.mark.parametrize("table", ["user_first_day", "daily_metrics", "retention_cohorts", "day_metrics",
+                                   "top_movies_daily", "movie_days", "user_days"])
+def test_a_batch_that_failed_at_a_write_can_be_replayed(spark, monkeypatch, undisturbed, table):
     root = new_run_dir(spark, "test-replay")
-    store = MetricStore(spark, root + "/store")
-    batches = land_ingest_day_batches(spark, events, root + "/facts")
-    runner = IncrementalRefresh(spark, store, root + "/facts")
-    landed = spark.read.parquet(root + "/facts")
-    for b in batches:
-        runner.apply_batch(landed.where(F.col("landing_batch") == b), b)
-    before = {t: stored(store, t) for t in ("day_metrics", "top_movies_daily", "retention_cohorts",
-                                            "user_first_day", "daily_metrics")}
-    last = batches[-1]
-    runner.apply_batch(landed.where(F.col("landing_batch") == last), last)
-    assert {t: stored(store, t) for t in before} == before
+    *early, last = land_ingest_day_batches(batches_frame(spark), root + "/batches")
+    batches = {b: read_batch(spark, root + "/batches", b) for b in [*early, last]}
+    refresh = IncrementalRefresh(spark, root + "/metrics")
+    refresh.apply_batches({b: batches[b] for b in early})
+    write = BatchLog._write
+
+    def fail_at_table(log, batch, kind, found):
+        if log.path.endswith("/" + table):
+            raise OSError("executor lost")
+        write(log, batch, kind, found)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(BatchLog, "_write", fail_at_table)
+        refresh.apply_batches({last: batches[last]})
+    again = IncrementalRefresh(spark, root + "/metrics")
+    assert again.applied() == early
+    again.apply_batches({last: batches[last]})
+    assert {t: stored(again, t) for t in TABLES} == undisturbed
+
+
+def test_folding_the_logs_changes_nothing(spark, monkeypatch):
+    events = batches_frame(spark)
+    plain = refresh_incremental(spark, events, new_run_dir(spark, "test-unfolded"))
+    monkeypatch.setattr(incremental_plan, "FOLD_EVERY", 1)
+    monkeypatch.setattr(incremental_plan, "SIDE_BY_SIDE", 1)
+    folded = refresh_incremental(spark, events, new_run_dir(spark, "test-folded"))
+    assert {t: stored(folded, t) for t in TABLES} == {t: stored(plain, t) for t in TABLES}
+
+
+def test_events_without_a_calendar_day_count_nowhere(spark):
+    landed = dt.datetime(2026, 3, 10, tzinfo=UTC)
+    odd = spark.createDataFrame(rows([("x", "z", "m", "VIEW_STARTED", 9 * 10 ** 18, 0)], landed), RAW_EVENTS)
+    events = batches_frame(spark)
+    refresh = refresh_incremental(spark, events.unionByName(odd), new_run_dir(spark, "test-no-day"))
+    assert_equals_full_recompute(refresh, events)
 
 
 def test_first_day_history_equals_sequential_updates(spark, tables_root):
