@@ -33,14 +33,14 @@ def cohort_changes(known: DataFrame, batch: DataFrame) -> DataFrame:
                          F.least(F.coalesce("old", "batch_first"), F.col("batch_first")).alias("new"))
 
 
-def affected_cohorts(changes: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def affected_cohorts(changes: DataFrame, horizon: int = HORIZON, *by: str) -> DataFrame:
     """Cohort days to recompute: a user's old cohort when it moved, and the new one when
-    it changed or when a batch row falls within its horizon."""
-    moved_from = changes.where(F.col("old").isNotNull() & (F.col("old") != F.col("new"))).select(F.col("old").alias("day"))
+    it changed or when a batch row falls within its horizon; with ``by``, per those columns."""
+    moved_from = changes.where(F.col("old").isNotNull() & (F.col("old") != F.col("new"))).select(*by, F.col("old").alias("day"))
     touched = changes.where(
         F.col("old").isNull() | (F.col("old") != F.col("new"))
         | (F.col("batch_first") <= F.date_add(F.col("new"), horizon))
-    ).select(F.col("new").alias("day"))
+    ).select(*by, F.col("new").alias("day"))
     return moved_from.unionByName(touched).distinct()
 
 

@@ -29,14 +29,14 @@ MAX_METRIC_NAME = 128
 MAX_METRIC_VALUE = 10 ** 12
 
 
-def scalar_metrics_long(day_metrics: DataFrame) -> DataFrame:
+def scalar_metrics_long(day_metrics: DataFrame, *keep: str) -> DataFrame:
     """Six name/value rows per day-metrics row, values as doubles."""
     pairs = [F.struct(F.lit(name).alias("metric_name"), F.col(column).cast("double").alias("metric_value"))
              for name, column in SCALAR_METRICS]
-    return day_metrics.select("date", F.inline(F.array(*pairs)))
+    return day_metrics.select(*keep, "date", F.inline(F.array(*pairs)))
 
 
-def retention_metrics_long(retention: DataFrame, offsets: tuple = RETENTION_OFFSETS) -> DataFrame:
+def retention_metrics_long(retention: DataFrame, *keep: str, offsets: tuple = RETENTION_OFFSETS) -> DataFrame:
     """``retention_D{n}`` and ``retention_D{n}_users`` for offsets that have a row.
 
     An offset nobody returned on has no retention row, so it yields no metric
@@ -49,31 +49,32 @@ def retention_metrics_long(retention: DataFrame, offsets: tuple = RETENTION_OFFS
         F.struct(F.concat(name, F.lit("_users")).alias("metric_name"),
                  F.col("returning_users").cast("double").alias("metric_value")),
     )
-    return picked.select(F.col("cohort_date").alias("date"), F.inline(pairs))
+    return picked.select(*keep, F.col("cohort_date").alias("date"), F.inline(pairs))
 
 
-def top_movie_metrics_long(top_movies: DataFrame) -> DataFrame:
+def top_movie_metrics_long(top_movies: DataFrame, *keep: str) -> DataFrame:
     """``top_movie_views:{movie_id}`` with the day's view count."""
     return top_movies.select(
-        "date",
+        *keep, "date",
         F.concat(F.lit(TOP_MOVIE_PREFIX), F.col("movie_id")).alias("metric_name"),
         F.col("views").cast("double").alias("metric_value"),
     )
 
 
-def long_metrics_doubles(day_metrics: DataFrame, top_movies: DataFrame, retention: DataFrame) -> DataFrame:
-    """The union of the three long forms, before rounding."""
-    return (scalar_metrics_long(day_metrics)
-            .unionByName(retention_metrics_long(retention))
-            .unionByName(top_movie_metrics_long(top_movies)))
+def long_metrics_doubles(day_metrics: DataFrame, top_movies: DataFrame, retention: DataFrame,
+                         *keep: str) -> DataFrame:
+    """The union of the three long forms, before rounding; columns ``keep`` stay on each row."""
+    return (scalar_metrics_long(day_metrics, *keep)
+            .unionByName(retention_metrics_long(retention, *keep))
+            .unionByName(top_movie_metrics_long(top_movies, *keep)))
 
 
 def daily_metrics(day_metrics: DataFrame, top_movies: DataFrame, retention: DataFrame,
-                  computed_at: Column | None = None) -> DataFrame:
-    """The long-format export table, values rounded to six decimals."""
+                  computed_at: Column | None = None, *keep: str) -> DataFrame:
+    """The long-format export table, values rounded to six decimals; columns ``keep`` stay on each row."""
     stamp = computed_at if computed_at is not None else F.current_timestamp()
-    return long_metrics_doubles(day_metrics, top_movies, retention).select(
-        "date", "metric_name", metric_decimal("metric_value").alias("metric_value"), stamp.alias("computed_at"))
+    return long_metrics_doubles(day_metrics, top_movies, retention, *keep).select(
+        *keep, "date", "metric_name", metric_decimal("metric_value").alias("metric_value"), stamp.alias("computed_at"))
 
 
 def check_export_limits(long_doubles: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playpulse.sources.tables import day_range, in_days, with_date
 
 
-def movie_views(events: DataFrame, days: tuple | None = None) -> DataFrame:
-    """Count ``VIEW_STARTED`` events per UTC day and non-empty movie id.
+def movie_views(events: DataFrame, days: tuple | None = None, by: tuple = ()) -> DataFrame:
+    """Count ``VIEW_STARTED`` events per UTC day and non-empty movie id, and per the columns ``by``.
 
     A hot movie is collapsed by the partial aggregate before the shuffle on
     ``(date, movie_id)``.
@@ -18,17 +18,17 @@ def movie_views(events: DataFrame, days: tuple | None = None) -> DataFrame:
     if days is not None:
         ev = in_days(events, *day_range(*days))
     return (ev.where((F.col("event_type") == F.lit("VIEW_STARTED")) & (F.col("movie_id") != F.lit("")))
-            .groupBy("date", "movie_id")
+            .groupBy(*by, "date", "movie_id")
             .agg(F.count(F.lit(1)).alias("views")))
 
 
-def rank_movies(views: DataFrame, k: int = 10) -> DataFrame:
+def rank_movies(views: DataFrame, k: int = 10, within: tuple = ("date",)) -> DataFrame:
     """Keep the ``k`` most-viewed movies of each day, ties broken by movie id.
 
     ``row_number() <= k`` is planned as a partial window group limit before the
     shuffle on ``date``, so at most ``k`` rows per day and map partition move.
     """
-    w = Window.partitionBy("date").orderBy(F.desc("views"), F.asc("movie_id"))
+    w = Window.partitionBy(*within).orderBy(F.desc("views"), F.asc("movie_id"))
     return (views.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") <= F.lit(k))
             .drop("_rank"))

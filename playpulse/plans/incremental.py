@@ -1,23 +1,26 @@
 """Keep the metrics current as event batches land, late events included.
 
-A batch is read once and reduced to small per-day counts: events per user and
-day, and views per movie and day. Affected days are then recomputed from those
-counts, and affected cohorts from the users' active days, so no batch reads
-the event history again. All tables are batch logs (``sinks.batch_log``): a
-job that stops between any two writes can apply its batch again and ends with
-the same tables.
+Each event is read once and reduced to small counts per batch: events per user
+and day, and views per movie and day. Affected days are then recomputed from
+those counts, and affected cohorts from the users' active days, so no batch
+reads the event history again.
+
+A backlog of batches is applied in one go. Counts only add up, so their running
+totals in batch order give the metrics as they stood after every single batch.
+All tables are batch logs (``sinks.batch_log``): a job that stops between any
+two writes can apply its batches again and ends with the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playpulse.functions.columns import utc_date_of_timestamp
-from playpulse.operators.incremental import HORIZON, affected_cohorts, cohort_changes
+from playpulse.operators.incremental import HORIZON, affected_cohorts
 from playpulse.operators.longform import daily_metrics
 from playpulse.operators.metrics import FINISHED, STARTED, conversion_of
 from playpulse.operators.ranking import movie_views, rank_movies
@@ -27,16 +30,16 @@ from playpulse.session import run_concurrently
 from playpulse.sinks.batch_log import BatchLog
 from playpulse.sources.tables import with_date
 
-# Batches after which the state is written as one folder.
+# Writes after which the state is written as one folder.
 FOLD_EVERY = 50
-# Batches of a backlog that are applied together.
-SIDE_BY_SIDE = 8
+
+COUNTS = ("events", "started", "finished", "timed", "watched")
 
 
 def user_day_counts(events: DataFrame) -> DataFrame:
-    """Per user and day: events, started and finished views, and the positions of the finished ones."""
+    """Per batch, user and day: events, started and finished views, and the positions of the finished ones."""
     finished = F.col("event_type") == FINISHED
-    return events.groupBy("date", "user_id").agg(
+    return events.groupBy("batch", "date", "user_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == STARTED).alias("started"),
         F.count_if(finished).alias("finished"), F.count(F.when(finished, F.col("progress_seconds"))).alias("timed"),
         F.sum(F.when(finished, F.col("progress_seconds").cast("double"))).alias("watched"))
@@ -44,23 +47,28 @@ def user_day_counts(events: DataFrame) -> DataFrame:
 
 def add_user_days(counts: DataFrame) -> DataFrame:
     """Counts of several batches added up, one row per user and day."""
-    return counts.groupBy("date", "user_id").agg(
-        *[F.sum(name).alias(name) for name in ("events", "started", "finished", "timed", "watched")])
+    return counts.groupBy("date", "user_id").agg(*[F.sum(name).alias(name) for name in COUNTS])
 
 
-def add_movie_days(views: DataFrame) -> DataFrame:
+def add_movie_days(views: DataFrame, *by: str) -> DataFrame:
     """Views of several batches added up, one row per movie and day."""
-    return views.groupBy("date", "movie_id").agg(F.sum("views").alias("views"))
+    return views.groupBy(*by, "date", "movie_id").agg(F.sum("views").alias("views"))
 
 
-def day_metrics_of(user_days: DataFrame, stamp) -> DataFrame:
-    """Day metrics from one row per user and day."""
-    return user_days.groupBy("date").agg(
-        F.count("user_id").alias("dau"), F.coalesce(F.try_divide(F.sum("watched"), F.sum("timed")), F.lit(0.0)).alias("avg_view_time"),
-        F.sum("started").alias("view_started"), F.sum("finished").alias("view_finished"),
-        F.sum("events").alias("processed_records"),
-    ).select("*", conversion_of(F.col("view_finished"), F.col("view_started")).alias("conversion"),
-             stamp.alias("computed_at"))
+def day_metrics_after(user_days: DataFrame, stamp) -> DataFrame:
+    """Metrics of each day as they stood after each batch that has rows on it."""
+    first_seen = F.min("batch").over(Window.partitionBy("date", "user_id"))
+    new_user = F.col("user_id").isNotNull() & (F.col("batch") == F.col("first_seen"))
+    steps = (user_days.withColumn("first_seen", first_seen).groupBy("date", "batch")
+             .agg(F.count_if(new_user).alias("users"), *[F.sum(name).alias(name) for name in COUNTS]))
+    so_far = Window.partitionBy("date").orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = steps.select("date", "batch", *[F.sum(name).over(so_far).alias(name) for name in ("users", *COUNTS)])
+    return total.select(
+        "date", "batch", F.col("users").alias("dau"),
+        F.coalesce(F.try_divide("watched", "timed"), F.lit(0.0)).alias("avg_view_time"),
+        F.col("started").alias("view_started"), F.col("finished").alias("view_finished"),
+        conversion_of(F.col("finished"), F.col("started")).alias("conversion"),
+        F.col("events").alias("processed_records"), stamp.alias("computed_at"))
 
 
 def first_days_of(changes: DataFrame) -> DataFrame:
@@ -70,14 +78,31 @@ def first_days_of(changes: DataFrame) -> DataFrame:
         "user_id", F.lit(None).cast("date").alias("old"), F.col("new").alias("batch_first"), "new", "moves")
 
 
-def members_of(changes: DataFrame, cohorts: list) -> DataFrame:
-    """Users whose first day is one of ``cohorts``: those who joined it and did not leave for an earlier day."""
-    steps = F.when(F.col("old").isNull(), F.array(F.struct(F.col("new").alias("cohort_date"), F.lit(1).alias("step")))) \
-        .when(F.col("old") != F.col("new"), F.array(F.struct(F.col("new").alias("cohort_date"), F.lit(1).alias("step")),
-                                                    F.struct(F.col("old").alias("cohort_date"), F.lit(-1).alias("step"))))
+def first_day_changes(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """Per batch and user of the batch: their first day before the batch (``old``) and after it (``new``).
+
+    ``landed`` holds the counts of the batches, ``known`` the logged changes before them.
+    """
+    firsts = landed.groupBy("user_id", "batch").agg(F.min("date").alias("batch_first"))
+    before = known.groupBy(F.col("user_id").alias("known_user")).agg(F.min("new").alias("known_first"))
+    earlier = Window.partitionBy("user_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    old = F.least("known_first", F.min("batch_first").over(earlier))
+    return (firsts.join(before, F.col("user_id").eqNullSafe(F.col("known_user")), "left").withColumn("old", old)
+            .select("user_id", "batch", "old", "batch_first", F.least("old", "batch_first").alias("new"),
+                    F.lit(None).cast("int").alias("moves")))
+
+
+def cohort_stays(changes: DataFrame, cohorts: list) -> DataFrame:
+    """Per user and cohort of ``cohorts``: the batches in which the user joined it and, if so, left it."""
+    def step(cohort, joined, left):
+        return F.struct(F.col(cohort).alias("cohort_date"), joined.alias("joined"), left.alias("left"))
+
+    batch, none = F.col("batch"), F.lit(None).cast("string")
+    steps = F.when(F.col("old").isNull(), F.array(step("new", batch, none))) \
+        .when(F.col("old") != F.col("new"), F.array(step("new", batch, none), step("old", none, batch)))
     return (changes.where(F.col("new").isin(cohorts) | F.col("old").isin(cohorts))
-            .select("user_id", F.inline(steps)).where(F.col("cohort_date").isin(cohorts))
-            .groupBy("user_id", "cohort_date").agg(F.sum("step").alias("steps")).where("steps > 0").drop("steps"))
+            .select(F.col("user_id").alias("member"), F.inline(steps)).where(F.col("cohort_date").isin(cohorts))
+            .groupBy("member", "cohort_date").agg(F.max("joined").alias("joined"), F.max("left").alias("left")))
 
 
 def latest_of(*keys: str):
@@ -121,96 +146,101 @@ class IncrementalRefresh:
         rows = self.results[table].current()
         return rows.where("days_since IS NOT NULL") if table == "retention_cohorts" else rows
 
-    def applied(self) -> list:
-        """Ids of the batches applied in full; the long metrics are written last."""
-        return self.results["daily_metrics"].batches()
+    def is_applied(self, batch_id: str) -> bool:
+        """Whether a batch was applied in full; the long metrics are written last."""
+        return self.results["daily_metrics"].covers(batch_id)
 
-    def apply_batches(self, batches: dict, now: dt.datetime | None = None) -> None:
-        """Apply event batches, given by id, in ascending order of their ids.
+    def apply_batches(self, events: DataFrame, first: str, last: str, now: dt.datetime | None = None) -> None:
+        """Apply the events of all batches from ``first`` to ``last``; the column ``batch`` names each row's.
 
-        Only users' first days depend on the batch before. Counting the events
-        and recomputing what each batch affects run side by side, since every
-        step reads the logs up to its own batch. Events without a calendar day
+        No batch between the two may be missing. Events without a calendar day
         (device clocks outside the years 1 to 9999) count nowhere.
         """
         stamp = run_time(now)
-        ids = sorted(batches)
-        run_concurrently(*[partial(self._count, batches[b], b) for b in ids])
-        for batch_id in ids:
-            self._move_users(batch_id)
-        run_concurrently(*[partial(self._recompute, b, stamp) for b in ids])
+        dated = with_date(events).where("date IS NOT NULL")
+        run_concurrently(lambda: self.user_days.write(first, last, user_day_counts(dated)),
+                         lambda: self.movie_days.write(first, last, movie_views(dated, by=("batch",))))
+        landed = self.user_days.of(first, last)
+        self.first_days.write(first, last, first_day_changes(landed, self.first_days.before(first)))
+        self._recompute(first, last, stamp)
         for log in (self.user_days, self.movie_days, self.first_days, *self.results.values()):
-            log.fold(ids[-1], FOLD_EVERY)
-
-    def _count(self, batch: DataFrame, batch_id: str) -> None:
-        dated = with_date(batch).where("date IS NOT NULL")
-        self.user_days.write(batch_id, user_day_counts(dated))
-        self.movie_days.write(batch_id, movie_views(dated))
-
-    def _move_users(self, batch_id: str) -> None:
-        """Log the first day of each user of a batch, before and after it."""
-        landed = self.user_days.of_batch(batch_id)
-        known = self.first_days.before(batch_id).join(landed.select("user_id"), "user_id", "left_semi")
-        changes = cohort_changes(first_days_of(known).select("user_id", F.col("new").alias("cohort_date")), landed)
-        self.first_days.write(batch_id, changes.withColumn("moves", F.lit(None).cast("int")))
-
-    def affected(self, batch_id: str) -> tuple:
-        """Metric days and cohort days that a logged batch changes."""
-        days = self.user_days.of_batch(batch_id).select(F.lit("day").alias("kind"), F.col("date").alias("day"))
-        cohorts = affected_cohorts(self.first_days.of_batch(batch_id), self.horizon)
-        found = {r["kind"]: sorted(r["days"]) for r in
-                 days.unionByName(cohorts.select(F.lit("cohort").alias("kind"), "day"))
+            log.fold(last, FOLD_EVERY)
+
+    def _recompute(self, first: str, last: str, stamp) -> None:
+        """Log the metrics of the days and cohorts that each batch changed, as they stood after it."""
+        batch_days = self.user_days.of(first, last).select("batch", "date").distinct()
+        batch_cohorts = affected_cohorts(self.first_days.of(first, last), self.horizon, "batch")
+        # Days of the calendar, so these two lists stay short.
+        found = {r["kind"]: r["days"] for r in
+                 batch_days.select(F.lit("day").alias("kind"), F.col("date").alias("day"))
+                 .unionByName(batch_cohorts.select(F.lit("cohort").alias("kind"), "day"))
                  .groupBy("kind").agg(F.collect_set("day").alias("days")).collect()}
-        return found.get("day", []), found.get("cohort", [])
-
-    def _recompute(self, batch_id: str, stamp) -> None:
-        days, cohorts = self.affected(batch_id)
-        on_days = F.col("date").isin(days)
-        top = rank_movies(add_movie_days(self.movie_days.up_to(batch_id).where(on_days)))
-        metrics = day_metrics_of(add_user_days(self.user_days.up_to(batch_id).where(on_days)), stamp)
+        on_days = F.col("date").isin(found.get("day", []))
+        metrics = day_metrics_after(self.user_days.up_to(last).where(on_days), stamp)
+        views = self.movie_days.up_to(last).where(on_days).withColumnRenamed("batch", "counted")
+        grown = add_movie_days(batch_days.join(views, "date").where("counted <= batch"), "batch")
         run_concurrently(
-            lambda: self.results["day_metrics"].write(batch_id, metrics),
-            lambda: self.results["top_movies_daily"].write(batch_id, top.withColumn("computed_at", stamp)),
-            lambda: self.results["retention_cohorts"].write(batch_id, self.retention(batch_id, cohorts, stamp)))
-        self.results["daily_metrics"].write(batch_id, daily_metrics(
-            *[self.results[name].of_batch(batch_id) for name in ("day_metrics", "top_movies_daily", "retention_cohorts")],
-            stamp))
-
-    def retention(self, batch_id: str, cohorts: list, stamp) -> DataFrame:
-        """Retention rows of the given cohorts; one that lost all its users gets a row without an offset."""
+            lambda: self.results["day_metrics"].write(first, last, metrics.where(F.col("batch") >= first)),
+            lambda: self.results["top_movies_daily"].write(
+                first, last, rank_movies(grown, within=("batch", "date")).withColumn("computed_at", stamp)),
+            lambda: self.results["retention_cohorts"].write(
+                first, last, self.retention(last, batch_cohorts, found.get("cohort", []), stamp)))
+        self.results["daily_metrics"].write(first, last, daily_metrics(
+            *[self.results[name].of(first, last) for name in ("day_metrics", "top_movies_daily", "retention_cohorts")],
+            stamp, "batch"))
+
+    def retention(self, last: str, batch_cohorts: DataFrame, cohorts: list, stamp) -> DataFrame:
+        """Retention of each cohort after each batch that changed it; one without users gets a row without an offset.
+
+        A returning user counts from the batch that showed both the cohort and
+        the active day until the batch that moved the user elsewhere.
+        """
         span = sorted({c + dt.timedelta(days=k) for c in cohorts for k in range(self.horizon + 1)
                        if (dt.date.max - c).days >= k})
-        active = self.user_days.up_to(batch_id).where(F.col("date").isin(span)).select("user_id", "date").distinct()
-        offset = F.datediff("date", "cohort_date")
-        counts = (active.join(members_of(self.first_days.up_to(batch_id), cohorts), "user_id")
-                  .where(offset.between(0, self.horizon)).groupBy("cohort_date", offset.alias("days_since"))
-                  .agg(F.count(F.lit(1)).alias("returning_users")))
-        listed = self.spark.createDataFrame([(c,) for c in cohorts], "cohort_date date")
+        active = (self.user_days.up_to(last).where(F.col("date").isin(span))
+                  .groupBy("user_id", "date").agg(F.min("batch").alias("seen")))
+        offset, start = F.datediff("date", "cohort_date"), F.greatest("seen", "joined")
+        steps = F.array_compact(F.array(
+            F.struct(start.alias("since"), F.lit(1).alias("step")),
+            F.when(F.col("left").isNotNull(), F.struct(F.col("left").alias("since"), F.lit(-1).alias("step")))))
+        changes = (active.join(cohort_stays(self.first_days.up_to(last), cohorts),
+                               F.col("user_id").eqNullSafe(F.col("member")))
+                   .where(offset.between(0, self.horizon) & (F.col("left").isNull() | (start < F.col("left"))))
+                   .select("cohort_date", offset.alias("days_since"), F.inline(steps))
+                   .groupBy("cohort_date", "days_since", "since").agg(F.sum("step").alias("step")))
+        changed = batch_cohorts.select("batch", F.col("day").alias("cohort_date"))
+        counts = (changed.join(changes, "cohort_date").where("since <= batch")
+                  .groupBy("batch", "cohort_date", "days_since").agg(F.sum("step").alias("returning_users"))
+                  .where("returning_users > 0"))
         # All members are active on day 0, so that count is the size of the cohort.
-        size = F.max(F.when(F.col("days_since") == 0, F.col("returning_users"))).over(Window.partitionBy("cohort_date"))
-        return (listed.join(counts, "cohort_date", "left").withColumn("cohort_size", size)
+        size = F.max(F.when(F.col("days_since") == 0, F.col("returning_users"))).over(
+            Window.partitionBy("batch", "cohort_date"))
+        return (changed.join(counts, ["batch", "cohort_date"], "left").withColumn("cohort_size", size)
                 .select("*", (F.col("returning_users") / F.col("cohort_size")).alias("retention"),
                         stamp.alias("computed_at")))
 
 
 def land_ingest_day_batches(events: DataFrame, folder: str) -> list:
-    """Write events to one folder per UTC day of ``ingested_at``; returns the ordered batch ids."""
-    day = F.date_format(utc_date_of_timestamp("ingested_at"), "yyyy-MM-dd")
-    tagged = events.select(*RAW_EVENTS.names, day.alias("landing_batch"))
-    tagged.hint("rebalance", "landing_batch").write.partitionBy("landing_batch").parquet(folder)
-    found = tagged.select("landing_batch").distinct().collect()
-    return sorted(r[0] for r in found)
+    """Write events to one folder per UTC day of ``ingested_at``; returns the ordered batch ids.
+
+    Events without a landing time form the first batch.
+    """
+    day = F.coalesce(F.date_format(utc_date_of_timestamp("ingested_at"), "yyyy-MM-dd"), F.lit("0000-00-00"))
+    tagged = events.select(*RAW_EVENTS.names, day.alias("batch"))
+    tagged.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
+    return sorted(r["batch"] for r in tagged.select("batch").distinct().collect())
 
 
-def read_batch(spark: SparkSession, folder: str, batch_id: str) -> DataFrame:
-    """The events of one landed batch; other batches are not read."""
-    return spark.read.schema(RAW_EVENTS).parquet(f"{folder}/landing_batch={batch_id}")
+def read_batches(spark: SparkSession, folder: str, first: str, last: str) -> DataFrame:
+    """The events of the landed batches from ``first`` to ``last``; other batches are not read."""
+    schema = T.StructType([*RAW_EVENTS.fields, T.StructField("batch", T.StringType())])
+    return spark.read.schema(schema).parquet(folder).where(F.col("batch").between(first, last))
 
 
 def refresh_incremental(spark: SparkSession, events: DataFrame, root: str) -> IncrementalRefresh:
     """Land events below ``root`` and apply them by day of ingestion, oldest first, to empty tables."""
     runner = IncrementalRefresh(spark, f"{root}/metrics")
     ids = land_ingest_day_batches(events, f"{root}/batches")
-    for start in range(0, len(ids), SIDE_BY_SIDE):
-        runner.apply_batches({b: read_batch(spark, f"{root}/batches", b) for b in ids[start:start + SIDE_BY_SIDE]})
+    if ids:
+        runner.apply_batches(read_batches(spark, f"{root}/batches", ids[0], ids[-1]), ids[0], ids[-1])
     return runner

@@ -1,9 +1,10 @@
 """Tables kept as a log of batches, so that a job can stop anywhere and be run again.
 
-Every batch writes its rows to a new folder below the table and nothing is
-ever changed in place. A folder counts once Spark has marked its write as
-complete. A batch that is applied again reads only the batches before it, as
-the first time, and its newer folder takes the place of the older one.
+Every write adds a new folder with the rows of one batch, or of several
+consecutive ones, and nothing is ever changed in place. A folder counts once
+Spark has marked its write as complete. A batch that is applied again reads
+only the batches before it, as the first time, and its newer rows take the
+place of the older ones.
 
 ``fold`` writes what the log amounts to so far as one folder, from which later
 reads start. Folders before it are only needed to replay earlier batches.
@@ -13,16 +14,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+class Part(NamedTuple):
+    """One complete folder: the batches it covers, and its place in the order of writing."""
+
+    number: int
+    first: str
+    last: str
+    path: str
+
+
 class BatchLog:
     """One table below ``path``; ``merge`` turns its logged rows into what they amount to.
 
-    Batch ids are texts in the order in which the batches apply. One writer is assumed.
+    Batch ids are texts without ``~`` or ``.``, in the order in which the batches apply. One writer is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
@@ -30,8 +42,8 @@ class BatchLog:
         self.path = path
         self.schema = T.StructType.fromDDL(f"{schema}, batch string")
         self.merge = merge
-        self._deltas, self._folds = {}, {}
-        for name in sorted(self._complete_folders()):
+        self._parts, self._folds = [], []
+        for name in self._complete_folders():
             self._note(name)
 
     def _complete_folders(self) -> list:
@@ -41,40 +53,66 @@ class BatchLog:
         return [status.getPath().getParent().getName() for status in found or []]
 
     def _note(self, name: str) -> None:
-        batch, kind, _ = name.rsplit(".", 2)
-        (self._folds if kind == "fold" else self._deltas)[batch] = f"{self.path}/{name}"
-
-    def _write(self, batch: str, kind: str, rows: DataFrame) -> None:
-        known = self._folds if kind == "fold" else self._deltas
-        attempt = int(known[batch].rsplit(".", 1)[1].split("-")[0]) + 1 if batch in known else 0
-        name = f"{batch}.{kind}.{attempt:06d}-{uuid.uuid4().hex[:8]}"
+        span, kind, tail = name.split(".")
+        known = self._folds if kind == "fold" else self._parts
+        known.append(Part(int(tail.split("-")[0]), *span.split("~"), f"{self.path}/{name}"))
+        known.sort()
+
+    def _write(self, first: str, last: str, kind: str, rows: DataFrame) -> None:
+        number = 1 + max((part.number for part in self._parts + self._folds), default=0)
+        name = f"{first}~{last}.{kind}.{number:09d}-{uuid.uuid4().hex[:8]}"
         rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).write.parquet(f"{self.path}/{name}")
         self._note(name)
 
-    def _rows(self, folders: list) -> DataFrame:
-        if not folders:
+    def _load(self, parts: list) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def write(self, batch: str, rows: DataFrame) -> None:
-        """Log the rows of a batch, in place of those of an earlier try."""
-        self._write(batch, "rows", rows.withColumn("batch", F.lit(batch)))
-
-    def batches(self) -> list:
-        """Ids of the batches whose rows are complete, in order."""
-        return sorted(self._deltas)
-
-    def of_batch(self, batch: str) -> DataFrame:
-        """The rows one batch logged."""
-        return self._rows([self._deltas[batch]])
-
-    def _since_fold(self, counts: Callable[[str], bool]) -> tuple:
-        start = max(filter(counts, self._folds), default=None)
-        return start, [b for b in self.batches() if counts(b) and (start is None or b > start)]
-
-    def _read(self, counts: Callable[[str], bool]) -> DataFrame:
-        start, later = self._since_fold(counts)
-        return self._rows([self._folds[b] for b in [start] if b is not None] + [self._deltas[b] for b in later])
+        return self.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+
+    def write(self, first: str, last: str, rows: DataFrame) -> None:
+        """Log the rows of the batches from ``first`` to ``last``, in place of those of an earlier try.
+
+        The column ``batch`` names the batch of each row.
+        """
+        self._write(first, last, "rows", rows)
+
+    def covers(self, batch: str) -> bool:
+        """Whether the rows of a batch are complete."""
+        return any(part.first <= batch <= part.last for part in self._parts)
+
+    def writes(self) -> list:
+        """The last batch of each write, in order and without repeats."""
+        return sorted({part.last for part in self._parts})
+
+    def of(self, first: str, last: str) -> DataFrame:
+        """The rows that the batches from ``first`` to ``last`` logged."""
+        whole, frames = [], []
+        for place, part in enumerate(self._parts):
+            if part.last < first or part.first > last:
+                continue
+            newer = [p for p in self._parts[place + 1:] if p.first <= part.last and p.last >= part.first]
+            if any(p.first <= part.first and p.last >= part.last for p in newer):
+                continue
+            if newer:
+                replaced = [F.col("batch").between(p.first, p.last) for p in newer]
+                frames.append(self._load([part]).where(~reduce(lambda a, b: a | b, replaced)))
+            else:
+                whole.append(part)
+        rows = reduce(DataFrame.unionByName, frames, self._load(whole))
+        return rows.where(F.col("batch").between(first, last))
+
+    def _last_fold(self, counts: Callable[[str], bool]) -> Part | None:
+        return max((fold for fold in self._folds if counts(fold.last)), key=lambda fold: (fold.last, fold.number),
+                   default=None)
+
+    def _read(self, counts: Callable) -> DataFrame:
+        """Rows of all batches that ``counts`` accepts, which takes a batch id or a column of them."""
+        start = self._last_fold(counts)
+        if not self._parts:
+            return self._load([])
+        rows = self.of(min(part.first for part in self._parts) if start is None else start.last,
+                       max(part.last for part in self._parts)).where(counts(F.col("batch")))
+        return rows if start is None else rows.where(F.col("batch") > start.last).unionByName(self._load([start]))
 
     def before(self, batch: str) -> DataFrame:
         """Logged rows of all earlier batches, not merged."""
@@ -86,10 +124,12 @@ class BatchLog:
 
     def current(self) -> DataFrame:
         """What all batches amount to."""
-        return self.merge(self._read(lambda b: True)).drop("batch")
+        return self.merge(self.up_to(max((part.last for part in self._parts), default=""))).drop("batch")
 
     def fold(self, batch: str, every: int) -> None:
-        """Write the state after a batch as one folder, once ``every`` batches have come since the last."""
-        if len(self._since_fold(lambda b: b <= batch)[1]) >= every:
+        """Write the state after a batch as one folder, once ``every`` writes have come since the last."""
+        start = self._last_fold(lambda b: b <= batch)
+        if sum(part.last <= batch and (start is None or part.last > start.last) for part in self._parts) >= every:
             merged = self.merge(self.up_to(batch))
-            self._write(batch, "fold", merged if "batch" in merged.columns else merged.withColumn("batch", F.lit(batch)))
+            state = merged if "batch" in merged.columns else merged.withColumn("batch", F.lit(batch))
+            self._write(batch, batch, "fold", state)

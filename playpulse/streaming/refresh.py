@@ -9,6 +9,7 @@ first finishes the batch that was under way, with the same files, and skips none
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playpulse.functions.columns import utc_date_from_millis
 from playpulse.plans.incremental import IncrementalRefresh
@@ -35,12 +36,13 @@ class StreamRefresh:
         self.covered = BatchLog(spark, f"{root.rstrip('/')}/landed_files", "file string", lambda rows: rows)
 
     def _apply(self, batch_id: str) -> None:
-        files = [r["file"] for r in self.covered.of_batch(batch_id).collect()]
-        self.metrics.apply_batches({batch_id: self.spark.read.schema(RAW_EVENTS).parquet(*files)})
+        files = [r["file"] for r in self.covered.of(batch_id, batch_id).collect()]
+        events = self.spark.read.schema(RAW_EVENTS).parquet(*files)
+        self.metrics.apply_batches(events.withColumn("batch", F.lit(batch_id)), batch_id, batch_id)
 
     def catch_up(self) -> list:
         """Finish a batch that was interrupted, then apply all new files as one; returns the batch ids."""
-        done = [b for b in self.covered.batches() if b not in set(self.metrics.applied())]
+        done = [b for b in self.covered.writes() if not self.metrics.is_applied(b)]
         for batch_id in done:
             self._apply(batch_id)
         if not has_data_files(self.spark, self.fact_table):
@@ -48,8 +50,9 @@ class StreamRefresh:
         landed = self.spark.read.schema(RAW_EVENTS).parquet(self.fact_table).inputFiles()
         new = set(landed) - {r["file"] for r in self.covered.current().collect()}
         if new:
-            batch_id = f"{len(self.covered.batches()):012d}"
-            self.covered.write(batch_id, self.spark.createDataFrame([(f,) for f in sorted(new)], "file string"))
+            batch_id = f"{len(self.covered.writes()):012d}"
+            self.covered.write(batch_id, batch_id, self.spark.createDataFrame([(f, batch_id) for f in sorted(new)],
+                                                                              "file string, batch string"))
             self._apply(batch_id)
             done.append(batch_id)
         return done

@@ -11,7 +11,7 @@ from playpulse import queries
 from playpulse.functions.columns import utc_date_of_timestamp
 from playpulse.operators import incremental, metrics, ranking, retention
 from playpulse.plans import incremental as incremental_plan
-from playpulse.plans.incremental import (IncrementalRefresh, land_ingest_day_batches, read_batch,
+from playpulse.plans.incremental import (IncrementalRefresh, land_ingest_day_batches, read_batches,
                                          refresh_incremental)
 from playpulse.session import new_run_dir
 from playpulse.sinks.batch_log import BatchLog
@@ -70,22 +70,22 @@ def undisturbed(spark):
 def test_a_batch_that_failed_at_a_write_can_be_replayed(spark, monkeypatch, undisturbed, table):
     root = new_run_dir(spark, "test-replay")
     *early, last = land_ingest_day_batches(batches_frame(spark), root + "/batches")
-    batches = {b: read_batch(spark, root + "/batches", b) for b in [*early, last]}
     refresh = IncrementalRefresh(spark, root + "/metrics")
-    refresh.apply_batches({b: batches[b] for b in early})
+    refresh.apply_batches(read_batches(spark, root + "/batches", early[0], early[-1]), early[0], early[-1])
     write = BatchLog._write
 
-    def fail_at_table(log, batch, kind, found):
+    def fail_at_table(log, *args):
         if log.path.endswith("/" + table):
             raise OSError("executor lost")
-        write(log, batch, kind, found)
+        write(log, *args)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(BatchLog, "_write", fail_at_table)
-        refresh.apply_batches({last: batches[last]})
+        refresh.apply_batches(read_batches(spark, root + "/batches", last, last), last, last)
     again = IncrementalRefresh(spark, root + "/metrics")
-    assert again.applied() == early
-    again.apply_batches({last: batches[last]})
+    assert all(map(again.is_applied, early)) and not again.is_applied(last)
+    # The replay may cover more batches than the run that failed.
+    again.apply_batches(read_batches(spark, root + "/batches", early[-1], last), early[-1], last)
     assert {t: stored(again, t) for t in TABLES} == undisturbed
 
 
@@ -93,8 +93,10 @@ def test_folding_the_logs_changes_nothing(spark, monkeypatch):
     events = batches_frame(spark)
     plain = refresh_incremental(spark, events, new_run_dir(spark, "test-unfolded"))
     monkeypatch.setattr(incremental_plan, "FOLD_EVERY", 1)
-    monkeypatch.setattr(incremental_plan, "SIDE_BY_SIDE", 1)
-    folded = refresh_incremental(spark, events, new_run_dir(spark, "test-folded"))
+    root = new_run_dir(spark, "test-folded")
+    folded = IncrementalRefresh(spark, root + "/metrics")
+    for batch in land_ingest_day_batches(events, root + "/batches"):
+        folded.apply_batches(read_batches(spark, root + "/batches", batch, batch), batch, batch)
     assert {t: stored(folded, t) for t in TABLES} == {t: stored(plain, t) for t in TABLES}
 
 
