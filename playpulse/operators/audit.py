@@ -11,17 +11,20 @@ from playpulse.schemas import WIRE_COLUMNS
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids stored more than once, and whether all their copies are identical.
 
+    A plain count finds the repeated ids first, so only their rows are compared.
     Identity is checked as "smallest wire row equals largest wire row", which
     needs no distinct set; only the user count is an exact distinct count.
     """
+    repeated = (events.groupBy(F.col("event_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("stored"))
+                .where("stored >= 2"))
+    copies = events.join(repeated, F.col("event_id").eqNullSafe(F.col("repeated_id")), "left_semi")
     wire = F.struct(*[F.col(c) for c in WIRE_COLUMNS])
-    return (events.groupBy("event_id")
+    return (copies.groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.count_distinct("user_id").alias("distinct_users"),
                  (F.min(wire) == F.max(wire)).alias("exact_copies"),
                  F.min("ingested_at").alias("first_ingested"),
-                 F.max("ingested_at").alias("last_ingested"))
-            .where(F.col("occurrences") >= 2))
+                 F.max("ingested_at").alias("last_ingested")))
 
 
 DUPLICATE_EVENT_IDS_SQL = """

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.sources.tables import day_range, in_days, with_date
+from playpulse.sources.tables import with_date
 
 
 def _ranked(df: DataFrame, order: list, n: int | None, rank_type: str = "int") -> DataFrame:
@@ -86,14 +86,18 @@ def recent_retention(stored_retention: DataFrame, n: int = 20) -> DataFrame:
 def list_daily_metrics(stored_metrics: DataFrame) -> DataFrame:
     """The whole stored long-format table, newest day first, names in code-point order.
 
-    Numbering a total order runs in one task. The table holds about twenty
-    rows per day (plus ranking rows that were never deleted), so it grows with
-    the calendar, not with the events.
+    Rows are numbered within their day, after all rows of newer days. Only the
+    row counts of the days, one per calendar day, are added up in one task.
     """
-    order = [F.desc_nulls_last("date"), F.asc_nulls_last("metric_name"),
-             F.asc_nulls_last("metric_value"), F.asc_nulls_last("computed_at")]
-    ranked = stored_metrics.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.select("rank", "date", "metric_name", "metric_value", "computed_at")
+    newest_first = Window.orderBy(F.desc_nulls_last("day")).rowsBetween(Window.unboundedPreceding, -1)
+    newer = (stored_metrics.groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+             .select("day", F.coalesce(F.sum("rows").over(newest_first), F.lit(0)).alias("newer_rows")))
+    within_day = Window.partitionBy("date").orderBy(
+        F.asc_nulls_last("metric_name"), F.asc_nulls_last("metric_value"), F.asc_nulls_last("computed_at"))
+    return (stored_metrics.withColumn("place", F.row_number().over(within_day))
+            .join(newer, F.col("date").eqNullSafe(F.col("day")))
+            .select((F.col("newer_rows") + F.col("place")).alias("rank"), "date", "metric_name", "metric_value",
+                    "computed_at"))
 
 
 def recent_events(events: DataFrame, n: int = 10) -> DataFrame:
@@ -109,11 +113,6 @@ def lookup_event(events: DataFrame, event_id: str) -> DataFrame:
     return with_date(events).where(F.col("event_id") == F.lit(event_id))
 
 
-def scan_days(events: DataFrame, start, end) -> DataFrame:
-    """Events whose UTC day lies in an inclusive range."""
-    return in_days(events, *day_range(start, end))
-
-
 LATEST_DAY_METRICS_SQL = """
 WITH l AS (SELECT date, arg_max(struct_pack(dau, avg_view_time, view_started, view_finished, conversion, computed_at), computed_at) AS r
            FROM stored_day_metrics GROUP BY date),

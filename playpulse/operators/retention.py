@@ -38,8 +38,9 @@ def cohort_sizes(cohorts: DataFrame) -> DataFrame:
 def cohort_activity(events: DataFrame, cohorts: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Each event of a cohort user from the cohort day to ``horizon`` days after.
 
-    An equi-join on ``user_id``; adaptive execution splits the partition of a
-    hot user instead of sending a third of the events to one task.
+    An equi-join on ``user_id``. Adaptive execution splits the events of a hot
+    user over several tasks if ``cohorts`` is read from a table; it cannot
+    where ``cohorts`` is still to be aggregated in the same plan.
     """
     ev = with_date(events)
     joined = ev.join(cohorts, "user_id")
@@ -62,9 +63,9 @@ def retention_cohorts(events: DataFrame, days: tuple | None = None, horizon: int
                       computed_at: Column | None = None) -> DataFrame:
     """Per cohort day and offset 0..horizon: cohort size, returning users and their share.
 
-    One scan and one shuffle of the events, with no join: the distinct active
-    days of each user are collected map-side (the set is bounded by the number
-    of days), its minimum is the cohort day, and the days within the horizon
+    One scan of the events, with no join: events are reduced to distinct users
+    and days, each user's days are collected (at most the days of the
+    calendar), their minimum is the cohort day, and the days within the horizon
     are exploded and counted per (cohort day, offset). Offsets nobody returned
     on have no row. With a cohort range, events after its end plus the horizon
     are pruned at the scan: they can neither lower a first day inside the
@@ -75,7 +76,7 @@ def retention_cohorts(events: DataFrame, days: tuple | None = None, horizon: int
         start, end = day_range(*days)
         ev = in_days(events, None, end + dt.timedelta(days=horizon))
     stamp = computed_at if computed_at is not None else F.current_timestamp()
-    per_user = ev.groupBy("user_id").agg(F.collect_set("date").alias("active_days"))
+    per_user = ev.select("user_id", "date").distinct().groupBy("user_id").agg(F.collect_set("date").alias("active_days"))
     per_user = per_user.select(F.array_min("active_days").alias("cohort_date"), "active_days")
     if days is not None:
         per_user = per_user.where(F.col("cohort_date").between(F.lit(start), F.lit(end)))

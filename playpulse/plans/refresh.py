@@ -109,15 +109,15 @@ def backfill_all_days(spark: SparkSession, events: DataFrame, store: MetricStore
     """Recompute every aggregate over the whole history in one job, replacing all stored aggregates.
 
     Retention is the join-free one-scan form, so all cohorts come from a
-    single pass over history. Long metrics are merged, not replaced.
+    single pass over history. Long metrics are merged, not replaced. Without
+    events the aggregates end up empty.
     """
     lo, hi = event_day_bounds(events)
     stamp = run_time(now)
-    ev = with_date(events)
-    if lo is None:
-        return spark.createDataFrame([], "date date, processed_records bigint, dau bigint")
+    ev = with_date(events).where("date IS NOT NULL")
+    span = None if lo is None else (lo, hi)
     run_concurrently(
-        lambda: store.overwrite_all("day_metrics", day_metrics(ev, (lo, hi), stamp)),
+        lambda: store.overwrite_all("day_metrics", day_metrics(ev, span, stamp)),
         lambda: store.overwrite_all("top_movies_daily", top_movies_daily(ev, 10, None, stamp)),
         lambda: store.overwrite_all("retention_cohorts", retention_cohorts(ev, None, computed_at=stamp)),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playpulse.operators import longform, metrics, ranking, readback, retention
 from playpulse.operators.report import day_report as assemble_day_report
 from playpulse.plans import refresh
+from playpulse.schemas import LANDED_EVENTS
 from playpulse.session import new_run_dir, run_concurrently, use_utc
 from playpulse.sinks.fact_table import append_raw_events, purge_events as purge_fact_events, scan_events as scan_fact
 from playpulse.sinks.store import MetricStore
@@ -102,16 +103,23 @@ def cohort_sizes(spark, tables_dir):
     return retention.cohort_sizes(retention.user_cohorts(_events(spark, tables_dir)))
 
 
+def _stored_cohorts(spark, events):
+    """The users' cohorts as a table of this run, so that joins with it can split a hot user."""
+    path = new_run_dir(spark, "cohorts")
+    retention.user_cohorts(events).write.parquet(path)
+    return spark.read.schema("user_id string, cohort_date date").parquet(path)
+
+
 def cohort_activity(spark, tables_dir, horizon=7):
     """Events from each user's cohort day to ``horizon`` days later, with the offset."""
     ev = _events(spark, tables_dir)
-    return retention.cohort_activity(ev, retention.user_cohorts(ev), horizon)
+    return retention.cohort_activity(ev, _stored_cohorts(spark, ev), horizon)
 
 
 def attach_cohort_size(spark, tables_dir, horizon=7):
     """Cohort activity rows with their cohort's size."""
     ev = _events(spark, tables_dir)
-    cohorts = retention.user_cohorts(ev)
+    cohorts = _stored_cohorts(spark, ev)
     return retention.attach_cohort_size(retention.cohort_activity(ev, cohorts, horizon),
                                         retention.cohort_sizes(cohorts))
 
@@ -355,7 +363,7 @@ def requests_to_metrics(spark, tables_dir):
     from playpulse.plans.ingest import ingest_requests as ingest
     landing = new_run_dir(spark, "requests-to-metrics")
     ingest(spark, _requests(spark, tables_dir), landing)
-    landed = spark.read.parquet(f"{landing}/events")
+    landed = spark.read.schema(LANDED_EVENTS).parquet(f"{landing}/events")
     return metrics.day_metrics(landed).drop("computed_at")
 
 
@@ -396,10 +404,13 @@ def encode_messages(spark, tables_dir):
 
 
 def read_event_topic(spark, tables_dir):
-    """Each topic message decoded into wire fields, with ``valid``."""
-    from playpulse.sources.topic import read_event_topic as read_topic
+    """Each topic message decoded into wire fields, with ``valid``; the others go to a dead-letter folder."""
+    from playpulse.plans.ingest import write_dead_letters
+    from playpulse.sources.topic import decode_wire_values, read_event_topic as read_topic
     use_utc(spark)
-    return read_topic(read_table(spark, tables_dir, "topic_messages"))
+    messages = read_table(spark, tables_dir, "topic_messages")
+    write_dead_letters(spark, decode_wire_values(messages), new_run_dir(spark, "dead-letter"))
+    return read_topic(messages)
 
 
 def publish_events(spark, tables_dir):

@@ -35,6 +35,9 @@ WIRE_EVENT = T.StructType([
 # Landed wire events as delivered: the wire event plus its landing time.
 RAW_EVENTS = T.StructType(WIRE_EVENT.fields + [T.StructField("ingested_at", T.TimestampType())])
 
+# What ingest jobs land: the wire event and its UTC day.
+LANDED_EVENTS = T.StructType(WIRE_EVENT.fields + [T.StructField("date", T.DateType())])
+
 # The date-partitioned fact table: wire event, whole-second event time and UTC day.
 FACT_TABLE = T.StructType(WIRE_EVENT.fields + [
     T.StructField("event_date", T.TimestampType()),

@@ -54,6 +54,11 @@ def assign_positions(messages: DataFrame, start_positions: DataFrame | None = No
                     "msg_time"))
 
 
+def in_key_order(messages: DataFrame) -> DataFrame:
+    """Messages of a key in one task and in order of event time, as a producer must send them."""
+    return messages.repartition("msg_key").sortWithinPartitions("msg_key", "msg_time")
+
+
 def publish_events(spark: SparkSession, messages: DataFrame, target: str, partitions: int = TOPIC_PARTITIONS,
                    fmt: str = "parquet", options: dict | None = None) -> None:
     """Publish one batch of messages.
@@ -67,7 +72,7 @@ def publish_events(spark: SparkSession, messages: DataFrame, target: str, partit
     if fmt == "kafka":
         opts = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "topic": EVENT_TOPIC}
         opts.update(options or {})
-        (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        (in_key_order(messages).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
          .write.format("kafka").options(**opts).save())
         return
     start = None

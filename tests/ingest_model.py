@@ -51,7 +51,7 @@ def decode(body: str):
     if not text:
         raise Invalid("empty")
     try:
-        obj, _ = json.JSONDecoder(object_pairs_hook=dict, parse_constant=_no_constants).raw_decode(text)
+        obj = json.loads(text, object_pairs_hook=dict, parse_constant=_no_constants)
     except (ValueError, Invalid):
         raise Invalid("malformed")
     if not isinstance(obj, dict):
