@@ -291,7 +291,8 @@ def refresh_yesterday(spark, tables_dir, tick=dt.datetime(2026, 4, 8, 0, 30, tzi
 
 def backfill_all_days(spark, tables_dir):
     """Recompute every aggregate over the whole history into a fresh store."""
-    store = seeded_store(spark, tables_dir, "backfill")
+    store = seeded_store(spark, tables_dir, "backfill", seed=False)
+    store.load("daily_metrics", read_table(spark, tables_dir, "stored_metrics"))
     return refresh.backfill_all_days(spark, _events(spark, tables_dir), store)
 
 
