@@ -100,11 +100,17 @@ def in_order(spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "<secret>") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; texts without one stay as they are.
 
-    Longer secrets are replaced first, so one inside another leaves no rest.
+    Secrets that overlap are replaced by one mask together, so none leaves a rest.
     """
     found = scan_secrets(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), "text")
-    values = F.array_sort(F.array_distinct(F.transform("secrets", lambda s: F.struct(
-        (s["start"] - s["end"]).alias("order"), s["found"].alias("found")))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("clean"))
+
+    def replace(state: Column, span: Column) -> Column:
+        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+            span["start"] < state["at"], state["clean"]).otherwise(F.concat(state["clean"], gap, F.lit(mask))).alias("clean"))
+
     clean = F.when(F.size("secrets") == 0, F.col("text")).otherwise(F.aggregate(
-        values, F.col("text"), lambda whole, v: F.replace(whole, v["found"], F.lit(mask))))
+        "secrets", start, replace, lambda state: F.concat(
+            state["clean"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))))
     return found.select(*[(clean if name == text else F.col("row").getField(name)).alias(name) for name in docs.columns])
