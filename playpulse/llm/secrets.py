@@ -16,18 +16,26 @@ ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]+"
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
-# Character classes of candidates: which strings belong, their alphabet, and the
-# bits per character that a window must reach to look random.
+# Character classes of candidates, the first that fits counts: which strings belong, their
+# alphabet, and the bits per character that a window must reach to look random. 98 of 100
+# random strings of 20 characters reach the bits of a class that has letters of one case.
+UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 CLASSES = (
-    ("^[0-9a-f]+$", "0123456789abcdef", 3.2),
-    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.9),
+    ("^[0-9]+$", DIGITS, 3.2),
+    ("^[0-9a-f]+$", DIGITS + LOWER[:6], 2.9),
+    ("^[0-9A-F]+$", DIGITS + UPPER[:6], 2.9),
+    ("^(?=.*[2-7])[A-Z2-7]+$", UPPER + DIGITS[2:8], 3.3),
+    ("^(?=.*[0-9])[a-z0-9]+$", LOWER + DIGITS, 3.4),
+    ("^(?=.*[0-9])[A-Z0-9]+$", UPPER + DIGITS, 3.4),
+    ("", UPPER + LOWER + DIGITS + "+/_-", 3.9),
 )
 
-# Strings that look random but are harmless: UUIDs, paths and slugs of plain
-# words, and alphabets written out.
+# Strings that look random but are no secrets: UUIDs, paths and slugs of plain
+# words, bank account numbers, and alphabets written out.
 ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "^[+/_-]*+(?:[A-Za-z][a-z]*+[+/_-]++)*+(?:[A-Za-z][a-z]*+)?$",
+    "^[A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{10,}$",
     "(?i)abcdefghijklm|0123456789abcdef",
 )
 
