@@ -1,128 +1,109 @@
 """Cross-entropy difference: how much better a target model predicts a document than a background model.
 
-Both models are interpolated bigram models over one vocabulary, with the same
-smoothing; only their texts differ. The score is the mean over a document's
-words of the target's loss minus the background's, so low scores mark
-documents that resemble the target.
+Both models are interpolated bigram models over all words of the corpus, with
+the same smoothing; only their texts differ. The score is the mean over a
+document's words of the target's loss minus the background's, so low scores
+mark documents that resemble the target.
+
+The counts are tables that grow with the corpus; no task or driver holds them
+as a whole. 64-bit hashes stand for words and for pairs of words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class Models:
-    """Per-word losses of both models in tables of fixed size.
-
-    ``words`` maps the vocabulary to ids from 1; 0 stands for all other words
-    and for the start of a text. ``single`` holds the smoothed log-probabilities
-    of each word under target and background; ``pairs`` and ``contexts`` hold
-    counts of word pairs, by hash bucket, and of the words that begin them.
-    """
-
-    words: dict[str, int]
-    single: np.ndarray
-    pairs: np.ndarray
-    contexts: np.ndarray
-    weight: float
-
-    def score(self, text: str | None) -> tuple[int, float | None]:
-        """The number of words and the mean loss difference; none for a text without words."""
-        ids = word_ids(text, self.words)
-        if not len(ids):
-            return 0, None
-        before = np.concatenate([[0], ids[:-1]])
-        bucket = buckets(before, ids, self.pairs.shape[1])
-        losses = []
-        for side in (0, 1):
-            context = self.contexts[side, before] + self.weight
-            losses.append(-np.log((self.pairs[side, bucket] + self.weight * self.single[side, ids]) / context))
-        return len(ids), float(np.mean(losses[0] - losses[1]))
+KNOWN = 500_000  # words whose hashes a task remembers before it starts afresh
+ROWS = 500  # documents whose pairs are passed on at a time
 
 
 def tokens(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def word_ids(text: str | None, words: dict[str, int]) -> np.ndarray:
-    return np.array([words.get(w, 0) for w in tokens(text)], dtype=np.int64)
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """The distinct word pairs of each row of (``row``, ``text``): (``row``, ``before``, ``word``, ``n``).
 
+    The first word follows ``before`` 0. A text without words has one row with
+    null words and ``n`` 0.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                if len(known) > KNOWN:
+                    known.clear()
+                found, sizes = [], []
+                for value in rows.column(1).to_pylist():
+                    words = tokens(value)
+                    for w in words:
+                        if w not in known:
+                            known[w] = xxhash.xxh64_intdigest(w)
+                    ids = np.array([known[w] for w in words], dtype=np.uint64)
+                    own = count_pairs(ids.view(np.int64)) if words else np.zeros((3, 1), dtype=np.int64)
+                    found.append(own)
+                    sizes.append(own.shape[1])
+                before, word, n = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(np.repeat(np.arange(rows.num_rows), sizes))),
+                     pa.array(before, mask=n == 0), pa.array(word, mask=n == 0), pa.array(n, pa.int64())],
+                    ["row", "before", "word", "n"])
+
+    picked = texts.select("row", "text")
+    return picked.mapInArrow(find, f"row {picked.schema[0].dataType.simpleString()}, before long, word long, n long")
+
+
+def count_pairs(ids: np.ndarray) -> np.ndarray:
+    """Distinct pairs of neighbours in three rows: the word before, the word, and how often."""
+    before = np.concatenate([[0], ids[:-1]])
+    order = np.lexsort((before, ids))
+    before, ids = before[order], ids[order]
+    first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (ids[1:] != ids[:-1])]))
+    return np.stack([before[first], ids[first], np.diff(first, append=len(ids))])
+
+
+def pair_differences(docs: DataFrame, target: Column, text: str = "text", weight: float = 5.0) -> DataFrame:
+    """For each word pair of the corpus (``pair``) the target's loss minus the background's (``difference``).
+
+    All documents train the background, those for which ``target`` is true also
+    the target model. The target's counts are scaled to the size of the
+    background's; ``weight`` is that of the single words in each context.
+    """
+    texts = docs.select(F.coalesce(target, F.lit(False)).alias("row"), F.col(text).alias("text"))
+    pairs = (word_pairs(texts).where("n > 0").groupBy("before", "word")
+             .agg(F.sum("n").alias("all"), F.sum(F.when(F.col("row"), F.col("n")).otherwise(0)).alias("target")).checkpoint())
 
-def buckets(before: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
-    mixed = (before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
+    def totals(column: str) -> DataFrame:
+        return pairs.groupBy(column).agg(F.sum("all").alias(f"{column}_all"), F.sum("target").alias(f"{column}_target"))
 
+    words = totals("word")
+    size = words.agg(F.count("*").alias("words"), F.sum("word_all").alias("all"), F.sum("word_target").alias("target")).first()
+    total = size["all"] or 0
 
-def train(docs: DataFrame, target: Column, text: str = "text", vocabulary: int = 50_000, pair_buckets: int = 1 << 20,
-          weight: float = 5.0) -> Models:
-    """Count both models over all documents; those for which ``target`` is true also train the target model.
+    def loss(side: str, scale: float) -> Column:
+        single = (F.col(f"word_{side}") * scale + 1) / F.lit(float(total + size["words"] + 1))
+        return F.log(F.col(f"before_{side}") * scale + weight) - F.log(F.col(side) * scale + single * weight)
 
-    The vocabulary is the ``vocabulary`` most frequent words of all documents,
-    ties in order of the words. Word pairs are counted in ``pair_buckets`` hash
-    buckets, so the models take the same memory however large the corpus is.
-    Each task adds up its own counts before they are shuffled. The target's
-    counts are scaled to the size of the background's.
-    """
-    texts = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
+    return pairs.join(words, "word").join(totals("before"), "before").select(
+        F.xxhash64("before", "word").alias("pair"),
+        (loss("target", total / max(size["target"] or 0, 1)) - loss("all", 1.0)).alias("difference"))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter = Counter()
-            for value in batch["text"].to_pylist():
-                seen.update(tokens(value))
-            yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
-
-    top = (texts.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(vocabulary).select("word").collect())
-    words = {r.word: k + 1 for k, r in enumerate(top)}
-    singles = len(words) + 1
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, singles * 2 + pair_buckets), dtype=np.int64)
-        for batch in batches:
-            for value, wanted in zip(batch["text"].to_pylist(), batch["target"].to_pylist(), strict=True):
-                ids = word_ids(value, words)
-                before = np.concatenate([[0], ids[:-1]]) if len(ids) else ids
-                places = np.concatenate([ids, singles + before, 2 * singles + buckets(before, ids, pair_buckets)])
-                found, n = np.unique(places, return_counts=True)
-                counts[1, found] += n
-                if wanted:
-                    counts[0, found] += n
-        used = np.flatnonzero(counts[1])
-        for k in range(0, len(used), 100_000):
-            part = used[k:k + 100_000]
-            yield pa.RecordBatch.from_pydict({"place": part.astype(np.int32), "target": counts[0, part], "all": counts[1, part]})
-
-    sums = (texts.mapInArrow(count_pairs, "place int, target long, all long").groupBy("place")
-            .agg(F.sum("target").cast("float").alias("target"), F.sum("all").cast("float").alias("all")).toArrow())
-    counts = np.zeros((2, singles * 2 + pair_buckets), dtype=np.float32)
-    for side, name in enumerate(("target", "all")):
-        counts[side, sums["place"].to_numpy()] = sums[name].to_numpy()
-    total = counts[:, :singles].sum(axis=1, keepdims=True)
-    counts[0] *= total[1] / max(float(total[0, 0]), 1.0)
-    single = counts[:, :singles] + 1
-    return Models(words, single / single.sum(axis=1, keepdims=True), counts[:, 2 * singles:],
-                  counts[:, singles:2 * singles], weight)
-
-
-def score_documents(docs: DataFrame, models: Models, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document (key, ``n_words``, ``loss_difference``); the difference of a text without words is null.
-
-    The models reach the tasks as one broadcast of fixed size.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("n_words long, loss_difference double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t) for t in texts], columns=["n_words", "loss_difference"])
+def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", text: str = "text", weight: float = 5.0) -> DataFrame:
+    """Per document (key, ``n_words``, ``loss_difference``), by models of the same documents; see ``pair_differences``.
 
-    return docs.select(F.col(key), of(F.col(text)).alias("found")).select(key, "found.*")
+    The difference of a text without words is null. Repeated rows are scored each.
+    """
+    row = F.struct(F.monotonically_increasing_id().alias("place"), F.col(key).alias("key"))
+    held = word_pairs(docs.select(row.alias("row"), F.col(text).alias("text"))).select(
+        "row.place", "row.key", "n", F.when(F.col("n") > 0, F.xxhash64("before", "word")).alias("pair"))
+    return (held.join(pair_differences(docs, target, text, weight), "pair", "left").groupBy("place", "key")
+            .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("difference")).alias("sum"))
+            .select(F.col("key").alias(key), "n_words", (F.col("sum") / F.nullif("n_words", F.lit(0))).alias("loss_difference")))

@@ -76,8 +76,7 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-entropy difference of every document between texts labelled as good and all texts."""
     good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    models = language_model.train(docs.join(broadcast_up_to(good, 2_000_000), "doc_id", "left"), F.col("good"))
-    return language_model.score_documents(docs, models)
+    return language_model.score_documents(docs.join(broadcast_up_to(good, 2_000_000), "doc_id", "left"), F.col("good"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
