@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import (decontamination, language_model, passages, personal_data, quality, secrets, sentencepiece,
-                           simhash, spans, toxicity, web_archive)
+                           simhash, spans, token_counts, toxicity, web_archive)
 from playpulse.llm.joins import broadcast_up_to
 from playpulse.session import checkpoint_root, new_run_dir
 
@@ -94,3 +94,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of over 50 words that documents share, each with its place in both documents."""
     return passages.shared_passages(_table(spark, tables_dir, "documents"), least=51)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 2048 tokens.
+
+    The vocabulary is the 49k word BPE in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), model, limit=2048)
