@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import (decontamination, language_model, passages, personal_data, quality, secrets, sentencepiece,
-                           simhash, spans, token_counts, toxicity, web_archive)
+from playpulse.llm import (decontamination, language_model, passages, personal_data, prefix_trie, quality, secrets,
+                           sentencepiece, simhash, spans, token_counts, toxicity, web_archive)
 from playpulse.llm.joins import broadcast_up_to
 from playpulse.session import checkpoint_root, new_run_dir
 
@@ -103,3 +103,10 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), model, limit=2048)
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, each with up to five first turns of the conversation at the start of its hundred."""
+    conv = F.col("conv_id")
+    return prefix_trie.prefix_trie(_table(spark, tables_dir, "conversations"), head=conv - conv % 100,
+                                   kept=F.crc32(conv.cast("string")) % 6, most=5)
