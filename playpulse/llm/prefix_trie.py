@@ -159,9 +159,10 @@ def hash_ends(ends: DataFrame) -> DataFrame:
 
 def find_nodes(talks: DataFrame, head: Column, kept: Column, most: int, seed: int) -> DataFrame | None:
     """The nodes with the fingerprints ``p0`` and ``p1`` of their parents; none if different sequences met in one."""
-    turns, shift = hash_turns(talks, seed), Shift(seed)
+    turns = hash_turns(talks, seed)
     if turns is None:
         return None
+    shift = Shift(seed)
     members = rebuild(number_turns(turns, shift).checkpoint(), shift, head, kept, most).checkpoint()
     nodes = members.groupBy(*NODE).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("size").alias("size"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import (decontamination, language_model, passages, personal_data, prefix_trie, quality, secrets,
+from playpulse.llm import (collocations, decontamination, language_model, passages, personal_data, prefix_trie, quality, secrets,
                            sentencepiece, simhash, spans, token_counts, toxicity, web_archive)
 from playpulse.llm.joins import broadcast_up_to
 from playpulse.session import checkpoint_root, new_run_dir
@@ -110,3 +110,8 @@ def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     conv = F.col("conv_id")
     return prefix_trie.prefix_trie(_table(spark, tables_dir, "conversations"), head=conv - conv % 100,
                                    kept=F.crc32(conv.cast("string")) % 6, most=5)
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words that occur at least a hundred times."""
+    return collocations.collocations(spark, _table(spark, tables_dir, "documents"), least=100, longest=5, top=2000)

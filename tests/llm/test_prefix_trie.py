@@ -66,14 +66,21 @@ def test_trie_of_odd_rows(spark, tmp_path, monkeypatch):
 
 
 def test_colliding_hashes_are_noticed(spark, tmp_path, monkeypatch):
-    # With a tiny prime, unlike turns and sequences collide until a seed happens to fit.
-    rows = [(c, t, "user", "ab"[(c >> t) % 2]) for c in range(4) for t in range(6, 8)] + [(9, t, "user", "a") for t in range(7)]
-    monkeypatch.setattr(prefix_trie, "PRIME", 31)
-    monkeypatch.setattr(prefix_trie.random.Random, "randrange", lambda self, *_: 2 + int(self.random() * 28))
-    tried = []
-    find = prefix_trie.find_nodes
-    monkeypatch.setattr(prefix_trie, "find_nodes", lambda *args: tried.append(args[-1]) or find(*args))
-    assert trie(spark, tmp_path, rows) == model(rows)
+    # Made-up turns. The first seed gives unlike turns equal hashes, the second gives all sequences equal fingerprints.
+    rows = [(conv, turn, "user", "x" * (conv * turn % 17)) for conv in range(4) for turn in range(5, 12)]
+    find, prime, new = prefix_trie.find_nodes, prefix_trie.PRIME, prefix_trie.Shift.__init__
+    failed = []
+
+    def find_with_bad_seeds(*args):
+        seed = args[-1]
+        monkeypatch.setattr(prefix_trie, "PRIME", prime if seed else 3)
+        monkeypatch.setattr(prefix_trie.Shift, "__init__", new if seed > 1 else lambda shift, _: setattr(shift, "bases", [0, 0]))
+        found = find(*args)
+        failed.append(found is None)
+        return found
+
+    monkeypatch.setattr(prefix_trie, "find_nodes", find_with_bad_seeds)
+    assert trie(spark, tmp_path, rows) == model(rows) and failed == [True, True, False]
 
 
 def test_no_conversations(spark, tmp_path):
