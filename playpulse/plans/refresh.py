@@ -44,25 +44,25 @@ def refresh_days(spark: SparkSession, events: DataFrame, store: MetricStore, day
     into the store. Returns ``(date, processed_records, dau)`` per range day,
     read back from what was stored.
     """
-    start, end = day_range(*days)
+    return refresh_dates(spark, events, store, days_of(*day_range(*days)), now)
+
+
+def refresh_dates(spark: SparkSession, events: DataFrame, store: MetricStore, dates: list,
+                  now: dt.datetime | None = None) -> DataFrame:
+    """The same for a list of single days; stored rows of other days stay untouched."""
     stamp = run_time(now)
     ev = with_date(events)
-    range_days = days_of(start, end)
-    # Every range day gets a day-metrics row (zeros when empty); rankings and
+    span = (min(dates), max(dates))
+    # Every day gets a day-metrics row (zeros when empty); rankings and
     # cohorts may be empty, so their written days are read off the staging.
     run_concurrently(
-        lambda: store.replace_days("day_metrics", day_metrics(ev, (start, end), stamp), range_days,
-                                   present=set(range_days), stage=False),
-        lambda: store.replace_days("top_movies_daily", top_movies_daily(ev, 10, (start, end), stamp), range_days),
-        lambda: store.replace_days("retention_cohorts", retention_cohorts(ev, (start, end), computed_at=stamp),
-                                   range_days),
+        lambda: store.replace_days("day_metrics", day_metrics(ev, span, stamp), dates, present=set(dates), stage=False),
+        lambda: store.replace_days("top_movies_daily", top_movies_daily(ev, 10, span, stamp), dates),
+        lambda: store.replace_days("retention_cohorts", retention_cohorts(ev, span, computed_at=stamp), dates),
     )
-    in_range = F.col("date").between(F.lit(start), F.lit(end))
-    stored_days = store.read("day_metrics").where(in_range)
-    stored_top = store.read("top_movies_daily").where(in_range)
-    stored_ret = store.read("retention_cohorts").where(F.col("cohort_date").between(F.lit(start), F.lit(end)))
-    store.upsert_metrics(daily_metrics(stored_days, stored_top, stored_ret, stamp))
-    return store.read("day_metrics").where(in_range).select("date", "processed_records", "dau")
+    stored = [store.read_days(table, dates) for table in ("day_metrics", "top_movies_daily", "retention_cohorts")]
+    store.upsert_metrics(daily_metrics(*stored, stamp))
+    return store.read_days("day_metrics", dates).select("date", "processed_records", "dau")
 
 
 def aggregate_date_request(spark: SparkSession, events: DataFrame, store: MetricStore, date_text,

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.operators import longform, metrics, ranking, readback, retention
+from playpulse.operators import audit, longform, metrics, ranking, readback, retention, viewing
 from playpulse.operators.report import day_report as assemble_day_report
-from playpulse.plans import refresh
+from playpulse.plans import cleanup, refresh
 from playpulse.schemas import LANDED_EVENTS
 from playpulse.session import new_run_dir, run_concurrently, use_utc
+from playpulse.sinks.catalog import register_table
 from playpulse.sinks.fact_table import append_raw_events, purge_events as purge_fact_events, scan_events as scan_fact
 from playpulse.sinks.store import MetricStore
 from playpulse.sources.tables import read_events, read_table
@@ -550,3 +551,54 @@ def session_completion_daily(spark, tables_dir):
     """Viewing sessions started per UTC day and the share that reached a finish."""
     from playpulse.operators.sessions import session_completion_daily as completion
     return completion(_events(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark, tables_dir):
+    """The most sessions that play at the same moment of each UTC day, and when."""
+    return viewing.peak_concurrent_sessions(_events(spark, tables_dir))
+
+
+def movie_play_time(spark, tables_dir):
+    """Milliseconds each movie was really played per UTC month, and its viewers."""
+    return viewing.movie_play_time(_events(spark, tables_dir))
+
+
+def movie_dropoff(spark, tables_dir):
+    """Per movie and five minutes of position: viewings that end there and viewings that get as far."""
+    return viewing.movie_dropoff(_events(spark, tables_dir))
+
+
+def audience_growth(spark, tables_dir):
+    """Users who are active, join, come back or drop away on each UTC day."""
+    return viewing.audience_growth(_events(spark, tables_dir))
+
+
+# --- clean-up and audits of what is stored -------------------------------------------------
+
+def erase_users(spark, tables_dir):
+    """Erase the users of the session seeds from the landed events and refresh the days they were active on."""
+    table = _land_raw_events(spark, tables_dir, "erase")
+    return cleanup.erase_users(spark, table, read_table(spark, tables_dir, "session_seeds"),
+                               seeded_store(spark, tables_dir, "erase-store"), new_run_dir(spark, "erase-staging"))
+
+
+def deduplicate_events(spark, tables_dir):
+    """Land all events, drop redelivered ones and refresh the days that held some; returns the fact table."""
+    table = _land_raw_events(spark, tables_dir, "deduplicate")
+    cleanup.deduplicate_events(spark, table, seeded_store(spark, tables_dir, "deduplicate-store"),
+                               new_run_dir(spark, "deduplicate-staging"))
+    return scan_fact(spark, table)
+
+
+def reconcile_metrics(spark, tables_dir):
+    """Stored long metrics that differ from what the events give now."""
+    return audit.reconcile_metrics(read_table(spark, tables_dir, "stored_metrics"), daily_metrics(spark, tables_dir))
+
+
+def compact_stored_results(spark, tables_dir):
+    """Drop superseded versions and copies from the four stored result tables; returns what is left in them."""
+    use_utc(spark)
+    folder = new_run_dir(spark, "compact")
+    tables = {name: register_table(spark, f"{folder}/{name}", read_table(spark, tables_dir, name)) for name in cleanup.RESULTS}
+    cleanup.compact_stored_results(spark, tables, f"{folder}/compacted")
+    return cleanup.list_results(spark, tables)

@@ -122,3 +122,13 @@ def test_export_limits_flag_long_names(spark):
     problems = longform.check_export_limits(longform.long_metrics_doubles(
         metrics.day_metrics(events), ranking.top_movies_daily(events), retention.retention_cohorts(events))).collect()
     assert [(r["problem"], r["length"]) for r in problems] == [("name_too_long", 136)]
+
+
+def test_a_later_merge_wins_with_the_clock_set_back(spark, monkeypatch):
+    store = MetricStore(spark, new_run_dir(spark, "test-versions"))
+    row = lambda value, year: spark.createDataFrame([(D(2026, 3, 1), "DAU", value, dt.datetime(year, 1, 1))],
+                                                    "date date, metric_name string, metric_value int, computed_at timestamp")
+    store.upsert_metrics(row(1, 2026))
+    monkeypatch.setattr("time.time_ns", lambda: 0)
+    store.upsert_metrics(row(2, 2020))
+    assert [int(r["metric_value"]) for r in store.read("daily_metrics").collect()] == [2]
