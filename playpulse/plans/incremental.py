@@ -7,8 +7,9 @@ reads the event history again.
 
 A backlog of batches is applied in one go. Counts only add up, so their running
 totals in batch order give the metrics as they stood after every single batch.
-All tables are batch logs (``sinks.batch_log``): a job that stops between any
-two writes can apply its batches again and ends with the same tables.
+All tables hold each batch in partitions of its own (``sinks.batch_table``): a job
+that stops between any two writes can apply its batches again and ends with the same
+tables. The counts are partitioned by day first, so a batch reads only the days it affects.
 """
 
 from __future__ import annotations
@@ -27,12 +28,9 @@ from playpulse.operators.ranking import movie_views, rank_movies
 from playpulse.plans.refresh import run_time
 from playpulse.schemas import RAW_EVENTS
 from playpulse.session import run_concurrently
-from playpulse.sinks.batch_log import BatchLog
+from playpulse.sinks.batch_table import BatchTable
 from playpulse.sources.tables import with_date
 
-# Writes after which the state is written as one folder.
-FOLD_EVERY = 50
-
 COUNTS = ("events", "started", "finished", "timed", "watched")
 
 
@@ -45,11 +43,6 @@ def user_day_counts(events: DataFrame) -> DataFrame:
         F.sum(F.when(finished, F.col("progress_seconds").cast("double"))).alias("watched"))
 
 
-def add_user_days(counts: DataFrame) -> DataFrame:
-    """Counts of several batches added up, one row per user and day."""
-    return counts.groupBy("date", "user_id").agg(*[F.sum(name).alias(name) for name in COUNTS])
-
-
 def add_movie_days(views: DataFrame, *by: str) -> DataFrame:
     """Views of several batches added up, one row per movie and day."""
     return views.groupBy(*by, "date", "movie_id").agg(F.sum("views").alias("views"))
@@ -72,24 +65,25 @@ def day_metrics_after(user_days: DataFrame, stamp) -> DataFrame:
 
 
 def first_days_of(changes: DataFrame) -> DataFrame:
-    """Each user's first day from the logged changes, and how many batches lowered it."""
-    moved = F.coalesce(F.col("moves"), (F.col("new") < F.col("old")).cast("int"), F.lit(0))
-    return changes.groupBy("user_id").agg(F.min("new").alias("new"), F.sum(moved).cast("int").alias("moves")).select(
-        "user_id", F.lit(None).cast("date").alias("old"), F.col("new").alias("batch_first"), "new", "moves")
+    """Each user's first day from the stored changes, and how many batches lowered it."""
+    lowered = F.coalesce((F.col("new") < F.col("old")).cast("int"), F.lit(0))
+    return changes.groupBy("user_id").agg(F.min("new").alias("cohort_date"), F.sum(lowered).cast("int").alias("moves"))
 
 
 def first_day_changes(landed: DataFrame, known: DataFrame) -> DataFrame:
     """Per batch and user of the batch: their first day before the batch (``old``) and after it (``new``).
 
-    ``landed`` holds the counts of the batches, ``known`` the logged changes before them.
+    ``landed`` holds the counts of the batches, ``known`` the stored changes before them,
+    of which only those of the batches' users are looked at.
     """
     firsts = landed.groupBy("user_id", "batch").agg(F.min("date").alias("batch_first"))
-    before = known.groupBy(F.col("user_id").alias("known_user")).agg(F.min("new").alias("known_first"))
+    changed = known.where("old IS NULL OR new < old").select(F.col("user_id").alias("known_user"), "new")
+    before = (changed.join(firsts.select("user_id"), F.col("known_user").eqNullSafe(F.col("user_id")), "left_semi")
+              .groupBy("known_user").agg(F.min("new").alias("known_first")))
     earlier = Window.partitionBy("user_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     old = F.least("known_first", F.min("batch_first").over(earlier))
     return (firsts.join(before, F.col("user_id").eqNullSafe(F.col("known_user")), "left").withColumn("old", old)
-            .select("user_id", "batch", "old", "batch_first", F.least("old", "batch_first").alias("new"),
-                    F.lit(None).cast("int").alias("moves")))
+            .select("user_id", "batch", "old", "batch_first", F.least("old", "batch_first").alias("new")))
 
 
 def cohort_stays(changes: DataFrame, cohorts: list) -> DataFrame:
@@ -105,50 +99,44 @@ def cohort_stays(changes: DataFrame, cohorts: list) -> DataFrame:
             .groupBy("member", "cohort_date").agg(F.max("joined").alias("joined"), F.max("left").alias("left")))
 
 
-def latest_of(*keys: str):
-    """Merge rule of result tables: the rows of the last batch that wrote a key."""
-    last = F.max("batch").over(Window.partitionBy(*keys))
-    return lambda rows: rows.withColumn("last", last).where("batch = last").drop("last")
+# Metric tables and the columns that name what a batch recomputes as a whole.
+RESULTS = {
+    "day_metrics": ("date date, dau bigint, avg_view_time double, view_started bigint, view_finished bigint, "
+                    "conversion double, processed_records bigint, computed_at timestamp", ["date"]),
+    "top_movies_daily": ("date date, movie_id string, views bigint, computed_at timestamp", ["date"]),
+    "retention_cohorts": ("cohort_date date, days_since int, cohort_size bigint, returning_users bigint, "
+                          "retention double, computed_at timestamp", ["cohort_date"]),
+    "daily_metrics": ("date date, metric_name string, metric_value decimal(18,6), computed_at timestamp",
+                      ["date", "metric_name"]),
+}
 
 
 class IncrementalRefresh:
     """Applies event batches to the metric tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, horizon: int = HORIZON):
-        self.spark = spark
         self.horizon = horizon
 
-        def log(name, schema, merge):
-            return BatchLog(spark, f"{root.rstrip('/')}/{name}", schema, merge)
-
-        self.user_days = log("user_days", "date date, user_id string, events bigint, started bigint, finished bigint, "
-                                          "timed bigint, watched double", add_user_days)
-        self.movie_days = log("movie_days", "date date, movie_id string, views bigint", add_movie_days)
-        self.first_days = log("user_first_day", "user_id string, old date, batch_first date, new date, moves int",
-                              first_days_of)
-        self.results = {
-            "day_metrics": log("day_metrics", "date date, dau bigint, avg_view_time double, view_started bigint, "
-                                              "view_finished bigint, conversion double, processed_records bigint, "
-                                              "computed_at timestamp", latest_of("date")),
-            "top_movies_daily": log("top_movies_daily", "date date, movie_id string, views bigint, "
-                                                        "computed_at timestamp", latest_of("date")),
-            "retention_cohorts": log("retention_cohorts", "cohort_date date, days_since int, cohort_size bigint, "
-                                                          "returning_users bigint, retention double, "
-                                                          "computed_at timestamp", latest_of("cohort_date")),
-            "daily_metrics": log("daily_metrics", "date date, metric_name string, metric_value decimal(18,6), "
-                                                  "computed_at timestamp", latest_of("date", "metric_name")),
-        }
-
-    def read(self, table: str) -> DataFrame:
+        def table(name, schema, *by):
+            return BatchTable(spark, f"{root.rstrip('/')}/{name}", schema, *by)
+
+        self.user_days = table("user_days", "date date, user_id string, events bigint, started bigint, finished bigint, "
+                                            "timed bigint, watched double", "date")
+        self.movie_days = table("movie_days", "date date, movie_id string, views bigint", "date")
+        self.first_days = table("user_first_day", "user_id string, old date, batch_first date, new date")
+        self.results = {name: table(name, schema) for name, (schema, _) in RESULTS.items()}
+
+    def read(self, name: str) -> DataFrame:
         """A metric table, or ``user_first_day``, after the last applied batch."""
-        if table == "user_first_day":
-            return self.first_days.current().select("user_id", F.col("new").alias("cohort_date"), "moves")
-        rows = self.results[table].current()
-        return rows.where("days_since IS NOT NULL") if table == "retention_cohorts" else rows
+        if name == "user_first_day":
+            return first_days_of(self.first_days.read())
+        last = F.max("batch").over(Window.partitionBy(*RESULTS[name][1]))
+        rows = self.results[name].read().withColumn("last", last).where("batch = last").drop("batch", "last")
+        return rows.where("days_since IS NOT NULL") if name == "retention_cohorts" else rows
 
     def is_applied(self, batch_id: str) -> bool:
         """Whether a batch was applied in full; the long metrics are written last."""
-        return self.results["daily_metrics"].covers(batch_id)
+        return not self.results["daily_metrics"].read(batch_id, batch_id).isEmpty()
 
     def apply_batches(self, events: DataFrame, first: str, last: str, now: dt.datetime | None = None) -> None:
         """Apply the events of all batches from ``first`` to ``last``; the column ``batch`` names each row's.
@@ -156,37 +144,33 @@ class IncrementalRefresh:
         No batch between the two may be missing. Events without a calendar day
         (device clocks outside the years 1 to 9999) count nowhere.
         """
-        stamp = run_time(now)
         dated = with_date(events).where("date IS NOT NULL")
-        run_concurrently(lambda: self.user_days.write(first, last, user_day_counts(dated)),
-                         lambda: self.movie_days.write(first, last, movie_views(dated, by=("batch",))))
-        landed = self.user_days.of(first, last)
-        self.first_days.write(first, last, first_day_changes(landed, self.first_days.before(first)))
-        self._recompute(first, last, stamp)
-        for log in (self.user_days, self.movie_days, self.first_days, *self.results.values()):
-            log.fold(last, FOLD_EVERY)
+        run_concurrently(lambda: self.user_days.write(user_day_counts(dated)),
+                         lambda: self.movie_days.write(movie_views(dated, by=("batch",))))
+        self.first_days.write(first_day_changes(self.user_days.read(first, last), self.first_days.read(before=first)))
+        self._recompute(first, last, run_time(now))
 
     def _recompute(self, first: str, last: str, stamp) -> None:
-        """Log the metrics of the days and cohorts that each batch changed, as they stood after it."""
-        batch_days = self.user_days.of(first, last).select("batch", "date").distinct()
-        batch_cohorts = affected_cohorts(self.first_days.of(first, last), self.horizon, "batch")
+        """Store the metrics of the days and cohorts that each batch changed, as they stood after it."""
+        batch_days = self.user_days.read(first, last).select("batch", "date").distinct()
+        batch_cohorts = affected_cohorts(self.first_days.read(first, last), self.horizon, "batch")
         # Days of the calendar, so these two lists stay short.
         found = {r["kind"]: r["days"] for r in
                  batch_days.select(F.lit("day").alias("kind"), F.col("date").alias("day"))
                  .unionByName(batch_cohorts.select(F.lit("cohort").alias("kind"), "day"))
                  .groupBy("kind").agg(F.collect_set("day").alias("days")).collect()}
         on_days = F.col("date").isin(found.get("day", []))
-        metrics = day_metrics_after(self.user_days.up_to(last).where(on_days), stamp)
-        views = self.movie_days.up_to(last).where(on_days).withColumnRenamed("batch", "counted")
+        metrics = day_metrics_after(self.user_days.read(last=last).where(on_days), stamp)
+        views = self.movie_days.read(last=last).where(on_days).withColumnRenamed("batch", "counted")
         grown = add_movie_days(batch_days.join(views, "date").where("counted <= batch"), "batch")
         run_concurrently(
-            lambda: self.results["day_metrics"].write(first, last, metrics.where(F.col("batch") >= first)),
+            lambda: self.results["day_metrics"].write(metrics.where(F.col("batch") >= first)),
             lambda: self.results["top_movies_daily"].write(
-                first, last, rank_movies(grown, within=("batch", "date")).withColumn("computed_at", stamp)),
+                rank_movies(grown, within=("batch", "date")).withColumn("computed_at", stamp)),
             lambda: self.results["retention_cohorts"].write(
-                first, last, self.retention(last, batch_cohorts, found.get("cohort", []), stamp)))
-        self.results["daily_metrics"].write(first, last, daily_metrics(
-            *[self.results[name].of(first, last) for name in ("day_metrics", "top_movies_daily", "retention_cohorts")],
+                self.retention(last, batch_cohorts, found.get("cohort", []), stamp)))
+        self.results["daily_metrics"].write(daily_metrics(
+            *[self.results[name].read(first, last) for name in ("day_metrics", "top_movies_daily", "retention_cohorts")],
             stamp, "batch"))
 
     def retention(self, last: str, batch_cohorts: DataFrame, cohorts: list, stamp) -> DataFrame:
@@ -197,13 +181,13 @@ class IncrementalRefresh:
         """
         span = sorted({c + dt.timedelta(days=k) for c in cohorts for k in range(self.horizon + 1)
                        if (dt.date.max - c).days >= k})
-        active = (self.user_days.up_to(last).where(F.col("date").isin(span))
+        active = (self.user_days.read(last=last).where(F.col("date").isin(span))
                   .groupBy("user_id", "date").agg(F.min("batch").alias("seen")))
         offset, start = F.datediff("date", "cohort_date"), F.greatest("seen", "joined")
         steps = F.array_compact(F.array(
             F.struct(start.alias("since"), F.lit(1).alias("step")),
             F.when(F.col("left").isNotNull(), F.struct(F.col("left").alias("since"), F.lit(-1).alias("step")))))
-        changes = (active.join(cohort_stays(self.first_days.up_to(last), cohorts),
+        changes = (active.join(cohort_stays(self.first_days.read(last=last), cohorts),
                                F.col("user_id").eqNullSafe(F.col("member")))
                    .where(offset.between(0, self.horizon) & (F.col("left").isNull() | (start < F.col("left"))))
                    .select("cohort_date", offset.alias("days_since"), F.inline(steps))

@@ -1,58 +1,66 @@
 """Streaming driver of the incremental refresh.
 
-A stateless stream lands events in the fact table. After each of its runs the
-refresher takes the files that no batch has covered yet, records them as the
-next numbered batch, and applies it. Neither step looks at a clock: a restart
-first finishes the batch that was under way, with the same files, and skips none.
+A stateless stream lands events in the fact table and marks them with the start
+of their micro-batch, which the checkpoint keeps, so a restart gives the same mark.
+The refresher takes all marks that no batch has covered yet, records them as the next
+numbered batch, and applies it. A restart first finishes the batch that was under way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playpulse.functions.columns import utc_date_from_millis
 from playpulse.plans.incremental import IncrementalRefresh
 from playpulse.schemas import RAW_EVENTS
 from playpulse.session import has_data_files
-from playpulse.sinks.batch_log import BatchLog
+from playpulse.sinks.batch_table import BatchTable
+
+LANDED = T.StructType([*RAW_EVENTS.fields, T.StructField("landed", T.StringType())])
 
 
 def start_landing(events: DataFrame, fact_table: str, checkpoint: str, available_now: bool = True):
-    """Land streamed events by UTC day; stateless."""
-    writer = (events.withColumn("date", utc_date_from_millis("timestamp_ms")).writeStream.format("parquet")
-              .outputMode("append").option("checkpointLocation", checkpoint).partitionBy("date"))
+    """Land streamed events by UTC day and micro-batch; stateless."""
+    marked = events.withColumns({"date": utc_date_from_millis("timestamp_ms"),
+                                 "landed": F.date_format(F.current_timestamp(), "yyyyMMdd-HHmmss-SSS")})
+    writer = (marked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+              .partitionBy("date", "landed"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(fact_table)
 
 
 class StreamRefresh:
-    """Applies the landed files that the metric tables below ``root`` have not seen yet."""
+    """Applies the landed micro-batches that the metric tables below ``root`` have not seen yet."""
 
     def __init__(self, spark: SparkSession, root: str, fact_table: str):
         self.spark = spark
         self.fact_table = fact_table
         self.metrics = IncrementalRefresh(spark, root)
-        self.covered = BatchLog(spark, f"{root.rstrip('/')}/landed_files", "file string", lambda rows: rows)
+        self.covered = BatchTable(spark, f"{root.rstrip('/')}/covered", "landed string")
+
+    def _landed(self) -> DataFrame:
+        return self.spark.read.schema(LANDED).parquet(self.fact_table)
 
     def _apply(self, batch_id: str) -> None:
-        files = [r["file"] for r in self.covered.of(batch_id, batch_id).collect()]
-        events = self.spark.read.schema(RAW_EVENTS).parquet(*files)
+        marks = [r["landed"] for r in self.covered.read(batch_id, batch_id).collect()]
+        events = self._landed().where(F.col("landed").isin(marks)).drop("landed")
         self.metrics.apply_batches(events.withColumn("batch", F.lit(batch_id)), batch_id, batch_id)
 
     def catch_up(self) -> list:
-        """Finish a batch that was interrupted, then apply all new files as one; returns the batch ids."""
-        done = [b for b in self.covered.writes() if not self.metrics.is_applied(b)]
-        for batch_id in done:
-            self._apply(batch_id)
+        """Finish a batch that was interrupted, then apply all that landed since as one; returns the batch ids."""
+        last = self.covered.read().agg(F.max("batch")).first()[0]
+        done = []
+        if last is not None and not self.metrics.is_applied(last):
+            self._apply(last)
+            done.append(last)
         if not has_data_files(self.spark, self.fact_table):
             return done
-        landed = self.spark.read.schema(RAW_EVENTS).parquet(self.fact_table).inputFiles()
-        new = set(landed) - {r["file"] for r in self.covered.current().collect()}
-        if new:
-            batch_id = f"{len(self.covered.writes()):012d}"
-            self.covered.write(batch_id, batch_id, self.spark.createDataFrame([(f, batch_id) for f in sorted(new)],
-                                                                              "file string, batch string"))
+        new = self._landed().select("landed").distinct().join(self.covered.read().select("landed"), "landed", "left_anti")
+        if not new.isEmpty():
+            batch_id = f"{0 if last is None else int(last) + 1:012d}"
+            self.covered.write(new.withColumn("batch", F.lit(batch_id)))
             self._apply(batch_id)
             done.append(batch_id)
         return done

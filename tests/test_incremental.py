@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from playpulse import queries
 from playpulse.functions.columns import utc_date_of_timestamp
 from playpulse.operators import incremental, metrics, ranking, retention
-from playpulse.plans import incremental as incremental_plan
 from playpulse.plans.incremental import (IncrementalRefresh, land_ingest_day_batches, read_batches,
                                          refresh_incremental)
 from playpulse.session import new_run_dir
-from playpulse.sinks.batch_log import BatchLog
+from playpulse.sinks.batch_table import BatchTable
 from tests.conftest import assert_same_rows, duck
 from tests.events_fixture import EDGE_EVENTS, LATE_EVENT, ms, rows
 from playpulse.schemas import RAW_EVENTS
@@ -72,15 +71,15 @@ def test_a_batch_that_failed_at_a_write_can_be_replayed(spark, monkeypatch, undi
     *early, last = land_ingest_day_batches(batches_frame(spark), root + "/batches")
     refresh = IncrementalRefresh(spark, root + "/metrics")
     refresh.apply_batches(read_batches(spark, root + "/batches", early[0], early[-1]), early[0], early[-1])
-    write = BatchLog._write
+    write = BatchTable.write
 
-    def fail_at_table(log, *args):
+    def fail_at_table(log, rows):
         if log.path.endswith("/" + table):
             raise OSError("executor lost")
-        write(log, *args)
+        write(log, rows)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(BatchLog, "_write", fail_at_table)
+        patched.setattr(BatchTable, "write", fail_at_table)
         refresh.apply_batches(read_batches(spark, root + "/batches", last, last), last, last)
     again = IncrementalRefresh(spark, root + "/metrics")
     assert all(map(again.is_applied, early)) and not again.is_applied(last)
@@ -89,15 +88,20 @@ def test_a_batch_that_failed_at_a_write_can_be_replayed(spark, monkeypatch, undi
     assert {t: stored(again, t) for t in TABLES} == undisturbed
 
 
-def test_folding_the_logs_changes_nothing(spark, monkeypatch):
-    events = batches_frame(spark)
-    plain = refresh_incremental(spark, events, new_run_dir(spark, "test-unfolded"))
-    monkeypatch.setattr(incremental_plan, "FOLD_EVERY", 1)
-    root = new_run_dir(spark, "test-folded")
-    folded = IncrementalRefresh(spark, root + "/metrics")
-    for batch in land_ingest_day_batches(events, root + "/batches"):
-        folded.apply_batches(read_batches(spark, root + "/batches", batch, batch), batch, batch)
-    assert {t: stored(folded, t) for t in TABLES} == {t: stored(plain, t) for t in TABLES}
+def test_batch_by_batch_equals_all_at_once(spark, undisturbed):
+    root = new_run_dir(spark, "test-single")
+    refresh = IncrementalRefresh(spark, root + "/metrics")
+    for batch in land_ingest_day_batches(batches_frame(spark), root + "/batches"):
+        refresh.apply_batches(read_batches(spark, root + "/batches", batch, batch), batch, batch)
+    assert {t: stored(refresh, t) for t in TABLES} == undisturbed
+
+
+def test_a_batch_reads_only_the_days_it_affects(spark, undisturbed):
+    refresh = refresh_incremental(spark, batches_frame(spark), new_run_dir(spark, "test-pruned"))
+    days = refresh.user_days.read(last="2026-03-10").where(F.col("date").isin([D(2026, 3, 9)]))
+    assert len(days.inputFiles()) > 1
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "date" in plan.split("PartitionFilters:")[1].split("]")[0]
 
 
 def test_events_without_a_calendar_day_count_nowhere(spark):
