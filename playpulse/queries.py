@@ -304,17 +304,14 @@ def _requests(spark, tables_dir):
     return read_table(spark, tables_dir, "event_requests")
 
 
-# Instants before 0001-01-02 (the client zero time and offsets below it) cannot be
-# turned into Python datetimes when collected; the query shows them as null.
-FIRST_COLLECTABLE_MICROS = -62135596800000000 + 86_400_000_000
-
-
 def decode_requests(spark, tables_dir):
-    """Decoded request fields; the library keeps exact instants, this view nulls uncollectable ones."""
+    """Decoded request fields.
+
+    Times are exact instants. Those of the first day of year 1, a client's zero
+    time, don't fit Python datetimes; read them with ``toArrow`` or as numbers.
+    """
     from playpulse.sources.requests import decode_requests as decode
-    decoded = decode(_requests(spark, tables_dir)).drop("received_at")
-    return decoded.withColumn("timestamp", F.when(F.unix_micros("timestamp") >= F.lit(FIRST_COLLECTABLE_MICROS),
-                                                  F.col("timestamp")))
+    return decode(_requests(spark, tables_dir)).drop("received_at")
 
 
 def fill_defaults(spark, tables_dir):
@@ -407,12 +404,11 @@ def encode_messages(spark, tables_dir):
 
 def read_event_topic(spark, tables_dir):
     """Each topic message decoded into wire fields, with ``valid``; the others go to a dead-letter folder."""
-    from playpulse.plans.ingest import write_dead_letters
-    from playpulse.sources.topic import decode_wire_values, read_event_topic as read_topic
+    from playpulse.plans.ingest import decode_topic
+    from playpulse.schemas import WIRE_COLUMNS
     use_utc(spark)
-    messages = read_table(spark, tables_dir, "topic_messages")
-    write_dead_letters(spark, decode_wire_values(messages), new_run_dir(spark, "dead-letter"))
-    return read_topic(messages)
+    decoded = decode_topic(spark, read_table(spark, tables_dir, "topic_messages"), new_run_dir(spark, "read-topic"))
+    return decoded.select("topic_partition", "topic_offset", *WIRE_COLUMNS, "valid")
 
 
 def publish_events(spark, tables_dir):

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playpulse.schemas import EVENT_TOPIC, TOPIC_PARTITIONS
-from playpulse.session import has_data_files
+from playpulse.session import checkpoint_root, has_data_files
 
 TOPIC_FOLDER_SCHEMA = ("msg_key binary, msg_value binary, topic string, topic_partition int, "
                        "position bigint, msg_time timestamp")
-# Messages are numbered in slices of event time; a slice is the unit one task orders.
-SLICE_SECONDS = 3600
 
 
 def partition_of(key, partitions: int = TOPIC_PARTITIONS):
@@ -25,38 +23,40 @@ def partition_of(key, partitions: int = TOPIC_PARTITIONS):
     return F.when(key.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(key), F.lit(partitions))).cast("int")
 
 
+def event_id_of(value: str = "msg_value"):
+    return F.get_json_object(F.col(value).cast("string"), "$.event_id")
+
+
 def assign_positions(messages: DataFrame, start_positions: DataFrame | None = None,
-                     partitions: int = TOPIC_PARTITIONS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Number each partition's messages 0.. in (time slice, event time, event id) order.
+                     partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Number each partition's messages from 0 in order of event time, then event id.
 
-    A partition's order is split into time slices: one small aggregate counts
-    messages per (partition, slice) and a running sum over it gives each
-    slice's first position; a window per (partition, slice) numbers the rest.
-    No task ever holds a whole partition, only one slice of it.
+    Messages are sorted in slices of about equal size, however many share an
+    hour, and each slice is numbered alone. The first position of a partition in
+    each slice follows from the counts of the slices before, a table of one row
+    per slice and partition.
     """
-    ev_id = F.get_json_object(F.col("msg_value").cast("string"), "$.event_id")
-    keyed = (messages
-             .withColumn("topic_partition", partition_of(F.col("msg_key"), partitions))
-             .withColumn("_slice", F.floor(F.unix_seconds("msg_time") / F.lit(slice_seconds)))
-             .withColumn("_event_id", ev_id))
-    counts = keyed.groupBy("topic_partition", "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("topic_partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("topic_partition", "_slice",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_slice_start"))
+    checkpoint_root(messages.sparkSession)
+    order = ["topic_partition", "msg_time", "event_id", "msg_key", "msg_value"]
+    rows = (messages.select("msg_key", "msg_value", "msg_time", event_id_of().alias("event_id"),
+                            partition_of(F.col("msg_key"), partitions).alias("topic_partition"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("at", F.monotonically_increasing_id()).drop("event_id").checkpoint())
+    rows = rows.withColumn("slice", F.shiftright("at", 33))
+    before = Window.partitionBy("topic_partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("topic_partition", "slice").agg(F.count("*").alias("n"), F.min("at").alias("first")).select(
+        "topic_partition", "slice", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     if start_positions is not None:
-        offsets = (offsets.join(start_positions, "topic_partition", "left")
-                   .select("topic_partition", "_slice",
-                           (F.col("_slice_start") + F.coalesce("next_position", F.lit(0))).alias("_slice_start")))
-    in_slice = Window.partitionBy("topic_partition", "_slice").orderBy("msg_time", "_event_id", "msg_key", "msg_value")
-    return (keyed.join(offsets, ["topic_partition", "_slice"])
-            .withColumn("position", (F.col("_slice_start") + F.row_number().over(in_slice) - 1).cast("bigint"))
-            .select("msg_key", "msg_value", F.lit(EVENT_TOPIC).alias("topic"), "topic_partition", "position",
-                    "msg_time"))
+        starts = starts.join(start_positions, "topic_partition", "left").withColumn(
+            "start", F.col("start") + F.coalesce("next_position", F.lit(0)))
+    position = F.col("start") + F.col("at") - F.col("first")
+    return rows.join(F.broadcast(starts), ["topic_partition", "slice"]).select(
+        "msg_key", "msg_value", F.lit(EVENT_TOPIC).alias("topic"), "topic_partition", position.alias("position"), "msg_time")
 
 
 def in_key_order(messages: DataFrame) -> DataFrame:
-    """Messages of a key in one task and in order of event time, as a producer must send them."""
-    return messages.repartition("msg_key").sortWithinPartitions("msg_key", "msg_time")
+    """Messages of a key in one task, in order of event time, then event id, as a producer must send them."""
+    return messages.repartition("msg_key").sortWithinPartitions("msg_key", "msg_time", event_id_of())
 
 
 def publish_events(spark: SparkSession, messages: DataFrame, target: str, partitions: int = TOPIC_PARTITIONS,
