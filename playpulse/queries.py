@@ -598,3 +598,25 @@ def compact_stored_results(spark, tables_dir):
     tables = {name: register_table(spark, f"{folder}/{name}", read_table(spark, tables_dir, name)) for name in cleanup.RESULTS}
     cleanup.compact_stored_results(spark, tables, f"{folder}/compacted")
     return cleanup.list_results(spark, tables)
+
+
+def compact_event_files(spark, tables_dir):
+    """Land the events as one append per day of landing leaves them, then merge the small files of each day."""
+    ev = _events(spark, tables_dir)
+    table = new_run_dir(spark, "small-files") + "/raw_events"
+    first, last = ev.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    if first is not None:
+        # A task of its own for each day of landing writes the files that its append would.
+        day = F.floor(F.unix_seconds("ingested_at") / 86400).cast("int")
+        start, end = (int(t.timestamp()) // 86400 for t in (first, last))
+        ev = ev.repartitionById(end - start + 1, day - start)
+    ev.write.partitionBy("date").parquet(table)
+    return cleanup.compact_event_files(spark, table, new_run_dir(spark, "merged-files"))
+
+
+def recover_rejected_requests(spark, tables_dir):
+    """Ingest the requests, then read the rejected ones again with more tolerance and land those that pass."""
+    from playpulse.plans.ingest import ingest_requests as ingest, recover_requests
+    landing = new_run_dir(spark, "recover")
+    ingest(spark, _requests(spark, tables_dir), landing)
+    return recover_requests(spark, spark.read.parquet(f"{landing}/dead_letter"), f"{landing}/recovered")
