@@ -27,7 +27,10 @@ from playpulse.session import new_run_dir
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Upper case becomes lower case, tabs become spaces, and all breaks become full stops.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + BREAKS, bytes(range(97, 123)) + b" " + b"." * len(BREAKS))
-RUN = 1 << 19  # occurrences a run is closed after
+RUN = 1 << 17  # occurrences a run is closed after
+RUNS = 64  # runs in a file, which bounds what Spark reads at once
+REMEMBERED = 1 << 16  # words of a language whose ids a task remembers
+COUNTED = 1 << 17  # different words after which a task hands on its counts
 SLOTS = 1 << 26  # bits of the filter that tells frequent groups
 
 
@@ -49,7 +52,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         counts = {}
         for lang, words in texts_by_lang(batches):
             counts.setdefault(lang, Counter()).update(words)
-            if sum(map(len, counts.values())) > RUN:
+            if sum(map(len, counts.values())) > COUNTED:
                 yield from rows(counts)
                 counts = {}
         yield from rows(counts)
@@ -148,7 +151,7 @@ class WordIds(dict):
         self.prefix = prefix.encode() + b"\0"
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > RUN:
+        if len(self) > REMEMBERED:
             self.clear()
         if word in (b"", b"."):
             found = BREAK if word else EMPTY
@@ -210,7 +213,8 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int, longest:
     folder = new_run_dir(spark, "phrases")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
+        files = table.write.option("maxRecordsPerFile", RUNS) if "steps" in table.columns else table.write
+        files.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))

@@ -53,6 +53,7 @@ def test_phrases_of_odd_texts(spark, monkeypatch):
     rows += [("en", text(20_000)), *rows[:9]]
     docs = spark.createDataFrame([(*row, 1, 2) for row in rows], "lang string, text string, n int, word int").repartition(3)
     monkeypatch.setattr(collocations, "RUN", 5000)
+    monkeypatch.setattr(collocations, "COUNTED", 3)
     for top in (7, 2000):
         assert mined(collocations.collocations(spark, docs, least=12, top=top)) == model(rows, 12, top=top)
 
