@@ -14,14 +14,15 @@ KINDS = ("email", "ip", "card", "phone", "iban")
 # time linear in the text and without deep recursion on long runs.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)\b"
 
 # Score of a confirmed span, and the words before or after it that raise it.
 SCORES = (0.8, 0.5, 0.7, 0.6, 0.8)
-NEARBY = ("mail|contact|write", "server|host|address", "card|visa|credit|pay", "phone|call|tel|mobile|fax",
-          "iban|account|bank|transfer")
+NEARBY = tuple(rf"\b(?:{words})\b" for words in (
+    "e-?mail|mail|contact|write", "server|host|address", "card|visa|credit|pay", "phone|call|tel|mobile|fax",
+    "iban|account|bank|transfer"))
 
 
 def digits(value: Column) -> Column:
@@ -64,7 +65,7 @@ def scan_personal_data(docs: DataFrame, text: str = "text", reach: int = 40, lea
         find(whole, EMAIL, 0, has="@"),
         F.filter(find(whole, IP, 1), lambda s: F.forall(parts(s), lambda part: F.ltrim(part, F.lit("0")).rlike(
             "^([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))),
-        F.filter(find(whole, CARD, 2, has=r"[0-9](?:[\x20-]?[0-9]){12}"),
+        F.filter(find(whole, CARD, 2),
                  lambda s: F.when(size(s).between(13, 19), luhn(digits(s["found"]))).otherwise(False)),
         F.filter(find(whole, PHONE, 3), lambda s: size(s).between(9, 15)),
         F.filter(find(whole, IBAN, 4), lambda s: mod97(s["found"])))

@@ -12,8 +12,9 @@ from playpulse.llm.spans import find
 KINDS = ("assign", "access", "hex", "entropy")
 # The look-ahead and look-behind change no match; they let the search pass most characters at one glance.
 ASSIGN = r"""(?=[AaPpSsTt])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS = "AKIA[A-Z0-9]+"
-HEX = "[0-9a-f]+"
+# Least lengths stand in the patterns where a shorter run can't hide a longer one.
+ACCESS = "AKIA[A-Z0-9]{12,}+"
+HEX = "(?<![0-9a-f])[0-9a-f]{32,}+"
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 # Character classes of candidates, the first that fits counts: which strings belong, their
@@ -91,8 +92,7 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(
         F.filter(find(whole, ASSIGN, 0), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 1)) >= 8),
-        F.filter(find(whole, ACCESS, 1), lambda s: s["end"] - s["start"] >= 16),
-        F.filter(find(whole, HEX, 2, has="[0-9a-f]{32}"), lambda s: s["end"] - s["start"] >= 32))
+        find(whole, ACCESS, 1), find(whole, HEX, 2))
     random = F.filter(find(whole, CANDIDATE, 3), lambda s: looks_random(s["found"]))
     found = docs.withColumns({"base": in_order(base), "secrets": random})
     extra = F.filter("secrets", lambda s: ~F.exists("base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:int,start:int,end:int,found:string>"
+BLOCK = 256  # matches placed at a time
 
 
 def find(text: Column, pattern: str, kind: int, has: str | None = None) -> Column:
@@ -19,16 +20,26 @@ def find(text: Column, pattern: str, kind: int, has: str | None = None) -> Colum
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda match, gap: F.struct(
         F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("found")))
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
     def add(state: Column, step: Column) -> Column:
         begin = state["at"] + step["gap"]
         end = begin + step["size"]
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), step["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    return F.when(text.rlike(has or pattern), F.aggregate(steps, start, add, lambda state: state["spans"])
-                  ).otherwise(no_spans())
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span(begin, end, step["found"]))).alias("spans"))
+
+    def span(begin: Column, end: Column, match: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), match.alias("found"))
+
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + state["at"], s["end"] + state["at"], s["found"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    # Growing an array copies it, so matches are placed in blocks first and the blocks then in the text.
+    none = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
+    blocks = lambda steps: F.transform(F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK)),
+                                       lambda first: F.aggregate(F.slice(steps, first, BLOCK), none, add))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    return F.when(text.rlike(has or pattern), F.aggregate(
+        blocks(steps), start, append, lambda state: F.flatten(state["blocks"]))).otherwise(no_spans())
 
 
 def no_spans() -> Column:
