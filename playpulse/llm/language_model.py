@@ -5,105 +5,192 @@ the same smoothing; only their texts differ. The score is the mean over a
 document's words of the target's loss minus the background's, so low scores
 mark documents that resemble the target.
 
-The counts are tables that grow with the corpus; no task or driver holds them
-as a whole. 64-bit hashes stand for words and for pairs of words.
+Documents are taken in runs of a few megabytes. A run sends each of its
+different words and word pairs once, with its own counts. Ranges of hashes are
+added up across all runs, and every run gets back what the others counted, in
+the order in which it asked. It then scores its documents by exact counts of
+the whole corpus, though no task holds more than one run or one range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KNOWN = 500_000  # words whose hashes a task remembers before it starts afresh
-ROWS = 500  # documents whose pairs are passed on at a time
+from playpulse.session import new_run_dir
+
+RUN = 1 << 23  # bytes of text after which a run is closed
+RANGE = 1 << 23  # bytes of text for each range of hashes
+COUNTS = ["all", "target", "all_last", "target_last"]  # of all texts and the target's; the latter two at the end of a text
+START = 0  # stands before the first word of a text
 
 
 def tokens(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """The distinct word pairs of each row of (``row``, ``text``): (``row``, ``before``, ``word``, ``n``).
-
-    The first word follows ``before`` 0. A text without words has one row with
-    null words and ``n`` 0.
-    """
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(start, ROWS)
-                if len(known) > KNOWN:
-                    known.clear()
-                found, sizes = [], []
-                for value in rows.column(1).to_pylist():
-                    words = tokens(value)
-                    for w in words:
-                        if w not in known:
-                            known[w] = xxhash.xxh64_intdigest(w)
-                    ids = np.array([known[w] for w in words], dtype=np.uint64)
-                    own = count_pairs(ids.view(np.int64)) if words else np.zeros((3, 1), dtype=np.int64)
-                    found.append(own)
-                    sizes.append(own.shape[1])
-                before, word, n = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(np.repeat(np.arange(rows.num_rows), sizes))),
-                     pa.array(before, mask=n == 0), pa.array(word, mask=n == 0), pa.array(n, pa.int64())],
-                    ["row", "before", "word", "n"])
-
-    picked = texts.select("row", "text")
-    return picked.mapInArrow(find, f"row {picked.schema[0].dataType.simpleString()}, before long, word long, n long")
-
-
-def count_pairs(ids: np.ndarray) -> np.ndarray:
-    """Distinct pairs of neighbours in three rows: the word before, the word, and how often."""
-    before = np.concatenate([[0], ids[:-1]])
-    order = np.lexsort((before, ids))
-    before, ids = before[order], ids[order]
-    first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (ids[1:] != ids[:-1])]))
-    return np.stack([before[first], ids[first], np.diff(first, append=len(ids))])
-
-
-def pair_differences(docs: DataFrame, target: Column, text: str = "text", weight: float = 5.0) -> DataFrame:
-    """For each word pair of the corpus (``pair``) the target's loss minus the background's (``difference``).
+class WordKeys(dict):
+    """Hashes of words; they are odd, and those of pairs are even."""
 
-    All documents train the background, those for which ``target`` is true also
-    the target model. The target's counts are scaled to the size of the
-    background's; ``weight`` is that of the single words in each context.
-    """
-    texts = docs.select(F.coalesce(target, F.lit(False)).alias("row"), F.col(text).alias("text"))
-    pairs = (word_pairs(texts).where("n > 0").groupBy("before", "word")
-             .agg(F.sum("n").alias("all"), F.sum(F.when(F.col("row"), F.col("n")).otherwise(0)).alias("target")).checkpoint())
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word) | 1
+        return found
 
-    def totals(column: str) -> DataFrame:
-        return pairs.groupBy(column).agg(F.sum("all").alias(f"{column}_all"), F.sum("target").alias(f"{column}_target"))
 
-    words = totals("word")
-    size = words.agg(F.count("*").alias("words"), F.sum("word_all").alias("all"), F.sum("word_target").alias("target")).first()
-    total = size["all"] or 0
+@dataclass(frozen=True)
+class Counted:
+    """The words of a run. ``keys`` are its different words and pairs in order, ``counts`` has a row for each of ``COUNTS``.
 
-    def loss(side: str, scale: float) -> Column:
-        single = (F.col(f"word_{side}") * scale + 1) / F.lit(float(total + size["words"] + 1))
-        return F.log(F.col(f"before_{side}") * scale + weight) - F.log(F.col(side) * scale + single * weight)
+    ``pair``, ``word`` and ``before`` give for every word the places of its keys.
+    """
 
-    return pairs.join(words, "word").join(totals("before"), "before").select(
-        F.xxhash64("before", "word").alias("pair"),
-        (loss("target", total / max(size["target"] or 0, 1)) - loss("all", 1.0)).alias("difference"))
+    keys: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+    pair: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+
+    @staticmethod
+    def of(texts: list[str | None], target: list[bool]) -> Counted:
+        words = [tokens(t) for t in texts]
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        n, ends = sizes.sum(), np.cumsum(sizes)[sizes > 0]
+        ids = np.fromiter(map(WordKeys().__getitem__, chain.from_iterable(words)), np.uint64, n)
+        firsts = ends - sizes[sizes > 0]
+        before = np.roll(ids, 1)
+        before[firsts] = START
+        pairs = (before * np.uint64(0x9E3779B97F4A7C15)) ^ ids
+        pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        pairs = (pairs ^ (pairs >> np.uint64(32))) & ~np.uint64(1)
+        keys, at = np.unique(np.concatenate([pairs, ids, np.full(len(ends), START, dtype=np.uint64)]), return_inverse=True)
+        good = np.repeat(np.array(target, dtype=bool), sizes)
+        every = np.concatenate([good, good, good[firsts]])
+        last = at[n:2 * n][ends - 1]
+        counts = [np.bincount(found, minlength=len(keys)) for found in (at, at[every], last, last[good[ends - 1]])]
+        places = np.roll(at[n:2 * n], 1)
+        places[firsts] = at[2 * n:]
+        return Counted(keys, np.array(counts), sizes, at[:n], at[n:2 * n], places)
+
+
+def runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, pa.Table]]:
+    """Numbered runs of a task's documents, closed after ``most`` bytes; the same documents always give the same runs."""
+    held, size, number = [], 0, TaskContext.get().partitionId() << 32
+    for batch in batches:
+        start = 0
+        for end, length in enumerate(pc.binary_length(batch["text"]).fill_null(0).to_pylist(), 1):
+            size += length
+            if size > most:
+                yield number, pa.Table.from_batches([*held, batch.slice(start, end - start)])
+                held, size, number, start = [], 0, number + 1, end
+        held.append(batch.slice(start))
+    if held:
+        yield number, pa.Table.from_batches(held)
+
+
+def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
+
+
+def ask(texts: DataFrame, ranges: int) -> DataFrame:
+    """The keys and counts of every run, a row for each range of hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)
+        for number, run in runs(batches, RUN):
+            own = Counted.of(run["text"].to_pylist(), run["good"].to_pylist())
+            cuts = np.append(np.searchsorted(own.keys, edges), len(own.keys))
+            held = np.flatnonzero(np.diff(cuts))
+            offsets = np.append(cuts[held], len(own.keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(held), pa.array(np.full(len(held), number)), lists(own.keys.view(np.int64), offsets),
+                 *[lists(row.astype(np.int32), offsets) for row in own.counts]], ["range", "run", "keys", *COUNTS])
+
+    return texts.mapInArrow(count, f"range long, run long, keys array<long>, {', '.join(f'{c} array<int>' for c in COUNTS)}")
+
+
+def answer(asked: DataFrame) -> DataFrame:
+    """For each row of ``asked`` what the other runs count.
+
+    One row of a range also has its number of different words, of all words and
+    of the target's, the others have zeros there.
+    """
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = flat(rows["keys"])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        repeats = np.diff(np.append(first, len(keys)))
+        offsets = np.append(0, np.cumsum(pc.list_value_length(rows["keys"]).to_numpy()))
+        is_word = keys[first] & 1 == 1
+        elsewhere, sizes = [], [is_word.sum()]
+        for name in COUNTS:
+            own = flat(rows[name]).astype(np.int64)
+            sums = np.add.reduceat(own[order], first)
+            others = np.empty_like(own)
+            others[order] = np.repeat(sums, repeats)
+            elsewhere.append(lists(others - own, offsets))
+            sizes.append(sums[is_word].sum())
+        once = [pa.array(np.append(n, np.zeros(rows.num_rows - 1, dtype=np.int64))) for n in sizes[:3]]
+        return pa.Table.from_arrays([rows["range"], rows["run"], *elsewhere, *once], names)
+
+    names = ["range", "run", *COUNTS, "words", "n_all", "n_target"]
+    return asked.groupBy("range").applyInArrow(
+        add_up, ", ".join(f"{c} {'array<long>' if c in COUNTS else 'long'}" for c in names))
 
 
 def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", text: str = "text", weight: float = 5.0) -> DataFrame:
-    """Per document (key, ``n_words``, ``loss_difference``), by models of the same documents; see ``pair_differences``.
+    """Per document (key, ``n_words``, ``loss_difference``), by models of the same documents.
+
+    All documents train the background, those for which ``target`` is true also
+    the target model. The target's counts are scaled to the size of the
+    background's; ``weight`` is that of the single words in each context.
 
-    The difference of a text without words is null. Repeated rows are scored each.
+    The documents are read twice and must come in the same order both times, as
+    those of stored tables do. The difference of a text without words is null.
+    Repeated rows are scored each.
     """
-    row = F.struct(F.monotonically_increasing_id().alias("place"), F.col(key).alias("key"))
-    held = word_pairs(docs.select(row.alias("row"), F.col(text).alias("text"))).select(
-        "row.place", "row.key", "n", F.when(F.col("n") > 0, F.xxhash64("before", "word")).alias("pair"))
-    return (held.join(pair_differences(docs, target, text, weight), "pair", "left").groupBy("place", "key")
-            .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("difference")).alias("sum"))
-            .select(F.col("key").alias(key), "n_words", (F.col("sum") / F.nullif("n_words", F.lit(0))).alias("loss_difference")))
+    spark = docs.sparkSession
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(target, F.lit(False)).alias("good"), F.col(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder = new_run_dir(spark, "counts")
+    answer(ask(texts, size // RANGE + 1)).write.parquet(folder)
+    answers = spark.read.parquet(folder)
+    words, total, good = (n or 0 for n in answers.agg(F.sum("words"), F.sum("n_all"), F.sum("n_target")).first())
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, rows in runs(batches, RUN):
+            yield from rows.append_column("run", pa.array(np.full(rows.num_rows, run))).to_batches()
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        own = Counted.of(rows["text"].to_pylist(), rows["good"].to_pylist())
+        found = found.sort_by("range")
+        counts = dict(zip(COUNTS, own.counts + np.array([flat(found[c]) for c in COUNTS], dtype=np.int64), strict=True))
+
+        def losses(side: str, scale: float) -> np.ndarray:
+            n = counts[side] * scale
+            single = (n[own.word] + 1) / (total + words + 1)
+            context = n[own.before] - counts[f"{side}_last"][own.before] * scale
+            return np.log(context + weight) - np.log(n[own.pair] + single * weight)
+
+        differences = losses("target", total / max(good, 1)) - losses("all", 1.0)
+        sums = np.bincount(np.repeat(np.arange(len(own.sizes)), own.sizes), differences, len(own.sizes))
+        return pa.Table.from_arrays([rows["key"], pa.array(own.sizes), pa.array(
+            sums / np.maximum(own.sizes, 1), mask=own.sizes == 0)], [key, "n_words", "loss_difference"])
+
+    kind = texts.schema["key"].dataType.simpleString()
+    numbered = texts.mapInArrow(number, f"key {kind}, good boolean, text string, run long")
+    return numbered.groupBy("run").cogroup(answers.select("run", "range", *COUNTS).groupBy("run")).applyInArrow(
+        score, f"`{key}` {kind}, n_words long, loss_difference double")
