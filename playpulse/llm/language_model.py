@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,8 @@ from pyspark.sql import functions as F
 
 from playpulse.session import new_run_dir
 
-RUN = 1 << 23  # bytes of text after which a run is closed
-RANGE = 1 << 23  # bytes of text for each range of hashes
+RUN = 3 << 21  # bytes of text after which a run is closed
+RANGE = 1 << 22  # bytes of text for each range of hashes
 COUNTS = ["all", "target", "all_last", "target_last"]  # of all texts and the target's; the latter two at the end of a text
 START = 0  # stands before the first word of a text
 
@@ -62,10 +61,14 @@ class Counted:
 
     @staticmethod
     def of(texts: list[str | None], target: list[bool]) -> Counted:
-        words = [tokens(t) for t in texts]
-        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        found, known = [], WordKeys()
+        for text in texts:
+            words = tokens(text)
+            found.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+        sizes = np.array([len(own) for own in found], dtype=np.int64)
         n, ends = sizes.sum(), np.cumsum(sizes)[sizes > 0]
-        ids = np.fromiter(map(WordKeys().__getitem__, chain.from_iterable(words)), np.uint64, n)
+        ids = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+        del found, known
         firsts = ends - sizes[sizes > 0]
         before = np.roll(ids, 1)
         before[firsts] = START
