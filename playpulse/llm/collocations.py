@@ -28,7 +28,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Upper case becomes lower case, tabs become spaces, and all breaks become full stops.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + BREAKS, bytes(range(97, 123)) + b" " + b"." * len(BREAKS))
 RUN = 1 << 17  # occurrences a run is closed after
-RUNS = 64  # runs in a file, which bounds what Spark reads at once
+RUNS = 16  # runs in a file, which bounds what Spark reads at once
 REMEMBERED = 1 << 16  # words of a language whose ids a task remembers
 COUNTED = 1 << 17  # different words after which a task hands on its counts
 SLOTS = 1 << 26  # bits of the filter that tells frequent groups
