@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,24 @@ NEVER = 1 << 30  # the rank of a pair that forms no piece
 WIDE = 48  # chunks up to this length are merged side by side in arrays
 BATCH = 4_000_000  # characters cut at a time
 MEMORY = 700_000  # chunks whose pieces a task remembers before it starts afresh
+STEP = np.uint64(0x9E3779B97F4A7C15)  # sets the hashes of neighbouring places and draws apart
+BLOCKS = 8  # blocks of four draws by which cuts of equal chunks are compared
 
 
 class Segmenter:
     """Encodes and decodes texts with a BPE model with byte fallback, given as bytes.
 
     ``drop`` is the share of merges to skip, ``seed`` the key that picks them.
-    The hash of a text's own key picks one of ``variants`` independent choices,
-    so texts differ in how they cut a word, while equal chunks need cutting once
-    per variant as long as they are remembered.
+    Every occurrence of a word has a hash of its own, from the text's key and
+    its place there, and that decides about each candidate merge in turn. Cuts
+    without skipped merges are remembered; only occurrences that skip one are cut anew.
 
     Symbols are piece ids, or ``size`` plus the code point for a character
     without a piece, which ends up spelt in bytes. So does the mark that stands
     for a space, if a text holds it.
     """
 
-    def __init__(self, model: bytes, drop: float = 0.1, seed: int = 0, variants: int = 4):
+    def __init__(self, model: bytes, drop: float = 0.1, seed: int = 0):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = pieces.get_piece_size()
         texts, self.bytes, scores = {}, [b""] * self.size, {}
@@ -67,51 +70,91 @@ class Segmenter:
                       if (a := symbol(p[:k])) is not None and (b := symbol(p[k:])) is not None}
         self.pairs = np.array(sorted(self.ranks), dtype=np.int64)
         self.pair_ranks = np.array([self.ranks[p] for p in self.pairs.tolist()], dtype=np.int64)
-        self.limit, self.seed, self.variants = int(drop * 2**32), seed, variants
+        self.limit, self.seed = round(drop * 2**16), seed
         self.forget()
 
     def forget(self) -> None:
-        self.known: list[dict[str, int]] = [{} for _ in range(self.variants)]
+        self.known: dict[str, int] = {}
         self.pieces, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+        self.lengths, self.merges = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.chunks: list[str] = []
 
     def encode(self, texts: list[str], keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's ids begin and end.
 
         Each text gets a leading space, as the vocabulary expects; an empty one has no ids.
         """
-        if len(self.ends) > MEMORY:
+        if len(self.chunks) > MEMORY:
             self.forget()
-        chunks, salts, uses, sizes, first = [], [], [], [], len(self.ends) - 1
-        for text, key in zip(texts, keys, strict=True):
-            variant = xxhash.xxh64_intdigest(key, self.seed) % self.variants if self.limit else 0
-            known, own = self.known[variant], CHUNK.findall(" " + text) if text else []
+        known, uses, sizes = self.known, [], []
+        for text in texts:
+            own = CHUNK.findall(" " + text) if text else []
             sizes.append(len(own))
             found = list(map(known.get, own))
             if None in found:
-                salt = self.seed * self.variants + variant
                 for k, at in enumerate(found):
                     if at is None:
-                        chunk = own[k]
-                        if chunk not in known:
-                            known[chunk] = first + len(chunks)
-                            chunks.append(chunk)
-                            salts.append(xxhash.xxh64_intdigest(chunk, salt))
-                        found[k] = known[chunk]
+                        found[k] = known.setdefault(own[k], len(known))
             uses += found
-        pieces, ends = self.cut(chunks, np.array(salts, dtype=np.uint64))
-        self.ends = np.concatenate([self.ends, ends[1:] + len(self.pieces)])
-        self.pieces = np.concatenate([self.pieces, pieces])
+        self.learn(list(islice(known, len(self.chunks), None)))
         use = np.array(uses, dtype=np.int64)
-        begins, counts = self.ends[use], self.ends[use + 1] - self.ends[use]
+        begins, counts, pieces = self.ends[use], self.ends[use + 1] - self.ends[use], self.pieces
+        if self.limit:
+            salts = np.array([xxhash.xxh64_intdigest(key, self.seed) for key in keys], dtype=np.uint64)
+            places = np.arange(len(use)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            own = mix(np.repeat(salts, sizes) + places.astype(np.uint64) * STEP)
+            varied = self.varied(own, self.merges[use])
+            first, same = self.distinct(use[varied], own[varied])
+            first = varied[first]
+            anew, ends, _ = self.cut([self.chunks[i] for i in use[first].tolist()], own[first])
+            begins[varied], counts[varied] = ends[same] + len(pieces), np.diff(ends)[same]
+            pieces = np.concatenate([pieces, anew])
         bounds = np.concatenate([[0], np.cumsum(counts)])
-        return gather(self.pieces, begins, counts), bounds[np.cumsum([0, *sizes])]
+        return gather(pieces, begins, counts), bounds[np.cumsum([0, *sizes])]
+
+    def learn(self, chunks: list[str]) -> None:
+        """Remember how chunks are cut if no merge is skipped."""
+        pieces, ends, left = self.cut(chunks, None)
+        lengths = np.array([len(c) for c in chunks], dtype=np.int64)
+        self.chunks += chunks
+        self.ends = np.concatenate([self.ends, ends[1:] + len(self.pieces)])
+        self.pieces = np.concatenate([self.pieces, pieces])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.merges = np.concatenate([self.merges, lengths - left])
+
+    def skips(self, salts: np.ndarray, block: int) -> np.ndarray:
+        """Whether each occurrence skips its candidates ``4 * block`` to ``4 * block + 3``; a row for each."""
+        return mix(salts + np.array([block], dtype=np.uint64) * STEP).view(np.uint16).reshape(-1, 4) < self.limit
+
+    def varied(self, salts: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """The occurrences that skip one of their first ``merges`` candidates, so that their cut may differ."""
+        hit, block, left = np.zeros(len(salts), dtype=bool), 0, np.flatnonzero(merges)
+        while len(left):
+            hit[left] = (self.skips(salts[left], block) & (4 * block + np.arange(4) < merges[left, None])).any(axis=1)
+            block += 1
+            left = left[~hit[left] & (merges[left] > 4 * block)]
+        return np.flatnonzero(hit)
+
+    def distinct(self, use: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Occurrences of which no two have the same chunk and the same skips, and which of them each one equals.
+
+        A chunk is done once it had one merge less than it has characters, so later draws don't matter.
+        """
+        skips = np.concatenate([self.skips(salts, block) for block in range(BLOCKS)], axis=1)
+        merged, most = np.cumsum(~skips, axis=1, dtype=np.int16), self.lengths[use] - 1
+        skips &= merged < most[:, None]
+        groups = use << 32 | np.packbits(skips, axis=1).view(np.uint32).ravel()
+        unsure = np.flatnonzero(merged[:, -1] < most)
+        groups[unsure] = -1 - unsure
+        _, first, same = np.unique(groups, return_index=True, return_inverse=True)
+        return first, same
 
     def decode(self, pieces: np.ndarray, ends: np.ndarray) -> list[str]:
         table = self.bytes
         return [b"".join([table[i] for i in pieces[a:b].tolist()])[1:].decode() for a, b in zip(ends, ends[1:])]
 
-    def cut(self, chunks: list[str], salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all chunks in a row, and their bounds."""
+    def cut(self, chunks: list[str], salts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all chunks in a row, their bounds, and the symbols left of each chunk; no skips without ``salts``."""
         sizes = np.array([len(c) for c in chunks], dtype=np.int64)
         starts = np.cumsum(sizes) - sizes
         symbols = self.letters[np.frombuffer("".join(chunks).encode("utf-32-le"), dtype="<u4")]
@@ -123,21 +166,21 @@ class Segmenter:
             if len(group):
                 place = np.arange(width + 1)
                 table = np.where(place < sizes[group, None], symbols[np.minimum(starts[group, None] + place, len(symbols) - 1)], -1)
-                self.merge_all(table, salts[group])
+                self.merge_all(table, None if salts is None else salts[group])
                 parts.append(table[table >= 0])
                 counts[group] = (table >= 0).sum(axis=1)
                 order.append(group)
         for i in np.flatnonzero(sizes > WIDE):
-            part = self.merge_long(symbols[starts[i]:starts[i] + sizes[i]].tolist(), int(salts[i]))
+            part = self.merge_long(symbols[starts[i]:starts[i] + sizes[i]].tolist(), None if salts is None else salts[i])
             parts.append(np.array(part, dtype=np.int64))
             counts[i] = len(part)
             order.append(np.array([i]))
         if not parts:
-            return np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+            return np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64), counts
         order = np.concatenate(order)
         begins = np.empty(len(chunks), dtype=np.int64)
         begins[order] = np.cumsum(counts[order]) - counts[order]
-        return self.spell(gather(np.concatenate(parts), begins, counts), counts)
+        return *self.spell(gather(np.concatenate(parts), begins, counts), counts), counts
 
     def spell(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece become their UTF-8 bytes."""
@@ -156,12 +199,7 @@ class Segmenter:
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pairs) & (right >= 0) & (left >= 0), self.pair_ranks[at], NEVER)
 
-    def skipped(self, salts, ranks, places):
-        """Whether the keyed hash skips a candidate merge; for arrays."""
-        mixed = (salts ^ (ranks.astype(np.uint64) << np.uint64(32) | places.astype(np.uint64))) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(32)) < self.limit
-
-    def merge_all(self, table: np.ndarray, salts: np.ndarray) -> None:
+    def merge_all(self, table: np.ndarray, salts: np.ndarray | None) -> None:
         """Merge the symbols of each row in place; merged-away places become -1.
 
         Every row's agenda holds the rank of each pair of neighbours. A step
@@ -173,14 +211,15 @@ class Segmenter:
         before = np.tile(np.arange(-1, width - 1), (rows, 1))
         agenda = np.full((rows, width), NEVER, dtype=np.int64)
         agenda[:, :-1] = self.rank(table[:, :-1], table[:, 1:])
-        active = np.arange(rows)
+        active, step = np.arange(rows), 0
         while len(active):
             ranked = agenda[active]
             best = ranked.argmin(axis=1)
             ranks = ranked[np.arange(len(active)), best]
             left = ranks < NEVER
             active, best, ranks = active[left], best[left], ranks[left]
-            skip = self.skipped(salts[active], ranks, best)
+            skip = np.zeros(len(active), dtype=bool) if salts is None else self.skips(salts[active], step // 4)[:, step % 4]
+            step += 1
             agenda[active[skip], best[skip]] = NEVER
             row, i, rank = active[~skip], best[~skip], ranks[~skip]
             j = after[row, i]
@@ -193,9 +232,11 @@ class Segmenter:
             row, i, h = row[h >= 0], i[h >= 0], h[h >= 0]
             agenda[row, h] = self.rank(table[row, h], table[row, i])
 
-    def merge_long(self, parts: list[int], salt: int) -> list[int]:
+    def merge_long(self, parts: list[int], salt: np.uint64 | None) -> list[int]:
         """The same for one long chunk, with a heap as its agenda."""
         n, ranks = len(parts), self.ranks
+        # Each merge brings two new candidates at most, so there are under three for each character.
+        skips = iter([False] * 3 * n if salt is None else self.skips(salt + np.arange(n, dtype=np.uint64) * STEP, 0).ravel().tolist())
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(ranks[pair], i, pair) for i in range(n - 1) if (pair := parts[i] << 32 | parts[i + 1]) in ranks]
         heapify(agenda)
@@ -204,7 +245,7 @@ class Segmenter:
             j = after[i]
             if j >= n or parts[i] < 0 or parts[i] << 32 | parts[j] != pair:
                 continue
-            if ((salt ^ (rank << 32 | i)) * 0x9E3779B97F4A7C15 >> 32 & 0xFFFFFFFF) < self.limit:
+            if next(skips):
                 continue
             parts[i], parts[j] = int(self.made[rank]), -1
             after[i] = k = after[j]
@@ -216,6 +257,13 @@ class Segmenter:
         return [p for p in parts if p >= 0]
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """A hash of 64-bit numbers in which every bit depends on all bits."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
 def gather(values: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ranges of ``values`` that begin at ``begins``, one after the other."""
     shift = begins - (np.cumsum(counts) - counts)
@@ -229,7 +277,7 @@ def encode_documents(docs: DataFrame, model: str, drop: float = 0.1, seed: int =
     ``model`` is the path of a SentencePiece BPE model with byte fallback on the
     driver; its bytes travel with the tasks. ``lossless`` says whether decoding
     the pieces gives back the text. Null and empty texts have no pieces.
-    Repeated rows are cut alike.
+    Repeated rows are cut alike, repeated words each in their own way.
     """
     with open(model, "rb") as file:
         proto = file.read()
