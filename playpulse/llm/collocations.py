@@ -22,13 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playpulse.llm.batches import small_batches, write_long_rows
 from playpulse.session import new_run_dir
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Upper case becomes lower case, tabs become spaces, and all breaks become full stops.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + BREAKS, bytes(range(97, 123)) + b" " + b"." * len(BREAKS))
 RUN = 1 << 17  # occurrences a run is closed after
-RUNS = 16  # runs in a file, which bounds what Spark reads at once
 REMEMBERED = 1 << 16  # words of a language whose ids a task remembers
 COUNTED = 1 << 17  # different words after which a task hands on its counts
 SLOTS = 1 << 26  # bits of the filter that tells frequent groups
@@ -213,8 +213,11 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int, longest:
     folder = new_run_dir(spark, "phrases")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        files = table.write.option("maxRecordsPerFile", RUNS) if "steps" in table.columns else table.write
-        files.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            if "steps" in table.columns:
+                write_long_rows(table, f"{folder}/{name}")
+            else:
+                table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
