@@ -3,7 +3,8 @@
 The relation of length k lists where frequent phrases of k words occur. Joining
 it with itself on neighbouring places of the same piece gives all candidates of
 k + 1 words, since a frequent phrase begins and ends with frequent ones. They
-are counted as groups, and only occurrences of frequent groups go into the next relation.
+are first counted by short hashes, which are cheap to shuffle. Only occurrences
+whose hash is frequent go into the next relation, and that is counted by its words.
 
 A relation is stored in runs: one row holds the occurrences of a batch of
 documents, sorted by place, with a gap in the numbering between pieces. Both
@@ -32,6 +33,7 @@ RUN = 1 << 17  # occurrences a run is closed after
 REMEMBERED = 1 << 16  # words of a language whose ids a task remembers
 COUNTED = 1 << 17  # different words after which a task hands on its counts
 SLOTS = 1 << 26  # bits of the filter that tells frequent groups
+HASHES = 1 << 48  # values of the hashes that phrases are first counted by
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -75,23 +77,27 @@ def slots(ids: np.ndarray, count: int) -> np.ndarray:
     return mixed & np.uint64(count - 1)
 
 
-def group_filter(groups: DataFrame, size: int) -> np.ndarray:
-    """A bit map of ``SLOTS`` bits with a bit set for each group, the ids ``w0`` to ``w{size - 1}``.
+def slot_filter(found: DataFrame) -> np.ndarray:
+    """A bit map of ``SLOTS`` bits with a bit set for each ``slot`` of ``found``.
 
-    It has the same size however many groups there are. A group that is not
-    frequent may pass by chance; it is counted, and dropped then.
+    It has the same size however many there are. A group that is not frequent
+    may pass by chance; it is counted by its words later, and dropped then.
     """
+    place = F.col("slot").bitwiseAND(F.lit(SLOTS - 1))
+    bits = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    filled = found.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    table = np.zeros(SLOTS >> 6, dtype=np.int64)
+    table[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def word_slots(words: DataFrame) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = slots(np.array([c.to_numpy() for c in batch.columns]), SLOTS)
+            found = slots(batch.column(0).to_numpy()[None, :], HASHES)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["slot"])
 
-    bits = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
-    found = (groups.select(*[f"w{k}" for k in range(size)]).mapInArrow(place, "slot long")
-             .groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bits).alias("bits")).toArrow())
-    table = np.zeros(SLOTS >> 6, dtype=np.int64)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return table.view(np.uint8)
+    return words.select("w0").mapInArrow(place, "slot long")
 
 
 def frequent(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -168,12 +174,22 @@ def extend(places: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return places[at], np.concatenate([ids[:, at], ids[-1:, at + 1]])
 
 
-def count_groups(relation: DataFrame, size: int) -> DataFrame:
-    """How often each phrase of ``size`` words occurs, from the relation one word shorter."""
+def frequent_slots(relation: DataFrame, least: int) -> DataFrame:
+    """Hashes that phrases one word longer than those of ``relation`` have ``least`` times or more, all phrases of a hash together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places, ids in read_runs(batches):
-            _, found = extend(places, ids)
-            order = np.argsort(slots(found, 1 << 63), kind="stable")
+            found, n = np.unique(slots(extend(places, ids)[1], HASHES), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["slot", "n"])
+
+    counted = relation.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= least)
+
+
+def count_groups(relation: DataFrame, size: int) -> DataFrame:
+    """How often each phrase of ``relation`` occurs, by its ``size`` words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in read_runs(batches):
+            order = np.lexsort(found)
             found = found[:, order]
             first = np.flatnonzero(np.append(True, (found[:, 1:] != found[:, :-1]).any(axis=0))) if len(order) else order
             n = np.diff(np.append(first, len(order)))
@@ -184,7 +200,7 @@ def count_groups(relation: DataFrame, size: int) -> DataFrame:
 
 
 def next_relation(relation: DataFrame, size: int, table: np.ndarray) -> DataFrame:
-    """Occurrences of the frequent phrases of ``size`` words, from the relation one word shorter."""
+    """Occurrences of the phrases of ``size`` words that ``table`` lets pass, from the relation one word shorter."""
     shared = relation.sparkSession.sparkContext.broadcast(table)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +240,12 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int, longest:
     words = stored(count_words(texts), "words")
     named, salt = name_words(words, least)
     groups = [stored(named.select(F.col("id").alias("w0"), "n", "lang", "word"), "groups1")]
-    relation = stored(list_words(texts, group_filter(groups[0], 1), salt), "places1")
+    relation = stored(list_words(texts, slot_filter(word_slots(groups[0])), salt), "places1")
     for size in range(2, longest + 1):
+        with small_batches(spark):
+            table = slot_filter(frequent_slots(relation, least))
+        relation = stored(next_relation(relation, size, table), f"places{size}")
         groups.append(stored(count_groups(relation, size).where(F.col("n") >= least), f"groups{size}"))
-        if size < longest:
-            relation = stored(next_relation(relation, size, group_filter(groups[-1], size)), f"places{size}")
     phrases = [g.select(F.array(*[f"w{k}" for k in range(size)]).alias("ids"), "n") for size, g in enumerate(groups, 1)]
     every = phrases[0]
     for longer in phrases[1:]:
