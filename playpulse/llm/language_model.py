@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.batches import small_batches, write_long_rows
 from playpulse.session import new_run_dir
 
 RUN = 3 << 21  # bytes of text after which a run is closed
@@ -169,8 +170,9 @@ def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", text:
     texts = docs.select(F.col(key).alias("key"), F.coalesce(target, F.lit(False)).alias("good"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     folder = new_run_dir(spark, "counts")
-    answer(ask(texts, size // RANGE + 1)).write.parquet(folder)
-    answers = spark.read.parquet(folder)
+    with small_batches(spark):
+        write_long_rows(answer(ask(texts, size // RANGE + 1)), f"{folder}/answers", rows=16)
+    answers = spark.read.parquet(f"{folder}/answers")
     words, total, good = (n or 0 for n in answers.agg(F.sum("words"), F.sum("n_all"), F.sum("n_target")).first())
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,5 +197,8 @@ def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", text:
 
     kind = texts.schema["key"].dataType.simpleString()
     numbered = texts.mapInArrow(number, f"key {kind}, good boolean, text string, run long")
-    return numbered.groupBy("run").cogroup(answers.select("run", "range", *COUNTS).groupBy("run")).applyInArrow(
+    scores = numbered.groupBy("run").cogroup(answers.select("run", "range", *COUNTS).groupBy("run")).applyInArrow(
         score, f"`{key}` {kind}, n_words long, loss_difference double")
+    with small_batches(spark):
+        scores.write.parquet(f"{folder}/scores")
+    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
