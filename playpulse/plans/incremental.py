@@ -43,9 +43,19 @@ def user_day_counts(events: DataFrame) -> DataFrame:
         F.sum(F.when(finished, F.col("progress_seconds").cast("double"))).alias("watched"))
 
 
-def add_movie_days(views: DataFrame, *by: str) -> DataFrame:
-    """Views of several batches added up, one row per movie and day."""
-    return views.groupBy(*by, "date", "movie_id").agg(F.sum("views").alias("views"))
+def top_movies_after(batch_days: DataFrame, views: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-viewed movies of each day of ``batch_days`` as they stood after its batch.
+
+    ``views`` has one row per batch, day and movie. A movie's total holds from one
+    batch with views of it until the next. Of the totals of a day that hold for the same
+    batches only the first ``k`` can rank, so the rest are never compared batch by batch.
+    """
+    by_movie = Window.partitionBy("date", "movie_id").orderBy("batch")
+    totals = views.select("date", "movie_id", F.sum("views").over(by_movie).alias("views"), F.col("batch").alias("since"),
+                          F.lead("batch").over(by_movie).alias("until"))
+    held = (batch_days.join(rank_movies(totals, k, within=("date", "since", "until")), "date")
+            .where("since <= batch AND (until IS NULL OR batch < until)"))
+    return rank_movies(held, k, within=("batch", "date"))
 
 
 def day_metrics_after(user_days: DataFrame, stamp) -> DataFrame:
@@ -161,12 +171,11 @@ class IncrementalRefresh:
                  .groupBy("kind").agg(F.collect_set("day").alias("days")).collect()}
         on_days = F.col("date").isin(found.get("day", []))
         metrics = day_metrics_after(self.user_days.read(last=last).where(on_days), stamp)
-        views = self.movie_days.read(last=last).where(on_days).withColumnRenamed("batch", "counted")
-        grown = add_movie_days(batch_days.join(views, "date").where("counted <= batch"), "batch")
+        views = self.movie_days.read(last=last).where(on_days)
         run_concurrently(
             lambda: self.results["day_metrics"].write(metrics.where(F.col("batch") >= first)),
             lambda: self.results["top_movies_daily"].write(
-                rank_movies(grown, within=("batch", "date")).withColumn("computed_at", stamp)),
+                top_movies_after(batch_days, views).withColumn("computed_at", stamp)),
             lambda: self.results["retention_cohorts"].write(
                 self.retention(last, batch_cohorts, found.get("cohort", []), stamp)))
         self.results["daily_metrics"].write(daily_metrics(

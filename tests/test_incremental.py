@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from playpulse import queries
 from playpulse.functions.columns import utc_date_of_timestamp
 from playpulse.operators import incremental, metrics, ranking, retention
 from playpulse.plans.incremental import (IncrementalRefresh, land_ingest_day_batches, read_batches,
-                                         refresh_incremental)
+                                         refresh_incremental, top_movies_after)
 from playpulse.session import new_run_dir
 from playpulse.sinks.batch_table import BatchTable
 from tests.conftest import assert_same_rows, duck
@@ -133,3 +134,19 @@ def test_affected_days_matches_duckdb(spark, tables_root):
     tables = f"{tables_root}/odd"
     assert_same_rows(queries.affected_days(spark, tables),
                      duck(tables).execute(incremental.AFFECTED_DAYS_SQL).fetchdf().to_dict("records"))
+
+
+def test_ranking_after_each_batch_compares_few_totals(spark):
+    # Batch b shows movies 0 to 39 of one day; all but the last ten of them get no more views after that.
+    seen = [(f"{b:02}", D(2026, 3, 1), f"m{b if m < 30 else 0:02}-{m:02}", 1 + m % 7) for b in range(12) for m in range(40)]
+    views = spark.createDataFrame(seen, "batch string, date date, movie_id string, views long")
+    ranked = top_movies_after(views.select("batch", "date").distinct(), views, k=3)
+    want = []
+    for last in range(12):
+        total = Counter()
+        for batch, _, movie, n in seen:
+            total[movie] += n * (int(batch) <= last)
+        want += [(f"{last:02}", movie, n) for movie, n in sorted(total.items(), key=lambda x: (-x[1], x[0]))[:3]]
+    assert sorted(map(tuple, ranked.select("batch", "movie_id", "views").collect())) == sorted(want)
+    # The totals are cut to the best before the join with the batches, and once more after it.
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit") == 2
