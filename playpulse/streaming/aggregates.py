@@ -1,16 +1,19 @@
 """Streaming aggregates kept current as events arrive, late ones included.
 
-Running counts are kept per key in the state store and emitted whenever they
-change, as an append-only change log in a parquet table. Counts only grow, so
-a key's current value is its largest logged value; readers take that.
-Each key is split into ``SALTS`` sub-keys by a hash of the event, so one hot
-key (a third of a batch on one day and type) is counted by many tasks;
-readers add the sub-key counts back up.
+Running counts are kept in the state store and emitted whenever they change, as
+an append-only change log in a parquet table. Counts only grow, so a key's
+current value is its largest logged value; readers take that.
+Each day is split into ``SALTS`` parts by a hash of the event, so one hot day,
+type or movie is counted by many tasks; readers add the parts back up. The
+state of a part holds the counts of all its types or movies: a micro-batch costs
+one call of Python per part, however many movies there are.
 Distinct users are kept exact by remembering each (day, user) pair once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,22 @@ def _salt() -> "F.Column":
     return F.pmod(F.xxhash64("event_id", "user_id", "timestamp_ms", "session_id"), F.lit(SALTS)).cast("int")
 
 
+def _running_counts(events: DataFrame, name: str, value: str) -> DataFrame:
+    """Change log of the running number of rows per day, ``name`` and salt, in the column ``value``."""
+    def count(key, batches, state):
+        new = Counter()
+        for pdf in batches:
+            new.update(pdf[name].tolist())
+        total = dict(zip(*state.get)) if state.exists else {}
+        total |= {k: total.get(k, 0) + n for k, n in new.items()}
+        state.update((list(total), list(total.values())))
+        yield pd.DataFrame({"date": key[0], name: list(new), "salt": key[1], value: [total[k] for k in new]})
+
+    return events.select("date", name, _salt().alias("salt")).groupBy("date", "salt").applyInPandasWithState(
+        count, f"date date, {name} string, salt int, {value} long", "names array<string>, counts array<long>", "append",
+        GroupStateTimeout.NoTimeout)
+
+
 def _running_count(columns: tuple):
     """A state function that adds a micro-batch's rows of one key to its stored count and emits the total."""
     def count(key, batches, state):
@@ -43,11 +62,7 @@ def _with_date(events: DataFrame) -> DataFrame:
 
 def running_event_counts(events: DataFrame) -> DataFrame:
     """Change log of the running number of events per (UTC day, event type)."""
-    keyed = _with_date(events).select("date", "event_type", _salt().alias("salt"))
-    return keyed.groupBy("date", "event_type", "salt").applyInPandasWithState(
-        _running_count(("date", "event_type", "salt", "events")),
-        "date date, event_type string, salt int, events long", "events long", "append",
-        GroupStateTimeout.NoTimeout)
+    return _running_counts(_with_date(events), "event_type", "events")
 
 
 def current_event_counts(log: DataFrame) -> DataFrame:
