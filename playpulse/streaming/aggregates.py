@@ -45,17 +45,6 @@ def _running_counts(events: DataFrame, name: str, value: str) -> DataFrame:
         GroupStateTimeout.NoTimeout)
 
 
-def _running_count(columns: tuple):
-    """A state function that adds a micro-batch's rows of one key to its stored count and emits the total."""
-    def count(key, batches, state):
-        total = state.get[0] if state.exists else 0
-        for pdf in batches:
-            total += len(pdf)
-        state.update((total,))
-        yield pd.DataFrame({name: [value] for name, value in zip(columns, list(key) + [total])})
-    return count
-
-
 def _with_date(events: DataFrame) -> DataFrame:
     return events if "date" in events.columns else events.withColumn("date", utc_date_from_millis("timestamp_ms"))
 
@@ -72,13 +61,8 @@ def current_event_counts(log: DataFrame) -> DataFrame:
 
 def running_movie_views(events: DataFrame) -> DataFrame:
     """Change log of the running number of view starts per (UTC day, movie)."""
-    starts = (_with_date(events)
-              .where((F.col("event_type") == F.lit("VIEW_STARTED")) & (F.col("movie_id") != F.lit("")))
-              .select("date", "movie_id", _salt().alias("salt")))
-    return starts.groupBy("date", "movie_id", "salt").applyInPandasWithState(
-        _running_count(("date", "movie_id", "salt", "views")), "date date, movie_id string, salt int, views long",
-        "views long", "append",
-        GroupStateTimeout.NoTimeout)
+    starts = (F.col("event_type") == F.lit("VIEW_STARTED")) & (F.col("movie_id") != F.lit(""))
+    return _running_counts(_with_date(events).where(starts), "movie_id", "views")
 
 
 def current_top_movies(log: DataFrame, k: int = 10) -> DataFrame:
