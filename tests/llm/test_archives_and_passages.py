@@ -83,6 +83,29 @@ def test_shared_passages(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_every_equal_passage_is_found_among_common_lines(spark):
+    """Whoever else holds parts of it: all places where 51 words in a row occur in another document are in a row."""
+    rng = random.Random(12)
+    lines = [words(rng, n) for n in (30, 30, 26, 25, 51, 70)]
+    texts = [lines[0], lines[1] + words(rng, 9)]  # made-up texts, the first and the last of which hold single lines only
+    for _ in range(40):
+        texts.append([w for _ in range(4) for w in [*rng.choice(lines), *rng.choice([[], [], words(rng, 3), rng.choice(lines)])]])
+    texts += [words(rng, 5) + lines[0], lines[1]]
+    found = passages.shared_passages(frame(spark, [" ".join(t) for t in texts]), least=51).collect()
+    covered, holders = {k: set() for k in range(len(texts))}, {}
+    for r in found:
+        covered[r.doc_id].update(range(r.start, r.end))
+        covered[r.other_id].update(range(r.other_start, r.other_end))
+    for k, t in enumerate(texts):
+        for at in range(len(t) - 50):
+            holders.setdefault(tuple(t[at:at + 51]), []).append((k, at))
+    shared = [place for places in holders.values() if len({k for k, _ in places}) > 1 for place in places]
+    assert len(shared) > 500 and all(covered[k].issuperset(range(at, at + 51)) for k, at in shared)
+    for r in found:
+        if r.equal_words == r.end - r.start == r.other_end - r.other_start:
+            assert texts[r.doc_id][r.start:r.end] == texts[r.other_id][r.other_start:r.other_end]
+
+
 def test_best_chain_equals_all_chains():
     rng = random.Random(8)
     for _ in range(40):
