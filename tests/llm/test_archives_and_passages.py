@@ -106,6 +106,14 @@ def test_every_equal_passage_is_found_among_common_lines(spark):
             assert texts[r.doc_id][r.start:r.end] == texts[r.other_id][r.other_start:r.other_end]
 
 
+def test_seeds_of_one_document_only_are_not_stored(spark, tmp_path, monkeypatch):
+    rng = random.Random(14)
+    texts = [" ".join(words(rng, 2000)) for _ in range(40)]
+    monkeypatch.setattr(passages, "new_run_dir", lambda _, purpose: f"{tmp_path}/{purpose}")
+    assert passages.shared_passages(frame(spark, texts), least=51).count() == 0
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 20
+
+
 def test_best_chain_equals_all_chains():
     rng = random.Random(8)
     for _ in range(40):
